@@ -31,6 +31,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def explode_computed(arr: Column | str) -> Column:
+    """Explode an array computed by an expression.
+
+    A plain ``explode`` makes the optimizer infer a ``size(array) > 0``
+    filter and push it below the projection, which evaluates the whole
+    expression (e.g. the cleaning chain) again inside the filter.
+    ``explode_outer`` infers nothing; callers drop its null rows (emitted for
+    empty or null arrays) with ``.where(col.isNotNull())``.
+    """
+    return F.explode_outer(_col(arr))
+
+
 # --------------------------------------------------------------------------
 # Decoding
 # --------------------------------------------------------------------------

@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.functions.text import feature_tokens
+from tidewatch.functions.text import explode_computed, feature_tokens
 
 NUM_FEATURES = 500
 # The IDF vector travels to every task; this bounds it.
@@ -82,7 +82,8 @@ def idf_table(docs: DataFrame, tf_col: str = "tf_entries",
     _check(num_features)
     spark = docs.sparkSession
     m = docs.select(F.count("*")).scalar()
-    dfs = (docs.select(F.explode(F.col(tf_col).getField("bucket")).alias("bucket"))
+    dfs = (docs.select(explode_computed(F.col(tf_col).getField("bucket")).alias("bucket"))
+           .where(F.col("bucket").isNotNull())
            .groupBy("bucket").agg(F.count("*").alias("df")))
     spine = spark.range(num_features).select(F.col("id").cast("int").alias("bucket"))
     return (spine.join(F.broadcast(dfs), "bucket", "left")
@@ -116,7 +117,7 @@ def dense_from_sparse(features: Column | str, num_features: int = NUM_FEATURES,
 
 def explode_entries(df: DataFrame, keys: Sequence[str], col: str, value: str) -> DataFrame:
     """Long form ``(keys..., bucket, value)`` of sparse entries."""
-    return (df.select(*keys, F.explode(col).alias("e"))
+    return (df.select(*keys, explode_computed(col).alias("e")).where(F.col("e").isNotNull())
             .select(*keys, F.col("e.bucket").alias("bucket"), F.col(f"e.{value}").alias(value)))
 
 

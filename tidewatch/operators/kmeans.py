@@ -37,6 +37,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewatch.functions.text import explode_computed
 from tidewatch.sources.tables import read_table
 
 MAX_MODEL_VALUES = 50_000_000
@@ -201,7 +202,8 @@ def cluster_sums(assigned: DataFrame, model: KMeansModel,
     """
     counts = assigned.groupBy("cluster_id").agg(
         F.lit(-1).alias("bucket"), F.count("*").cast("double").alias("value"))
-    sums = (assigned.select("cluster_id", F.explode(features).alias("e"))
+    sums = (assigned.select("cluster_id", explode_computed(features).alias("e"))
+            .where(F.col("e").isNotNull())
             .groupBy("cluster_id", F.col("e.bucket").alias("bucket"))
             .agg(F.sum("e.weight").alias("value")))
     rows = counts.select("cluster_id", "bucket", "value").unionByName(sums).collect()

@@ -72,3 +72,34 @@ def work_dir(spark: SparkSession, job: str) -> str:
         local = path[len("file:"):] if path.startswith("file:") else path
         os.makedirs(local, exist_ok=True)
     return path
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per context).
+
+    Steps that run Python on executors (``mapInPandas``) pickle functions of
+    this package by reference. When the package is not installed on the
+    executors, a zip of it is added with ``addPyFile``; the zip goes to the
+    shared work folder.
+    """
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out = work_dir(spark, "pyfiles")
+    local = out[len("file:"):] if out.startswith("file:") else out
+    zip_path = os.path.join(local, "tidewatch.zip")
+    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.join("tidewatch", os.path.relpath(full, pkg_dir)))
+    sc.addPyFile(zip_path)
+    _SHIPPED.add(key)

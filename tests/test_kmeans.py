@@ -166,3 +166,32 @@ def test_plan_units_bounds_rows():
     units = fd.plan_units(sizes, 6)
     assert units == [("local", [0, 1]), ("local", [2, 3]), ("spark", [4]), ("local", [5])]
     assert fd.plan_units(sizes, 100, batches_per_unit=1)[0] == ("local", [0])
+
+
+def test_lloyd_matches_dense_numpy(spark, sf001, scratch):
+    from tidewatch.operators import features as ft
+    from tidewatch.plans import model_reuse as mr
+
+    docs = mr.status_documents(spark, sf001, resolve_reposts=True)
+    rows = ft.featurize(docs).select(ft.dense_from_sparse("features").alias("x")).collect()
+    X = np.array([r.x for r in rows])
+    init = km.load_saved_model(spark, sf001, "corpus_k5_d500")
+    C = init.centers.copy()
+    prev = None
+    for _ in range(20):
+        a = ((X[:, None, :] - C[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+        if prev is not None and (a == prev).all():
+            break
+        moved = C.copy()
+        for j in range(init.k):
+            if (a == j).any():
+                moved[j] = X[a == j].mean(axis=0)
+        prev, C = a, moved
+    members = np.bincount(a, minlength=init.k)
+    sse = np.array([((X[a == j] - C[j]) ** 2).sum() for j in range(init.k)])
+    got = {r.cluster_id: r for r in mr.corpus_kmeans_train(spark, sf001, out_dir=scratch).collect()}
+    for j, c in enumerate(init.cluster_ids):
+        r = got[int(c)]
+        assert r.members == members[j]
+        assert np.isclose(r.sse, sse[j], rtol=1e-9, atol=1e-6)
+        assert np.allclose(r.center, C[j], rtol=1e-9, atol=1e-12)

@@ -54,6 +54,32 @@ def tokenize(df: DataFrame, text_col: str = "processed_text", out: str = "tokens
     return df.withColumn(out, feature_tokens(text_col))
 
 
+def token_buckets(tokens: Column | str, num_features: int = NUM_FEATURES) -> Column:
+    """The bucket of every token, in token order."""
+    _check(num_features)
+    return F.transform(_c(tokens), lambda t: bucket_of(t, num_features))
+
+
+def bucket_counts(buckets: Column | str) -> Column:
+    """Sorted ``(bucket, tf)`` entries from a document's token buckets."""
+    buckets = _c(buckets)
+    distinct = F.array_sort(F.array_distinct(buckets))
+    return F.transform(distinct, lambda b: F.struct(
+        b.alias("bucket"),
+        F.size(F.filter(buckets, lambda x: x == b)).cast("double").alias("tf")))
+
+
+def with_term_frequencies(docs: DataFrame, tokens_col: str = "tokens", out: str = "tf_entries",
+                          num_features: int = NUM_FEATURES) -> DataFrame:
+    """Add ``out`` (sorted term counts per bucket).
+
+    The bucket list is its own projection, so each token is hashed once; the
+    optimizer keeps it apart because the counting step reads it repeatedly.
+    """
+    return (docs.withColumn("_buckets", token_buckets(tokens_col, num_features))
+            .withColumn(out, bucket_counts("_buckets")).drop("_buckets"))
+
+
 def term_frequencies(tokens: Column | str, num_features: int = NUM_FEATURES) -> Column:
     """Sorted ``(bucket, tf)`` entries of one document, repeats counted."""
     _check(num_features)
@@ -127,8 +153,13 @@ def featurize(docs: DataFrame, text_col: str = "processed_text",
 
     Without ``idf_vec`` the IDF is fitted on ``docs`` themselves.
     """
-    with_tf = (tokenize(docs, text_col)
-               .withColumn("tf_entries", term_frequencies("tokens", num_features)))
+    with_tf = with_term_frequencies(tokenize(docs, text_col), num_features=num_features)
+    return weigh(with_tf, idf_vec, num_features)
+
+
+def weigh(with_tf: DataFrame, idf_vec: Column | None = None,
+          num_features: int = NUM_FEATURES) -> DataFrame:
+    """Add TF-IDF ``features`` to documents that carry ``tf_entries``."""
     vec = idf_vec if idf_vec is not None else idf_vector(with_tf, "tf_entries", num_features)
     return (with_tf.withColumn("_idf", vec)
             .withColumn("features", apply_idf("tf_entries", F.col("_idf")))

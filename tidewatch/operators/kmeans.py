@@ -194,28 +194,41 @@ def with_assignment(df: DataFrame, model: KMeansModel, features: str = "features
             .drop("_a"))
 
 
-def cluster_sums(assigned: DataFrame, model: KMeansModel,
-                 features: str = "features") -> tuple[np.ndarray, np.ndarray]:
-    """Per-cluster point counts and vector sums (K and K x d), one job.
+def cluster_sums(assigned: DataFrame, model: KMeansModel, features: str = "features",
+                 flag: str | None = None):
+    """Per-cluster point counts and vector sums (K and K x d), in one job.
 
-    Counts ride along as bucket -1; both parts are partial aggregates.
+    Counts ride along as bucket -1 (and, with ``flag``, the number of rows
+    whose boolean ``flag`` holds as bucket -2); all parts are partial
+    aggregates. Returns ``(counts, sums)``, plus the flag count when asked.
     """
-    counts = assigned.groupBy("cluster_id").agg(
-        F.lit(-1).alias("bucket"), F.count("*").cast("double").alias("value"))
+    aggs = [F.lit(-1).alias("bucket"), F.count("*").cast("double").alias("value")]
+    counts = assigned.groupBy("cluster_id").agg(*aggs)
+    parts = [counts.select("cluster_id", "bucket", "value")]
+    if flag is not None:
+        parts.append(assigned.groupBy("cluster_id").agg(
+            F.lit(-2).alias("bucket"), F.count_if(F.col(flag)).cast("double").alias("value")))
     sums = (assigned.select("cluster_id", explode_computed(features).alias("e"))
             .where(F.col("e").isNotNull())
             .groupBy("cluster_id", F.col("e.bucket").alias("bucket"))
             .agg(F.sum("e.weight").alias("value")))
-    rows = counts.select("cluster_id", "bucket", "value").unionByName(sums).collect()
+    rows = parts[0]
+    for extra in parts[1:] + [sums]:
+        rows = rows.unionByName(extra)
     index = {int(c): i for i, c in enumerate(model.cluster_ids)}
     n = np.zeros(model.k)
     s = np.zeros((model.k, model.dim))
-    for r in rows:
+    flagged = 0
+    for r in rows.collect():
         j = index[int(r.cluster_id)]
-        if r.bucket < 0:
+        if r.bucket == -1:
             n[j] = r.value
+        elif r.bucket == -2:
+            flagged += int(r.value)
         else:
             s[j, r.bucket] += r.value
+    if flag is not None:
+        return n, s, flagged
     return n, s
 
 

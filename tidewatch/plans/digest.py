@@ -32,10 +32,24 @@ def filtered_posts(spark: SparkSession, tables_dir: str, lex: Lexicons | None =
     return clean_filter_posts(posts, lex).select("message_id", "publish_ts", "text", "processed_text")
 
 
+def counted_posts(spark: SparkSession, tables_dir: str,
+                  num_features: int = ft.NUM_FEATURES) -> DataFrame:
+    """Filtered posts with ``tokens`` and ``tf_entries``, written once.
+
+    Cleaning is the costly per-post work; the IDF needs a pass over all
+    posts before any weight exists, so the term counts are written once and
+    both the IDF and the weights read the written table.
+    """
+    docs = ft.with_term_frequencies(ft.tokenize(filtered_posts(spark, tables_dir)),
+                                    num_features=num_features)
+    return materialize(docs.select("message_id", "publish_ts", "text", "processed_text",
+                                   "tokens", "tf_entries"), "term_counts")
+
+
 def filtered_features(spark: SparkSession, tables_dir: str,
                       num_features: int = ft.NUM_FEATURES) -> DataFrame:
     """Filtered posts with ``tokens``, ``tf_entries`` and TF-IDF ``features``."""
-    return ft.featurize(filtered_posts(spark, tables_dir), "processed_text", num_features)
+    return ft.weigh(counted_posts(spark, tables_dir, num_features), num_features=num_features)
 
 
 # --------------------------------------------------------------------------
@@ -47,15 +61,12 @@ def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hashing_tf(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = ft.tokenize(filtered_posts(spark, tables_dir))
-    docs = docs.withColumn("tf_entries", ft.term_frequencies("tokens"))
+    docs = ft.with_term_frequencies(ft.tokenize(filtered_posts(spark, tables_dir)))
     return ft.explode_entries(docs, ["message_id"], "tf_entries", "tf")
 
 
 def idf_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = ft.tokenize(filtered_posts(spark, tables_dir))
-    docs = docs.withColumn("tf_entries", ft.term_frequencies("tokens"))
-    return ft.idf_table(docs.select("tf_entries"))
+    return ft.idf_table(counted_posts(spark, tables_dir).select("tf_entries"))
 
 
 def tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,10 +90,8 @@ def kmeans_assign(spark: SparkSession, tables_dir: str, model_name: str = DIGEST
 
 
 def _stepped(spark: SparkSession, tables_dir: str, model_name: str):
-    """Features written once, and the model after one step over all of them."""
-    feats = materialize(
-        filtered_features(spark, tables_dir).select("message_id", "text", "features"),
-        "digest_features")
+    """Features from one pass over the feed, and the model after one step."""
+    feats = filtered_features(spark, tables_dir).select("message_id", "text", "features")
     model = km.load_saved_model(spark, tables_dir, model_name)
     return feats, km.update(feats, model, DECAY, "points")
 
@@ -154,8 +163,7 @@ def cluster_top_terms(spark: SparkSession, tables_dir: str, model_name: str = DI
     aggregation absorbs hot tokens) and weighted once per (cluster, token).
     """
     model = km.load_saved_model(spark, tables_dir, model_name)
-    docs = ft.tokenize(filtered_posts(spark, tables_dir))
-    docs = docs.withColumn("tf_entries", ft.term_frequencies("tokens"))
+    docs = counted_posts(spark, tables_dir)
     docs = docs.withColumn("_idf", ft.idf_vector(docs))
     docs = docs.withColumn("features", ft.apply_idf("tf_entries", F.col("_idf")))
     assigned = km.with_assignment(docs, model)

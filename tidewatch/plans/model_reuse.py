@@ -49,8 +49,7 @@ def status_documents(spark: SparkSession, tables_dir: str, resolve_reposts: bool
 
 def fit_idf(docs: DataFrame, num_features: int = ft.NUM_FEATURES) -> DataFrame:
     """``(bucket, df, idf)`` for all buckets over ``docs`` (with processed_text)."""
-    with_tf = (ft.tokenize(docs, "processed_text")
-               .withColumn("tf_entries", ft.term_frequencies("tokens", num_features)))
+    with_tf = ft.with_term_frequencies(ft.tokenize(docs, "processed_text"), num_features=num_features)
     return ft.idf_table(with_tf.select("tf_entries"), "tf_entries", num_features)
 
 
@@ -69,6 +68,7 @@ def scored_with_saved_idf(spark: SparkSession, tables_dir: str, idf_path: str) -
     return ft.featurize(filtered_posts(spark, tables_dir), "processed_text", idf_vec=vec)
 
 
+
 def train_and_save_idf(spark: SparkSession, tables_dir: str, out: str) -> str:
     path = os.path.join(out, "idf")
     return save_idf(fit_idf(status_documents(spark, tables_dir, resolve_reposts=False)), path)
@@ -93,7 +93,7 @@ def day_batches(feats: DataFrame) -> DataFrame:
                         (day_start + F.expr("INTERVAL 1 DAY")).alias("batch_end"),
                         "message_id", "text",
                         F.col("features").getField("bucket").alias("buckets"),
-                        F.col("features").getField("weight").alias("weights"))
+                        F.col("features").getField("weight").alias("values"))
 
 
 def daily_model(spark: SparkSession, tables_dir: str, work: str, idf_path: str,
@@ -129,21 +129,26 @@ def lloyd(points: DataFrame, init: km.KMeansModel, max_rounds: int = LLOYD_MAX_R
     Each round assigns every point to its nearest centre (ties to the lowest
     id) and moves each centre to its members' mean (an empty cluster keeps
     its centre). It stops when no assignment changes or after
-    ``max_rounds``. The change count compares, per row, the assignment under
-    the previous centres with the one under the current centres, so no
-    assignment is stored between rounds.
+    ``max_rounds``. The same job that sums the members also counts, per row,
+    whether the assignment under the current centres differs from the one
+    under the previous centres, so no assignment is stored between rounds.
+
+    Returns the centres the final assignment was made with, and the final
+    (moved) centres.
     """
     centres = init.copy()
     previous = None
     final_assign_model = centres
     for _ in range(max_rounds):
         assigned = km.with_assignment(points, centres)
-        if previous is not None:
+        if previous is None:
+            counts, sums = km.cluster_sums(assigned, centres)
+        else:
             prev = km.assign("features", previous).getField("cluster_id")
-            changed = assigned.agg(F.count_if(prev != F.col("cluster_id")).alias("n")).first()["n"]
+            assigned = assigned.withColumn("_changed", prev != F.col("cluster_id"))
+            counts, sums, changed = km.cluster_sums(assigned, centres, flag="_changed")
             if changed == 0:
                 break
-        counts, sums = km.cluster_sums(assigned, centres)
         moved = centres.copy()
         for j in range(moved.k):
             if counts[j] > 0:

@@ -207,7 +207,7 @@ def close_windows(spark: SparkSession, archive_dir: str, digest_dir: str, model:
     if last_end is not None:
         batches = batches.where(F.col("batch_end") > F.lit(last_end))
     fd.fold(spark, batches, model, digest_dir, decay=replay.DECAY, time_unit="points",
-            max_rows_per_task=max_rows_per_task)
+            max_rows_per_task=max_rows_per_task, idf_per_batch=True)
 
 
 def digest_result(spark: SparkSession, out: str) -> DataFrame:

@@ -102,7 +102,7 @@ def committed(path: str) -> str | None:
     return None
 
 
-def write_once(df: DataFrame, path: str) -> str:
+def write_once(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
     """Write a per-batch output unless that batch's output is already committed.
 
     Each attempt writes its own folder, so a retry never touches files of an
@@ -112,7 +112,10 @@ def write_once(df: DataFrame, path: str) -> str:
     if done:
         return done
     target = os.path.join(path, f"attempt={uuid.uuid4().hex}")
-    df.write.mode("errorifexists").parquet(target)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
     return target
 
 

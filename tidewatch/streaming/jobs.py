@@ -41,14 +41,21 @@ def _paths(out: str) -> dict[str, str]:
 
 
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Committed per-batch outputs under ``path`` (``batch=<id>/attempt=<x>``).
+
+    ``path`` is the base path, so ``batch`` and ``attempt`` (and any
+    partition column written inside an attempt) are partition columns that
+    filters can prune on.
+    """
+    full = schema + ", batch long, attempt string"
     local = path[len("file:"):] if path.startswith("file:") else path
     if not os.path.isdir(local):
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], full)
     done = [c for c in (ingest.committed(os.path.join(path, d)) for d in sorted(os.listdir(local))
                         if d.startswith("batch=")) if c]
     if not done:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*done)
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).option("basePath", path).parquet(*done)
 
 
 # --------------------------------------------------------------------------
@@ -115,8 +122,8 @@ def stream_keyword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Trending hashtags per sliding window
 # --------------------------------------------------------------------------
 
-HASHTAG_INCREMENTS = "pane timestamp, hashtag string, n long"
-SNAPSHOT_UPDATES = ("batch long, window_start timestamp, window_end timestamp, rank int, "
+HASHTAG_INCREMENTS = "pane timestamp, hashtag string, n long, pane_hour timestamp"
+SNAPSHOT_UPDATES = ("window_start timestamp, window_end timestamp, rank int, "
                     "hashtag string, occurrences long")
 
 
@@ -135,8 +142,10 @@ def trending_job(spark: SparkSession, source: str, out: str, *, run_minutes: flo
         inc = (new.select(win.floor_to("publish_ts", SLIDE_SECONDS).alias("pane"),
                           tx.explode_computed(tx.text_hashtags("text")).alias("hashtag"))
                .where(F.col("hashtag").isNotNull())
-               .groupBy("pane", "hashtag").agg(F.count("*").alias("n")))
-        inc_path = ingest.write_once(inc, os.path.join(p["increments"], f"batch={batch_id:012d}"))
+               .groupBy("pane", "hashtag").agg(F.count("*").alias("n"))
+               .withColumn("pane_hour", F.date_trunc("hour", "pane")))
+        inc_path = ingest.write_once(inc, os.path.join(p["increments"], f"batch={batch_id:012d}"),
+                                     partition_by=("pane_hour",))
         snap_path = os.path.join(p["snapshots"], f"batch={batch_id:012d}")
         if ingest.committed(snap_path):
             return
@@ -145,9 +154,13 @@ def trending_job(spark: SparkSession, source: str, out: str, *, run_minutes: flo
             return
         k = win.panes_per_window(WINDOW_SECONDS, SLIDE_SECONDS)
         lo, hi = min(touched), max(touched)
+        span = dt.timedelta(seconds=(k - 1) * SLIDE_SECONDS)
         all_inc = _read_batches(spark_, p["increments"], HASHTAG_INCREMENTS)
-        near = all_inc.where((F.col("pane") >= F.lit(lo) - F.make_interval(secs=F.lit((k - 1) * SLIDE_SECONDS)))
-                             & (F.col("pane") <= F.lit(hi) + F.make_interval(secs=F.lit((k - 1) * SLIDE_SECONDS))))
+        # Pane-hour bounds prune every earlier batch's increments to the
+        # hours this batch touched.
+        near = all_inc.where((F.col("pane_hour") >= F.date_trunc("hour", F.lit(lo - span)))
+                             & (F.col("pane_hour") <= F.date_trunc("hour", F.lit(hi + span)))
+                             & (F.col("pane") >= F.lit(lo - span)) & (F.col("pane") <= F.lit(hi + span)))
         per_pane = near.groupBy("pane", "hashtag").agg(F.sum("n").alias("n"))
         counts = (win.expand_panes(per_pane, "pane", WINDOW_SECONDS, SLIDE_SECONDS)
                   .groupBy("window_start", "window_end", "hashtag").agg(F.sum("n").alias("occurrences")))
@@ -155,8 +168,8 @@ def trending_job(spark: SparkSession, source: str, out: str, *, run_minutes: flo
             F.explode(win.window_starts_of_pane("pane", WINDOW_SECONDS, SLIDE_SECONDS)).alias("window_start")
         ).distinct()
         ranked = ranked_hashtags(counts.join(F.broadcast(touched_windows), "window_start", "left_semi"))
-        ingest.write_once(ranked.select(F.lit(batch_id).cast("long").alias("batch"), "window_start",
-                                        "window_end", "rank", "hashtag", "occurrences"), snap_path)
+        ingest.write_once(ranked.select("window_start", "window_end", "rank", "hashtag", "occurrences"),
+                          snap_path)
 
     ingest.run_stream(ingest.feed_stream(spark, source, max_files_per_trigger),
                       ingest.archive_step(job, p["archive"]), p["checkpoint"],
@@ -198,9 +211,12 @@ def close_windows(spark: SparkSession, archive_dir: str, digest_dir: str, model:
         return
     posts = archive
     if last_end is not None:
-        first_start = F.lit(last_end) - F.make_interval(secs=F.lit(WINDOW_SECONDS - SLIDE_SECONDS))
-        posts = posts.where(F.col("publish_ts") >= first_start)
-    posts = posts.where(F.col("publish_ts") < F.lit(close_until))
+        first_start = last_end - dt.timedelta(seconds=WINDOW_SECONDS - SLIDE_SECONDS)
+        # The hour bound lets the scan skip archive partitions of closed windows.
+        posts = posts.where((F.col("publish_hour") >= F.date_trunc("hour", F.lit(first_start)))
+                            & (F.col("publish_ts") >= F.lit(first_start)))
+    posts = posts.where((F.col("publish_hour") <= F.date_trunc("hour", F.lit(close_until)))
+                        & (F.col("publish_ts") < F.lit(close_until)))
     filtered = clean_filter_posts(posts.select("message_id", "publish_ts", "text"), lex)
     batches = replay.window_batches(replay.with_term_frequencies(filtered), WINDOW_SECONDS, SLIDE_SECONDS)
     batches = batches.where(F.col("batch_end") <= F.lit(close_until))
@@ -244,17 +260,23 @@ def topic_digest_job(spark: SparkSession, source: str, tables_dir: str, out: str
         latest = versioned.read_latest(spark, os.path.join(p["digest"], "state"))
         return start_model if latest is None else km.collect_model(latest)
 
+    # The greatest arrival time seen: read from the archive once at start,
+    # then advanced by each micro-batch's new messages only.
+    archive0 = ingest.read_archive(spark, p["archive"])
+    seen = {"max": None if archive0 is None else archive0.agg(F.max("publish_ts")).first()[0]}
+
     def frontier(delay: int):
-        archive = ingest.read_archive(spark, p["archive"])
-        if archive is None:
+        if seen["max"] is None:
             return None
-        mx = archive.agg(F.max("publish_ts").alias("m")).first()["m"]
-        if mx is None:
-            return None
-        return mx - dt.timedelta(seconds=delay)
+        return seen["max"] - dt.timedelta(seconds=delay)
+
+    def note_batch(spark_: SparkSession, new: DataFrame, batch_id: int) -> None:
+        mx = new.agg(F.max("publish_ts")).first()[0]
+        if mx is not None and (seen["max"] is None or mx > seen["max"]):
+            seen["max"] = mx
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        ingest.archive_step(None, p["archive"])(batch, batch_id)
+        ingest.archive_step(note_batch, p["archive"])(batch, batch_id)
         close_windows(spark, p["archive"], p["digest"], current_model(), lex,
                       frontier(allowed_delay_seconds), max_rows_per_task)
 

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from tidewatch.plans import feed_stats, snapshots, timeline
-from tidewatch.plans import corpus
+from tidewatch.plans import corpus, digest
 from tidewatch.plans.sql import load, names
 from tidewatch.sources import lexicon
 
@@ -34,6 +34,10 @@ QUERIES = {
     "corpus_csv_roundtrip": corpus.corpus_csv_roundtrip,
     "timeline_flatten": timeline.timeline_flatten,
     "top_hashtags_per_account": timeline.top_hashtags_per_account,
+    "kmeans_split_dying": digest.kmeans_split_dying,
+    "lexicon_validation": lexicon.lexicon_validation,
+    "hashtag_cooccurrence": timeline.hashtag_cooccurrence,
+    "account_activity_summary": timeline.account_activity_summary,
 }
 
 TABLES = ["feed_messages", "timeline_statuses", "corpus_export", "lexicon_lines", "model_centers",

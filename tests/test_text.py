@@ -9,7 +9,8 @@ STOP = ["a", "in", "the", "it", "again", "will", "now", "don", "t"]
 KEYWORDS = ["alert", "attack", "breach", "malware", "patch", "Phishing"]
 LABEL = [k.lower() for k in KEYWORDS]
 
-# Input, stream cleaner, stream filter, offline cleaner, label ("\n" is a line feed).
+# Made-up posts: input, stream cleaner, stream filter, offline cleaner, label
+# ("\n" is a line feed).
 CASES = [
     ("Patch NOW: 5%off", "patch 5 percentoff", False, "patch now 5 percent off", True),
     ("zero-day attack https://ex.co/Ab", "zero hyphen day attack slash slash exco slash ab", True,
@@ -71,6 +72,7 @@ def test_lower_case_full_mapping(spark):
 
 
 def test_decode_replaces_maximal_subparts(spark):
+    # Made-up byte strings, deliberately malformed for the test.
     cases = [b"ok", b"\xff", b"ab\xe2\x82", b"\xf0\x9f\x91", b"a\xc3(b", b"\xed\xa0\x80x",
              b"\xef\xbf\xbd", b"", None, b"caf\xe9"]
     df = spark.createDataFrame([(i, c) for i, c in enumerate(cases)], "i int, d binary")
@@ -91,6 +93,7 @@ def test_hashtags_start_after_white_space(spark):
 
 
 def test_list_literals(spark):
+    # Made-up literals, some deliberately truncated or malformed.
     rows = [
         ("['a', \"it's\", 'a']", ["a", "it's", "a"]),
         ("[]", []),

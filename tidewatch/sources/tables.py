@@ -109,7 +109,13 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one table of the folder ``tables_dir`` with its declared schema."""
+    """Read one table of the folder ``tables_dir`` with its declared schema.
+
+    All times of the feed are UTC: days, hours and minutes are cut in UTC,
+    so the session time zone is pinned to UTC here.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])

@@ -176,7 +176,8 @@ def test_approximate_queries_within_bounds(spark, folder):
 def test_feed_ingest_validate(spark, folder, scratch):
     rows, by_id = posts(folder)
     copies = collections.Counter(r["message_id"] for r in rows)
-    ws = set(WS) | {"\x85", "\xa0", " ", " ", " ", " ", " ", "　"} | {
+    # Unicode White_Space code points.
+    ws = set(WS) | {chr(c) for c in (0x85, 0xA0, 0x1680, 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)} | {
         chr(c) for c in range(0x2000, 0x200B)}
 
     def reason(r):
@@ -327,3 +328,17 @@ def test_token_count_quantiles_within_bounds(spark, folder):
     for r in feed_stats.approx_token_count_quantiles(spark, folder).collect():
         vals = per_day[r.day]
         assert q_exact(vals, max(r.q - 0.01, 0)) <= r.value <= q_exact(vals, min(r.q + 0.01, 1.0))
+
+
+def test_keyword_cooccurrence(spark, folder):
+    lx = lex(folder)
+    _, by_id = posts(folder)
+    want = collections.Counter()
+    for r in by_id.values():
+        ks = sorted(k for k in lx["keywords"] if carries(r["text"], k))
+        for i in range(len(ks)):
+            for j in range(i + 1, len(ks)):
+                want[(r["publish_ts"].date(), ks[i], ks[j])] += 1
+    got = {(r.day, r.keyword_a, r.keyword_b): r.posts
+           for r in feed_stats.keyword_cooccurrence(spark, folder).collect()}
+    assert got == dict(want)

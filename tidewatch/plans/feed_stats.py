@@ -187,3 +187,24 @@ def approx_token_count_quantiles(spark: SparkSession, tables_dir: str,
     qs = F.array(*[F.lit(q) for q in QUANTILES])
     return (per_day.select("day", F.posexplode("v").alias("i", "value"))
             .select("day", F.element_at(qs, F.col("i") + 1).alias("q"), F.col("value").cast("long")))
+
+
+def keyword_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival day, pairs of different stream keywords carried by the same
+    post (whole-token rule), with the number of posts carrying both.
+
+    Pairs are formed inside each post from its own distinct keywords (a
+    handful at most) and counted with a partially aggregated group-by.
+    """
+    lex = Lexicons(spark, tables_dir)
+    posts = feed_posts(spark, tables_dir, ("message_id", "publish_ts", "data"))
+    kws = F.array_sort(tx.keyword_tokens("text", lex.stream_keywords))
+    p = posts.select(F.to_date("publish_ts").alias("day"), kws.alias("k")).where(F.size("k") >= 2)
+    pairs = F.flatten(F.transform(
+        F.sequence(F.lit(1), F.size("k") - 1),
+        lambda i: F.transform(F.slice("k", i + 1, F.size("k")),
+                              lambda b: F.struct(F.element_at("k", i).alias("keyword_a"),
+                                                 b.alias("keyword_b")))))
+    return (p.select("day", tx.explode_computed(pairs).alias("pair")).where(F.col("pair").isNotNull())
+            .groupBy("day", F.col("pair.keyword_a").alias("keyword_a"), F.col("pair.keyword_b").alias("keyword_b"))
+            .agg(F.count("*").alias("posts")))

@@ -342,3 +342,29 @@ def test_keyword_cooccurrence(spark, folder):
     got = {(r.day, r.keyword_a, r.keyword_b): r.posts
            for r in feed_stats.keyword_cooccurrence(spark, folder).collect()}
     assert got == dict(want)
+
+
+@pytest.mark.parametrize("method", ["lsh", "prefix"])
+def test_near_duplicate_posts(spark, folder, method):
+    import itertools
+
+    from tidewatch.plans import near_duplicates as nd
+
+    lx = lex(folder)
+    _, by_id = posts(folder)
+    sets = {}
+    for r in by_id.values():
+        if r["text"] is not None:
+            toks = set(stream_clean(r["text"], lx["stopwords"]).split(" ")) - {""}
+            if len(toks) >= 6:
+                sets[r["text"]] = toks
+    want = {}
+    for (ta, a), (tb, b) in itertools.combinations(sets.items(), 2):
+        j = len(a & b) / len(a | b)
+        if j >= 0.9:
+            want[(min(ta, tb), max(ta, tb))] = round(j, 12)
+    got = {(r.text_a, r.text_b): round(r.jaccard, 12)
+           for r in nd.near_duplicate_posts(spark, folder, method=method).collect()}
+    assert all(j >= 0.8 for j in got.values())
+    assert len(set(got) & set(want)) >= 0.9 * len(want)
+    assert {k: v for k, v in got.items() if k in want} == {k: want[k] for k in got if k in want}

@@ -344,12 +344,15 @@ def test_keyword_cooccurrence(spark, folder):
     assert got == dict(want)
 
 
-@pytest.mark.parametrize("method", ["lsh", "prefix"])
-def test_near_duplicate_posts(spark, folder, method):
-    import itertools
+_NEAR_DUPLICATES = {}
 
-    from tidewatch.plans import near_duplicates as nd
 
+def brute_force_near_duplicates(folder):
+    """All pairs of qualifying texts with Jaccard >= 0.9, by direct comparison."""
+    import itertools
+
+    if folder in _NEAR_DUPLICATES:
+        return _NEAR_DUPLICATES[folder]
     lx = lex(folder)
     _, by_id = posts(folder)
     sets = {}
@@ -363,6 +366,15 @@ def test_near_duplicate_posts(spark, folder, method):
         j = len(a & b) / len(a | b)
         if j >= 0.9:
             want[(min(ta, tb), max(ta, tb))] = round(j, 12)
+    _NEAR_DUPLICATES[folder] = want
+    return want
+
+
+@pytest.mark.parametrize("method", ["lsh", "prefix"])
+def test_near_duplicate_posts(spark, folder, method):
+    from tidewatch.plans import near_duplicates as nd
+
+    want = brute_force_near_duplicates(folder)
     got = {(r.text_a, r.text_b): round(r.jaccard, 12)
            for r in nd.near_duplicate_posts(spark, folder, method=method).collect()}
     assert all(j >= 0.8 for j in got.values())

@@ -42,8 +42,8 @@ def counted_posts(spark: SparkSession, tables_dir: str,
     """
     docs = ft.with_term_frequencies(ft.tokenize(filtered_posts(spark, tables_dir)),
                                     num_features=num_features)
-    return materialize(docs.select("message_id", "publish_ts", "text", "processed_text",
-                                   "tokens", "tf_entries"), "term_counts")
+    return materialize(docs.select("message_id", "publish_ts", "text", "tokens", "tf_entries"),
+                       "term_counts")
 
 
 def filtered_features(spark: SparkSession, tables_dir: str,

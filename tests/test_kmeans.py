@@ -195,3 +195,14 @@ def test_lloyd_matches_dense_numpy(spark, sf001, scratch):
         assert r.members == members[j]
         assert np.isclose(r.sse, sse[j], rtol=1e-9, atol=1e-6)
         assert np.allclose(r.center, C[j], rtol=1e-9, atol=1e-12)
+
+
+def test_random_centers_are_seeded_gaussians(spark):
+    a = km.random_centers(spark, 5, 500, weight=0.0, seed=7)
+    b = km.random_centers(spark.newSession(), 5, 500, weight=0.0, seed=7)
+    c = km.random_centers(spark, 5, 500, weight=0.0, seed=8)
+    assert a.centers.shape == (5, 500)
+    assert np.array_equal(a.centers, b.centers)
+    assert not np.array_equal(a.centers, c.centers)
+    assert list(a.weights) == [0.0] * 5 and list(a.cluster_ids) == [0, 1, 2, 3, 4]
+    assert abs(a.centers.mean()) < 0.1 and abs(a.centers.std() - 1.0) < 0.1

@@ -91,3 +91,15 @@ def test_topic_digest_equals_replay(spark, split_feed, scratch, sf001):
     key = ["window_end", "cluster_id", "message_id", F.round("distance", 8).alias("d")]
     assert got.count() == want.count() > 0
     assert got.select(*key).exceptAll(want.select(*key)).count() == 0
+
+
+def test_bounded_run_stops_after_its_minutes(spark, split_feed, scratch):
+    import time
+
+    folder, parts = split_feed
+    src = os.path.join(scratch, "src")
+    write_parts(src, parts)
+    t0 = time.time()
+    archive = jobs.feed_archive_job(spark, src, os.path.join(scratch, "out"), run_minutes=0.25)
+    assert time.time() - t0 < 120
+    assert archive.count() > 0

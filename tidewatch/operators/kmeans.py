@@ -256,3 +256,31 @@ def limit_per_group(reps: DataFrame, limit: int, group: tuple[str, ...] = ()) ->
         return reps.orderBy("cluster_id").limit(limit)
     w = Window.partitionBy(*group).orderBy("cluster_id")
     return reps.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= limit).drop("_rn")
+
+
+def random_centers(spark: SparkSession, k: int, dim: int, weight: float = 0.0,
+                   seed: int = 0) -> KMeansModel:
+    """K centres of ``dim`` standard-normal coordinates, all of weight ``weight``.
+
+    Coordinates come from ``spark.range(k * dim)``: two uniforms per
+    coordinate from seeded 64-bit hashes of its index and a Box-Muller
+    transform, so the centres depend only on ``seed``, never on
+    partitioning. The model (k x dim values) is then brought to the driver.
+    """
+    if k * dim > MAX_MODEL_VALUES:
+        raise ValueError("model larger than MAX_MODEL_VALUES")
+    two53 = float(1 << 53)
+
+    def uniform(stream: int):
+        h = F.xxhash64(F.lit(seed), F.lit(stream), F.col("id"))
+        # 53 random bits in (0, 1]
+        return (F.shiftrightunsigned(h, 11).cast("double") + 1.0) / F.lit(two53)
+
+    z = F.sqrt(F.lit(-2.0) * F.log(uniform(0))) * F.cos(F.lit(2.0 * np.pi) * uniform(1))
+    coords = spark.range(k * dim).select((F.col("id") / dim).cast("int").alias("cluster_id"),
+                                         (F.col("id") % dim).cast("int").alias("j"), z.alias("z"))
+    centres = (coords.groupBy("cluster_id")
+               .agg(F.array_sort(F.collect_list(F.struct("j", "z"))).alias("c"))
+               .select("cluster_id", F.lit(float(weight)).alias("weight"),
+                       F.transform("c", lambda e: e.getField("z")).alias("center")))
+    return collect_model(centres)

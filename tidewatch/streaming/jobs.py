@@ -275,16 +275,23 @@ def topic_digest_job(spark: SparkSession, source: str, tables_dir: str, out: str
         if mx is not None and (seen["max"] is None or mx > seen["max"]):
             seen["max"] = mx
 
+    closed = {"until": None}
+
+    def close(until) -> None:
+        # Nothing to do when the frontier has not moved since the last close.
+        if until is None or (closed["until"] is not None and until <= closed["until"]):
+            return
+        close_windows(spark, p["archive"], p["digest"], current_model(), lex, until, max_rows_per_task)
+        closed["until"] = until
+
     def step(batch: DataFrame, batch_id: int) -> None:
         ingest.archive_step(note_batch, p["archive"])(batch, batch_id)
-        close_windows(spark, p["archive"], p["digest"], current_model(), lex,
-                      frontier(allowed_delay_seconds), max_rows_per_task)
+        close(frontier(allowed_delay_seconds))
 
     ingest.run_stream(ingest.feed_stream(spark, source, max_files_per_trigger), step, p["checkpoint"],
                       run_minutes=run_minutes, available_now=available_now)
     if available_now or run_minutes:
-        close_windows(spark, p["archive"], p["digest"], current_model(), lex, frontier(0),
-                      max_rows_per_task)
+        close(frontier(0))
     return digest_result(spark, out)
 
 

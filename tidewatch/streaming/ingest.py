@@ -87,8 +87,13 @@ def unseen(spark: SparkSession, decoded: DataFrame, archive_dir: str) -> DataFra
     return decoded.join(seen, ["publish_hour", "message_id"], "left_anti")
 
 
-def append_archive(new: DataFrame, archive_dir: str) -> None:
-    new.select(*ARCHIVE_COLUMNS).write.mode("append").partitionBy("publish_hour").parquet(archive_dir)
+ID_COLUMNS = ("message_id", "publish_ts", "publish_hour")
+
+
+def append_archive(new: DataFrame, archive_dir: str, columns: tuple[str, ...] = ARCHIVE_COLUMNS) -> None:
+    """Append accepted messages; jobs that only need to recognise seen ids
+    keep ``ID_COLUMNS`` (columns left out read back as null)."""
+    new.select(*columns).write.mode("append").partitionBy("publish_hour").parquet(archive_dir)
 
 
 def committed(path: str) -> str | None:
@@ -119,9 +124,10 @@ def write_once(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     return target
 
 
-def archive_step(job: Callable[[SparkSession, DataFrame, int], None] | None, archive_dir: str):
+def archive_step(job: Callable[[SparkSession, DataFrame, int], None] | None, archive_dir: str,
+                 columns: tuple[str, ...] = ARCHIVE_COLUMNS):
     """A ``foreachBatch`` function: dedup against the archive, run ``job`` on
-    the new messages, then archive them."""
+    the new messages, then archive them (``columns`` of them)."""
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -129,7 +135,7 @@ def archive_step(job: Callable[[SparkSession, DataFrame, int], None] | None, arc
         try:
             if job is not None:
                 job(spark, new, batch_id)
-            append_archive(new, archive_dir)
+            append_archive(new, archive_dir, columns)
         finally:
             new.unpersist()
 

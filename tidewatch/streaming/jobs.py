@@ -99,7 +99,7 @@ def keyword_counts_job(spark: SparkSession, source: str, lexicon_dir: str, out:
         ingest.write_once(inc, os.path.join(p["increments"], f"batch={batch_id:012d}"))
 
     ingest.run_stream(ingest.feed_stream(spark, source, max_files_per_trigger),
-                      ingest.archive_step(job, p["archive"]), p["checkpoint"],
+                      ingest.archive_step(job, p["archive"], ingest.ID_COLUMNS), p["checkpoint"],
                       run_minutes=run_minutes, available_now=available_now)
     return keyword_counts_result(spark, out)
 
@@ -143,7 +143,9 @@ def trending_job(spark: SparkSession, source: str, out: str, *, run_minutes: flo
                           tx.explode_computed(tx.text_hashtags("text")).alias("hashtag"))
                .where(F.col("hashtag").isNotNull())
                .groupBy("pane", "hashtag").agg(F.count("*").alias("n"))
-               .withColumn("pane_hour", F.date_trunc("hour", "pane")))
+               .withColumn("pane_hour", F.date_trunc("hour", "pane"))
+               # Partial counts are small: one file per hour instead of one per task and hour.
+               .repartition("pane_hour"))
         inc_path = ingest.write_once(inc, os.path.join(p["increments"], f"batch={batch_id:012d}"),
                                      partition_by=("pane_hour",))
         snap_path = os.path.join(p["snapshots"], f"batch={batch_id:012d}")
@@ -172,7 +174,7 @@ def trending_job(spark: SparkSession, source: str, out: str, *, run_minutes: flo
                           snap_path)
 
     ingest.run_stream(ingest.feed_stream(spark, source, max_files_per_trigger),
-                      ingest.archive_step(job, p["archive"]), p["checkpoint"],
+                      ingest.archive_step(job, p["archive"], ingest.ID_COLUMNS), p["checkpoint"],
                       run_minutes=run_minutes, available_now=available_now)
     return trending_result(spark, out)
 
@@ -239,6 +241,10 @@ def digest_result(spark: SparkSession, out: str) -> DataFrame:
                        "cluster_id", "message_id", "text", "distance")
 
 
+# The digest re-reads posts of open windows: ids, arrival time and text.
+DIGEST_ARCHIVE_COLUMNS = ("message_id", "publish_ts", "text", "publish_hour")
+
+
 def topic_digest_job(spark: SparkSession, source: str, tables_dir: str, out: str, *,
                      model_name: str = replay.REPLAY_MODEL, allowed_delay_seconds: int = 0,
                      run_minutes: float = 0, available_now: bool = False,
@@ -285,7 +291,7 @@ def topic_digest_job(spark: SparkSession, source: str, tables_dir: str, out: str
         closed["until"] = until
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        ingest.archive_step(note_batch, p["archive"])(batch, batch_id)
+        ingest.archive_step(note_batch, p["archive"], DIGEST_ARCHIVE_COLUMNS)(batch, batch_id)
         close(frontier(allowed_delay_seconds))
 
     ingest.run_stream(ingest.feed_stream(spark, source, max_files_per_trigger), step, p["checkpoint"],

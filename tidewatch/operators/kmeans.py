@@ -163,7 +163,7 @@ def apply_update(model: KMeansModel, counts: np.ndarray, sums: np.ndarray,
 # Distributed parts
 # --------------------------------------------------------------------------
 
-def _literal(value, spark_type: str) -> Column:
+def constant(value, spark_type: str) -> Column:
     """A constant of ``spark_type``; folded to a single literal by the optimizer."""
     return F.from_json(F.lit(json.dumps(value)), spark_type)
 
@@ -171,9 +171,9 @@ def _literal(value, spark_type: str) -> Column:
 def assign(features: Column | str, model: KMeansModel) -> Column:
     """``struct(cluster_id, distance)`` of the nearest centre (ties to the lowest id)."""
     f = F.col(features) if isinstance(features, str) else features
-    centres = _literal(model.centers.tolist(), "array<array<double>>")
-    norms = _literal([float(v) for v in (model.centers ** 2).sum(axis=1)], "array<double>")
-    ids = _literal([int(v) for v in model.cluster_ids], "array<int>")
+    centres = constant(model.centers.tolist(), "array<array<double>>")
+    norms = constant([float(v) for v in (model.centers ** 2).sum(axis=1)], "array<double>")
+    ids = constant([int(v) for v in model.cluster_ids], "array<int>")
 
     def distance(c: Column, j: Column) -> Column:
         partial = F.aggregate(f, F.lit(0.0), lambda acc, e: acc + e.getField("weight") * (

@@ -186,9 +186,9 @@ def corpus_kmeans_train(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def _member_stats(assigned: DataFrame, final: km.KMeansModel, norms: np.ndarray) -> dict:
     """Members and summed squared distance to the final centre, per cluster."""
-    centres = km._literal(final.centers.tolist(), "array<array<double>>")
-    norm_lit = km._literal([float(v) for v in norms], "array<double>")
-    ids = km._literal([int(v) for v in final.cluster_ids], "array<int>")
+    centres = km.constant(final.centers.tolist(), "array<array<double>>")
+    norm_lit = km.constant([float(v) for v in norms], "array<double>")
+    ids = km.constant([int(v) for v in final.cluster_ids], "array<int>")
     idx = F.array_position(ids, F.col("cluster_id")).cast("int")
     c = F.element_at(centres, idx)
     partial = F.aggregate("features", F.lit(0.0), lambda acc, e: acc + e.getField("weight") * (

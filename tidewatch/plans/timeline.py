@@ -49,11 +49,13 @@ def resolved_text(df: DataFrame) -> DataFrame:
                         .otherwise(F.col("full_text"))))
 
 
-def hashtag_texts(df: DataFrame):
+def hashtag_texts():
+    """entities.hashtags[].text in stored order; empty when there are none."""
     return F.coalesce(F.col("entities.hashtags.text"), F.array().cast("array<string>"))
 
 
-def mention_names(df: DataFrame):
+def mention_names():
+    """entities.user_mentions[].screen_name in stored order; empty when there are none."""
     return F.coalesce(F.col("entities.user_mentions.screen_name"), F.array().cast("array<string>"))
 
 
@@ -64,18 +66,18 @@ def resolve_repost(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = distinct_fetches(_statuses(spark, tables_dir))
-    return s.select("status_id", "fetched_at", hashtag_texts(s).alias("hash_tags"))
+    return s.select("status_id", "fetched_at", hashtag_texts().alias("hash_tags"))
 
 
 def extract_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = distinct_fetches(_statuses(spark, tables_dir))
-    return s.select("status_id", "fetched_at", mention_names(s).alias("user_mentions"))
+    return s.select("status_id", "fetched_at", mention_names().alias("user_mentions"))
 
 
 def timeline_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = resolved_text(distinct_fetches(_statuses(spark, tables_dir)))
     return s.select("status_id", "fetched_at", "account", "retweet",
-                    hashtag_texts(s).alias("hash_tags"), mention_names(s).alias("user_mentions"),
+                    hashtag_texts().alias("hash_tags"), mention_names().alias("user_mentions"),
                     "tweet")
 
 
@@ -142,7 +144,7 @@ def account_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 def corpus_rows(df: DataFrame) -> DataFrame:
     s = resolved_text(df)
     return s.select("status_id", "account", "created_at", "retweet",
-                    hashtag_texts(s).alias("hash_tags"), mention_names(s).alias("user_mentions"),
+                    hashtag_texts().alias("hash_tags"), mention_names().alias("user_mentions"),
                     "tweet")
 
 
@@ -158,7 +160,7 @@ def timeline_corpus_build(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 def top_hashtags_per_account(spark: SparkSession, tables_dir: str, top: int = 3) -> DataFrame:
     s = watched_latest(spark, tables_dir)
-    counts = (s.select("account", F.explode(lower_items(hashtag_texts(s))).alias("hashtag"))
+    counts = (s.select("account", F.explode(lower_items(hashtag_texts())).alias("hashtag"))
               .where(F.col("hashtag").isNotNull())
               .groupBy("account", "hashtag").agg(F.count("*").alias("occurrences")))
     w = Window.partitionBy("account").orderBy(F.desc("occurrences"), "hashtag")
@@ -173,7 +175,7 @@ def hashtag_cooccurrence(spark: SparkSession, tables_dir: str, min_statuses: int
     handful), then counted with a partially aggregated group-by.
     """
     s = latest_statuses(_statuses(spark, tables_dir))
-    tags = F.array_sort(F.array_distinct(lower_items(hashtag_texts(s))))
+    tags = F.array_sort(F.array_distinct(lower_items(hashtag_texts())))
     s = s.select(tags.alias("tags")).where(F.size("tags") >= 2)
     pairs = F.flatten(F.transform(
         F.sequence(F.lit(1), F.size("tags") - 1),
@@ -187,7 +189,7 @@ def hashtag_cooccurrence(spark: SparkSession, tables_dir: str, min_statuses: int
 
 def mention_graph_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = latest_statuses(_statuses(spark, tables_dir))
-    targets = F.array_distinct(lower_items(mention_names(s)))
+    targets = F.array_distinct(lower_items(mention_names()))
     e = (s.select(F.col("account").alias("source"), "created_at", F.explode(targets).alias("target"))
          .where(F.col("target") != F.lower("source")))
     return e.groupBy("source", "target").agg(F.count("*").alias("statuses"),
@@ -212,8 +214,8 @@ def account_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                 .where(F.col("item").isNotNull())
                 .distinct().groupBy("account").agg(F.count("*").alias(name)))
 
-    tags = distinct_count(hashtag_texts(s), "distinct_hashtags")
-    ments = distinct_count(mention_names(s), "distinct_mentions")
+    tags = distinct_count(hashtag_texts(), "distinct_hashtags")
+    ments = distinct_count(mention_names(), "distinct_mentions")
     return (base.join(tags, "account", "left").join(ments, "account", "left")
             .select("account", "statuses", "reposts",
                     F.coalesce("distinct_hashtags", F.lit(0)).cast("long").alias("distinct_hashtags"),

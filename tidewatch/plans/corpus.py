@@ -121,6 +121,7 @@ def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     e = _export(spark, tables_dir).select("export_row_id", "account", "tweet")
     head = e.orderBy("export_row_id").limit(5)
     first20 = e.orderBy("export_row_id").limit(20)
+    # Positions over at most 20 rows left by the top-k above.
     w = Window.orderBy("export_row_id")
     head = head.withColumn("position", (F.row_number().over(w) - 1).cast("int")) \
         .withColumn("section", F.lit("head"))

@@ -165,6 +165,7 @@ def approx_top_hashtags(spark: SparkSession, tables_dir: str, top: int = 20) ->
     counts = (posts.select(tx.explode_computed(tx.text_hashtags("text")).alias("hashtag"))
               .where(F.col("hashtag").isNotNull())
               .groupBy("hashtag").agg(F.count("*").alias("est")))
+    # Ranks over the at most ``top`` rows left by the top-k.
     w = Window.orderBy(F.desc("est"), "hashtag")
     return (counts.orderBy(F.desc("est"), "hashtag").limit(top)
             .withColumn("rank", F.row_number().over(w).cast("int"))

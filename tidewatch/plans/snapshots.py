@@ -74,6 +74,7 @@ def snapshot_history_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recent_snapshots(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     def top(df, kind, list_col):
+        # Ranks over the at most ``n`` rows left by the top-k.
         w = Window.orderBy(F.desc("datetime"), F.desc("entity_key"))
         items = F.when(F.col(list_col).isNull(), F.lit(None)).otherwise(F.size(list_col))
         return (newest(df, n).withColumn("rank", F.row_number().over(w).cast("int"))

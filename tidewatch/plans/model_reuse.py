@@ -14,6 +14,7 @@ import os
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from tidewatch.functions import text as tx
@@ -164,11 +165,17 @@ def corpus_kmeans_train(spark: SparkSession, tables_dir: str, out_dir: str | Non
     docs = status_documents(spark, tables_dir, resolve_reposts=True)
     feats = materialize(ft.featurize(docs, "processed_text").select("status_id", "features"),
                         "corpus_kmeans_features")
-    init = km.load_saved_model(spark, tables_dir, model_name)
-    assign_model, final = lloyd(feats, init, max_rounds)
-    assigned = km.with_assignment(feats, assign_model).select("cluster_id", "features")
-    norms = (final.centers ** 2).sum(axis=1)
-    stats = _member_stats(assigned, final, norms)
+    # Every round reads all vectors: keep them in executor memory (spilling
+    # to disk) while training; the written table stays the recovery source.
+    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        init = km.load_saved_model(spark, tables_dir, model_name)
+        assign_model, final = lloyd(feats, init, max_rounds)
+        assigned = km.with_assignment(feats, assign_model).select("cluster_id", "features")
+        norms = (final.centers ** 2).sum(axis=1)
+        stats = _member_stats(assigned, final, norms)
+    finally:
+        feats.unpersist()
     rows = []
     for j, c in enumerate(final.cluster_ids):
         members, sse = stats.get(int(c), (0, 0.0))

@@ -103,3 +103,26 @@ def test_bounded_run_stops_after_its_minutes(spark, split_feed, scratch):
     archive = jobs.feed_archive_job(spark, src, os.path.join(scratch, "out"), run_minutes=0.25)
     assert time.time() - t0 < 120
     assert archive.count() > 0
+
+
+def test_trending_compaction_keeps_results(spark, split_feed, scratch, sf001):
+    folder, parts = split_feed
+    src = os.path.join(scratch, "src")
+    out = os.path.join(scratch, "out")
+    write_parts(src, parts[:2])
+    before = jobs.trending_job(spark, src, out, available_now=True, max_files_per_trigger=1)
+    cols = ["window_end", "rank", "hashtag", "occurrences"]
+    before_rows = before.select(*cols).collect()
+    assert jobs.compact_trending(spark, out) is not None
+    after = jobs.trending_result(spark, out).select(*cols)
+    assert sorted(after.collect()) == sorted(before_rows)
+    write_parts(src, parts[2:], first=2)
+    pq.write_table(parts[1], os.path.join(src, "redelivered.parquet"))
+    got = jobs.trending_job(spark, src, out, available_now=True, max_files_per_trigger=1).select(*cols)
+    nested = windowed.trending_hashtags(spark, sf001)
+    want = nested.select(F.col("datetime").alias("window_end"),
+                         F.posexplode("hashtags").alias("pos", "h")).select(
+        "window_end", (F.col("pos") + 1).cast("int").alias("rank"),
+        F.col("h.name").alias("hashtag"), F.col("h.occurrences").alias("occurrences"))
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0

@@ -43,3 +43,12 @@ def test_snapshot_slots_upsert_is_associative(spark, odd, scratch):
     assert _same(stepped, once, cols)
     assert _same(stepped.select("slot_start", F.to_json("clusters").alias("c")),
                  once.select("slot_start", F.to_json("clusters").alias("c")), ["slot_start", "c"])
+
+
+def test_upsert_of_an_empty_batch(spark, odd, scratch):
+    raw = spark.read.parquet(os.path.join(odd, "timeline_statuses.parquet"))
+    table = os.path.join(scratch, "statuses")
+    empty = timeline.upsert_statuses(spark, table, raw.where("false"))
+    assert empty.count() == 0
+    full = timeline.upsert_statuses(spark, table, raw)
+    assert _same(full, timeline.merge_latest(raw), list(timeline.MERGED_COLUMNS))

@@ -34,20 +34,23 @@ def complete_versions(table_dir: str) -> list[int]:
     return _versions(table_dir, complete_only=True)
 
 
-def read_latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
+def read_latest(spark: SparkSession, table_dir: str, schema=None) -> DataFrame | None:
+    """The newest complete version (``schema`` lets an empty version be read)."""
     versions = complete_versions(table_dir)
     if not versions:
         return None
-    return spark.read.parquet(os.path.join(table_dir, f"version={versions[-1]:08d}"))
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(os.path.join(table_dir, f"version={versions[-1]:08d}"))
 
 
 def upsert(spark: SparkSession, table_dir: str, batch: DataFrame,
            merge: Callable[[DataFrame, DataFrame | None], DataFrame]) -> DataFrame:
     """Write ``merge(batch, latest)`` as the next version and return it."""
-    current = read_latest(spark, table_dir)
+    schema = merge(batch, None).schema
+    current = read_latest(spark, table_dir, schema)
     # Never reuse a number, not even that of an incomplete earlier attempt.
     taken = _versions(table_dir, complete_only=False)
     nxt = (taken[-1] + 1) if taken else 0
     path = os.path.join(table_dir, f"version={nxt:08d}")
     merge(batch, current).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path)

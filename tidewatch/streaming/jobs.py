@@ -40,19 +40,24 @@ def _paths(out: str) -> dict[str, str]:
     return {k: os.path.join(out, k) for k in ("archive", "checkpoint", "increments", "snapshots", "digest")}
 
 
-def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _batch_ids(path: str) -> list[int]:
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if not os.path.isdir(local):
+        return []
+    return sorted(int(d.split("=", 1)[1]) for d in os.listdir(local)
+                  if d.startswith("batch=") and ingest.committed(os.path.join(path, d)))
+
+
+def _read_batches(spark: SparkSession, path: str, schema: str, after: int | None = None) -> DataFrame:
     """Committed per-batch outputs under ``path`` (``batch=<id>/attempt=<x>``).
 
     ``path`` is the base path, so ``batch`` and ``attempt`` (and any
     partition column written inside an attempt) are partition columns that
-    filters can prune on.
+    filters can prune on. ``after`` skips batches up to that id.
     """
     full = schema + ", batch long, attempt string"
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if not os.path.isdir(local):
-        return spark.createDataFrame([], full)
-    done = [c for c in (ingest.committed(os.path.join(path, d)) for d in sorted(os.listdir(local))
-                        if d.startswith("batch=")) if c]
+    ids = [b for b in _batch_ids(path) if after is None or b > after]
+    done = [ingest.committed(os.path.join(path, f"batch={b:012d}")) for b in ids]
     if not done:
         return spark.createDataFrame([], full)
     return spark.read.schema(full).option("basePath", path).parquet(*done)
@@ -151,7 +156,9 @@ def trending_job(spark: SparkSession, source: str, out: str, *, run_minutes: flo
         snap_path = os.path.join(p["snapshots"], f"batch={batch_id:012d}")
         if ingest.committed(snap_path):
             return
-        touched = [r["pane"] for r in spark_.read.parquet(inc_path).select("pane").distinct().collect()]
+        # A batch of only redelivered messages writes no increment file.
+        touched = [r["pane"] for r in spark_.read.schema(HASHTAG_INCREMENTS).parquet(inc_path)
+                   .select("pane").distinct().collect()]
         if not touched:
             return
         k = win.panes_per_window(WINDOW_SECONDS, SLIDE_SECONDS)
@@ -179,11 +186,50 @@ def trending_job(spark: SparkSession, source: str, out: str, *, run_minutes: flo
     return trending_result(spark, out)
 
 
-def trending_result(spark: SparkSession, out: str) -> DataFrame:
-    updates = _read_batches(spark, _paths(out)["snapshots"], SNAPSHOT_UPDATES)
+def _latest_compaction(root: str) -> tuple[int | None, str | None]:
+    local = root[len("file:"):] if root.startswith("file:") else root
+    if not os.path.isdir(local):
+        return None, None
+    for upto in sorted((int(d.split("=", 1)[1]) for d in os.listdir(local) if d.startswith("upto=")),
+                       reverse=True):
+        done = ingest.committed(os.path.join(root, f"upto={upto:012d}"))
+        if done:
+            return upto, done
+    return None, None
+
+
+def _resolved_updates(spark: SparkSession, out: str) -> DataFrame:
+    """The current snapshot rows with the batch that wrote them: the newest
+    compaction plus the updates of later batches, latest batch per window."""
+    upto, compacted = _latest_compaction(os.path.join(out, "snapshots_compacted"))
+    updates = _read_batches(spark, _paths(out)["snapshots"], SNAPSHOT_UPDATES, after=upto)
+    updates = updates.select("window_start", "window_end", "rank", "hashtag", "occurrences", "batch")
+    if compacted:
+        updates = updates.unionByName(spark.read.schema(SNAPSHOT_UPDATES + ", batch long").parquet(compacted))
     latest = updates.groupBy("window_end").agg(F.max("batch").alias("batch"))
-    return (updates.join(latest, ["window_end", "batch"])
-            .select("window_start", "window_end", "rank", "hashtag", "occurrences"))
+    return updates.join(latest, ["window_end", "batch"])
+
+
+def trending_result(spark: SparkSession, out: str) -> DataFrame:
+    return _resolved_updates(spark, out).select("window_start", "window_end", "rank", "hashtag",
+                                                "occurrences")
+
+
+def compact_trending(spark: SparkSession, out: str) -> str | None:
+    """Write the current snapshots of the trending job as one compaction.
+
+    Readers then skip every batch folder up to the compacted batch id, so
+    reading stays proportional to the snapshots, not to the batches run.
+    Earlier folders are kept; removing them is an operational choice.
+    """
+    ids = _batch_ids(_paths(out)["snapshots"])
+    if not ids:
+        return None
+    upto = ids[-1]
+    rows = _resolved_updates(spark, out).where(F.col("batch") <= upto)
+    return ingest.write_once(rows.select("window_start", "window_end", "rank", "hashtag",
+                                         "occurrences", "batch"),
+                             os.path.join(out, "snapshots_compacted", f"upto={upto:012d}"))
 
 
 def stream_trending_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:

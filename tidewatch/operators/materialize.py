@@ -20,4 +20,5 @@ def materialize(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) ->
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    # Declared schema: an empty result writes no data file.
+    return spark.read.schema(df.schema).parquet(path)

@@ -62,8 +62,9 @@ def feed_ingest_validate(spark: SparkSession, tables_dir: str, out_dir: str | No
     """
     out = out_dir or work_dir(spark, "feed_validate")
     all_path = os.path.join(out, "validated")
-    validated_messages(_raw(spark, tables_dir)).write.mode("errorifexists").parquet(all_path)
-    validated = spark.read.parquet(all_path)
+    rows = validated_messages(_raw(spark, tables_dir))
+    rows.write.mode("errorifexists").parquet(all_path)
+    validated = spark.read.schema(rows.schema).parquet(all_path)
     validated.where("usable").drop("reason").write.mode("errorifexists").parquet(os.path.join(out, "clean"))
     validated.where("NOT usable").write.mode("errorifexists").parquet(os.path.join(out, "quarantine"))
     return validated

@@ -6,10 +6,30 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewatch.llm import mixing, near_duplicates, packing, passages, toxicity
+from tidewatch.llm import fingerprints, html_text, licenses, mixing, near_duplicates, packing, passages, toxicity, vectors
 from tidewatch.sources.tables import read_table
 
 
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices in documents, with their coverage and place."""
+    return licenses.license_notices(read_table(spark, tables_dir, "documents"))
+
+
+def fingerprint_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, and how alike they are."""
+    return fingerprints.edit_report(read_table(spark, tables_dir, "documents"))
+
+
+def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract_text(read_table(spark, tables_dir, "pages"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of vectors of one label that point almost the same way."""
+    return vectors.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents, and the one of each that stays."""
     return near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"))

@@ -3,7 +3,7 @@
 Terms are words and their beginnings (4 to 8 bytes), so that inflected and
 compound forms meet. The vocabulary holds terms that tell toxic from other
 examples significantly. They are chosen one by one, each judged by the toxic
-examples that no earlier term explains; so the other words of a toxic text that
+examples that few earlier terms explain; so the other words of a toxic text that
 was copied many times don't count as toxic.
 
 The examples form an inverted index cut into blocks. For each term and block
@@ -32,6 +32,8 @@ MOST_EXAMPLES = 8000
 MOST_TERMS = 2048
 #: Least likelihood-ratio statistic of a term (chance reaches it once in 300,000 terms or so) and least toxic examples with it.
 LEAST_EVIDENCE, LEAST_TOXIC = 22.0, 3
+#: A toxic example is explained by so many chosen terms.
+EXPLAINED_BY = 3
 BEGINNINGS = (4, 5, 6, 7, 8, None)
 NEAREST, BLOCK = 15, 64
 
@@ -164,6 +166,7 @@ def _ratio(bad, good, all_bad: float, all_good: float) -> np.ndarray:
 def choose_terms(has: np.ndarray, toxic: np.ndarray) -> list[int]:
     """Columns of ``has`` (examples by terms) that explain the toxic examples, the most telling first."""
     good, open_, chosen = has[toxic == 0].sum(axis=0), has[toxic == 1], []
+    seen = np.zeros(len(open_), int)
     while len(open_):
         bad = open_.sum(axis=0)
         told = np.where((bad >= LEAST_TOXIC) & (bad * (toxic == 0).sum() > good * len(open_)), _ratio(bad, good, len(open_), (toxic == 0).sum()), 0)
@@ -171,7 +174,9 @@ def choose_terms(has: np.ndarray, toxic: np.ndarray) -> list[int]:
         if told[best] < LEAST_EVIDENCE:
             break
         chosen.append(best)
-        open_ = open_[~open_[:, best]]
+        seen += open_[:, best]
+        open_[:, best] = False
+        open_, seen = open_[seen < EXPLAINED_BY], seen[seen < EXPLAINED_BY]
     return chosen
 
 

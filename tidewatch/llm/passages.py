@@ -152,13 +152,15 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("id"), "text")
     windows = materialize(texts.mapInArrow(_window_batches(HASH_FUNCTIONS, least_words - SHINGLE_WORDS + 1),
                                            "signature long, id long, to_left short, to_right short"), "passage_windows")
+    windows = windows.repartition("signature")  # dealt out once, for the groups and for their members
     first = windows.groupBy("signature").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"),
                                              F.max("to_left").alias("l"), F.max("to_right").alias("r")).where("first_id < last_id")
     pairs = materialize(windows.join(first, "signature").where("id != first_id").where(
         F.least("to_left", "l") + F.least("to_right", "r") + 1 >= least_words - SHINGLE_WORDS + 1)
         .select("id", "first_id").distinct(), "passage_pairs")
     earlier = texts.select(F.col("id").alias("first_id"), F.col("text").alias("first_text"))
-    both = (pairs.join(earlier, "first_id").join(texts, "id")
+    # The pairs grow with the corpus, so they are never broadcast.
+    both = (pairs.join(earlier.hint("merge"), "first_id").join(texts.hint("merge"), "id")
             .select("id", "first_id", F.xxhash64("text").alias("text_key"), "text", "first_text"))
     return (both.mapInArrow(_span_batches(least_words), "doc_id long, first_doc_id long, text_key long, "
                             "start_word long, end_word long, start_byte long, end_byte long")

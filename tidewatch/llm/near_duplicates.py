@@ -10,8 +10,8 @@ similarity of the sets.
 
 Documents with equal sets are one class from the start. Classes that agree in
 all coordinates of a band are compared on their full sets: first each with the
-smallest class of its band, so that a large group costs one comparison per
-member, then any that the first links left in different components.
+class in the middle of its band, so that a large group costs few comparisons
+per member, then those that the first links left in different components.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ COORDINATES, BAND = 128, 4
 #: Sketches of pairs at 0.75 differ in 16 of 128 low bits on average; 35 is five standard deviations more.
 MOST_BITS = 35
 _LAST = (1 << 63) - 1
+#: So many ids or fewer (8 bytes each) are sent to every executor; more are joined.
+MOST_SENT = 500_000
 
 
 def sketch(values: np.ndarray, rows: np.ndarray, n: int, coordinates: int = COORDINATES) -> np.ndarray:
@@ -93,19 +95,25 @@ def _alike(a: str, b: str) -> Column:
     return sum(F.bit_count(F.col(f"{a}.low{i}").bitwiseXOR(F.col(f"{b}.low{i}"))) for i in (0, 1)) <= MOST_BITS
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (``a``, ``b``) of classes whose full sets are similar enough."""
-    pairs = materialize(pairs, "near_pairs")
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = nodes.select(F.col("node.id").alias("id")).distinct()
-    sets = (texts.join(wanted, "id").mapInArrow(_set_batches, "id long, set_key long, shingles array<long>")
-            .select(F.struct("id", "set_key").alias("node"), "shingles").dropDuplicates(["node"]))
-    sets = materialize(sets, "near_sets")
-    full = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb")), "b")
-            .select("a", "b", F.size("sa").alias("na"), F.size("sb").alias("nb"),
-                    F.size(F.array_intersect("sa", "sb")).alias("common")))
-    return full.where(100 * F.col("common") >= percent * (F.col("na") + F.col("nb") - F.col("common"))).select("a", "b")
+def _similar(a: str, b: str, percent: int) -> Column:
+    common = F.size(F.array_intersect(a, b))
+    return 100 * common >= percent * (F.size(a) + F.size(b) - common)
+
+
+def _sets(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Full shingle sets of the classes in column ``node``."""
+    wanted = materialize(nodes.select(F.col("node.id").alias("id")).distinct(), "near_wanted")
+    wanted = F.broadcast(wanted) if wanted.count() <= MOST_SENT else wanted.hint("merge")
+    return materialize(texts.join(wanted, "id").mapInArrow(_set_batches, "id long, set_key long, shingles array<long>")
+                       .select(F.struct("id", "set_key").alias("node"), "shingles").dropDuplicates(["node"]), "near_sets")
+
+
+def _across(classes: DataFrame, percent: int) -> DataFrame:
+    """Links between classes (``band``, ``x``, component ``c``, ``shingles``) of one band and different components."""
+    others = classes.select(F.col("band").alias("band2"), F.col("x").alias("y"), F.col("c").alias("d"), F.col("shingles").alias("others"))
+    return (classes.join(others.hint("merge"), (F.col("band") == F.col("band2")) & (F.col("c") < F.col("d")) & _alike("x", "y")
+                         & _similar("shingles", "others", percent))
+            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -132,24 +140,30 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         .agg(F.min("doc_id").alias("id"), F.any_value("low0").alias("low0"), F.any_value("low1").alias("low1"),
              F.any_value("bands").alias("bands"))
         .select(F.struct(F.struct("id", "set_key").alias("node"), "low0", "low1").alias("x"), "bands"), "near_classes")
-    banded = classes.select("x", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("x").alias("y"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    stars = (banded.join(shared, "band").where((F.col("x.node") != F.col("y.node")) & _alike("x", "y"))
-             .select(F.col("y.node").alias("a"), F.col("x.node").alias("b")).distinct())
-    links = materialize(_verified(stars, texts, percent), "near_links")
+    banded = classes.select("x", F.explode("bands").alias("band")).repartition("band")  # dealt out once for both uses
+    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    crowded = materialize(banded.join(shared.hint("merge"), "band"), "near_bands")
+    # Classes that share bands with most others stand in the middle of their group, and link most of it at once.
+    ranks = crowded.groupBy("x.node").agg(F.sum("n").alias("mates"))
+    ranked = crowded.join(ranks, F.col("x.node") == F.col("node")).select("band", "x", F.struct(-F.col("mates"), "x").alias("rank"))
+    middle = ranked.groupBy("band").agg(F.min("rank").alias("rank")).select("band", F.col("rank.x").alias("y"))
+    stars = materialize(crowded.join(middle, "band").where((F.col("x.node") != F.col("y.node")) & _alike("x", "y"))
+                        .select(F.col("y.node").alias("a"), F.col("x.node").alias("b")).distinct(), "near_pairs")
+    sets = _sets(stars.select(F.col("a").alias("node")).union(stars.select("b")), texts)
+    links = materialize(stars.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa")), "a")
+                        .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb")), "b")
+                        .where(_similar("sa", "sb", percent)).select("a", "b"), "near_links")
     found = connected_components(links)
 
-    # Bands whose classes are still in more than one component may hold links between those.
-    placed = banded.join(found.withColumnRenamed("node", "n"), F.col("x.node") == F.col("n"), "left").select(
+    # Bands whose classes are still in more than one component may hold links between those. The join
+    # compares full sets itself, and gives only pairs that are links.
+    placed = crowded.join(found.withColumnRenamed("node", "n0"), F.col("x.node") == F.col("n0"), "left").select(
         "band", "x", F.coalesce("component", "x.node").alias("c"))
     mixed = placed.groupBy("band").agg(F.min("c").alias("c0"), F.max("c").alias("c1")).where("c0 != c1").select("band")
     open_bands = materialize(placed.join(mixed, "band"), "near_open")
-    across = (open_bands.join(open_bands.select("band", F.col("x").alias("y"), F.col("c").alias("d")), "band")
-              .where((F.col("c") < F.col("d")) & _alike("x", "y"))
-              .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    more = materialize(_verified(across.join(stars.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"],
-                                             "left_anti").join(stars, ["a", "b"], "left_anti"), texts, percent),
-                       "near_links")
+    sets = _sets(open_bands.select("x.node"), texts)
+    full = open_bands.join(sets, F.col("x.node") == F.col("node")).select("band", "x", "c", "shingles")
+    more = materialize(_across(full, percent), "near_links")
     if not more.isEmpty():
         found = connected_components(links.unionByName(more))
 

@@ -29,7 +29,7 @@ CAPACITY = 2048
 #: Ranks among pieces of one length are counted in so many groups, which tasks sort apart.
 RANK_GROUPS = 512
 #: Pieces of text whose ids a Python worker remembers at most.
-MOST_KNOWN = 500_000
+MOST_KNOWN = 1_000_000
 _TEXTS_AT_ONCE = 128
 _known: dict[str, dict[str, bytes]] = {}
 

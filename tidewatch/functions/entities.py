@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SQ_ITEM = r"'(?:[^'\\]|\\.)*'"
-_DQ_ITEM = r'"(?:[^"\\]|\\.)*"'
+# Possessive repeats keep the matcher from recursing, however long an item or a list is.
+_SQ_ITEM = r"'[^'\\]*+(?:\\.[^'\\]*+)*+'"
+_DQ_ITEM = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _ITEM = f"(?:{_SQ_ITEM}|{_DQ_ITEM})"
-LIST_LITERAL = rf"^\[\s*(?:{_ITEM}(?:\s*,\s*{_ITEM})*\s*,?)?\s*\]$"
+LIST_LITERAL = rf"^\[\s*(?:{_ITEM}(?:\s*,\s*{_ITEM})*+\s*,?)?\s*\]$"
 
 _JSON_OPTIONS = {
     "allowSingleQuotes": "true",
@@ -32,6 +33,9 @@ def parse_list_literal(literal: Column | str) -> Column:
     well_formed = c.rlike(LIST_LITERAL)
     # A trailing comma is valid in a list literal but not in JSON.
     as_json = F.regexp_replace(c, r",\s*\]$", "]")
+    # Escapes that JSON lacks; an even run of backslashes before one belongs to itself.
+    for escape, code in ((r"x([0-9a-fA-F]{2})", r"00$2"), ("a", "0007"), ("v", "000b")):
+        as_json = F.regexp_replace(as_json, rf"(?<!\\)((?:\\\\)*+)\\{escape}", rf"$1\\u{code}")
     parsed = F.from_json(as_json, "array<string>", _JSON_OPTIONS)
     return F.when(well_formed, parsed)
 

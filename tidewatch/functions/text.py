@@ -11,6 +11,7 @@ in token splitting, URL handling and stop words, and both are kept exactly.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -24,7 +25,7 @@ WS_CLASS = r"[ \t\n\x0B\f\r]"
 STREAM_DELETED = "@#.,!?:"
 
 # Everything up to U+0020 counts as trimmable at token edges (Java String.trim).
-_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -198,10 +199,14 @@ def has_keyword_token(text: Column | str, keywords: Iterable[str]) -> Column:
 
 def keyword_tokens(text: Column | str, keywords: Iterable[str]) -> Column:
     """Distinct keywords carried by the raw text under the stream rule."""
-    pattern = keyword_token_pattern(keywords)
-    if pattern is None:
-        return F.array().cast("array<string>")
-    return F.array_distinct(F.regexp_extract_all(_col(text), F.lit(pattern), 1))
+    keywords = list(keywords)
+    # A phrase may hold another keyword, so each phrase is looked for on its own.
+    phrases = sorted({k for k in keywords if re.search(WS_CLASS, k)})
+    pattern = keyword_token_pattern([k for k in keywords if k not in phrases])
+    found = F.array(*[F.when(has_keyword_token(text, [p]), F.lit(p)) for p in phrases]).cast("array<string>")
+    if pattern is not None:
+        found = F.concat(F.regexp_extract_all(_col(text), F.lit(pattern), 1), found)
+    return F.array_distinct(F.array_compact(found))
 
 
 def has_keyword_substring(cleaned: Column | str, keywords: Iterable[str]) -> Column:

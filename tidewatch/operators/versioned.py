@@ -8,26 +8,16 @@ Old versions are kept (cleanup is an operational choice, not the job's).
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+from tidewatch import storage
 
 
 def _versions(table_dir: str, complete_only: bool) -> list[int]:
-    local = _local(table_dir)
-    if not os.path.isdir(local):
-        return []
-    out = []
-    for d in os.listdir(local):
-        if d.startswith("version=") and (
-                not complete_only or os.path.exists(os.path.join(local, d, "_SUCCESS"))):
-            out.append(int(d.split("=", 1)[1]))
-    return sorted(out)
+    return [int(d.split("=", 1)[1]) for d in storage.children(table_dir) if d.startswith("version=") and (
+        not complete_only or storage.exists(storage.join(table_dir, d, "_SUCCESS")))]
 
 
 def complete_versions(table_dir: str) -> list[int]:
@@ -40,7 +30,7 @@ def read_latest(spark: SparkSession, table_dir: str, schema=None) -> DataFrame |
     if not versions:
         return None
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(os.path.join(table_dir, f"version={versions[-1]:08d}"))
+    return reader.parquet(storage.join(table_dir, f"version={versions[-1]:08d}"))
 
 
 def upsert(spark: SparkSession, table_dir: str, batch: DataFrame,
@@ -51,6 +41,6 @@ def upsert(spark: SparkSession, table_dir: str, batch: DataFrame,
     # Never reuse a number, not even that of an incomplete earlier attempt.
     taken = _versions(table_dir, complete_only=False)
     nxt = (taken[-1] + 1) if taken else 0
-    path = os.path.join(table_dir, f"version={nxt:08d}")
+    path = storage.join(table_dir, f"version={nxt:08d}")
     merge(batch, current).write.mode("errorifexists").parquet(path)
     return spark.read.schema(schema).parquet(path)

@@ -84,8 +84,9 @@ def corpus_label_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
                      report: dict | None = None) -> DataFrame:
     """Label cleaned rows, report counts and write only the flagged rows as CSV.
 
-    ``report`` (when given) receives ``rows`` and ``flagged``, computed in one
-    aggregation; the flagged rows are written with a header and returned.
+    The numbers of ``rows`` and ``flagged`` rows are written as the one-row
+    table ``report`` beside the CSV file, and into ``report`` when given; the
+    flagged rows are written with a header and returned.
     """
     lex = Lexicons(spark, tables_dir)
     labelled = labelled_corpus(cleaned_corpus(_export(spark, tables_dir)), lex.label_keywords)
@@ -94,6 +95,7 @@ def corpus_label_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     if report is not None:
         report.update(rows=counts["rows"], flagged=counts["flagged"])
     out = out_dir or work_dir(spark, "corpus_label")
+    spark.createDataFrame([counts]).write.parquet(os.path.join(out, "report"))
     path = os.path.join(out, "tweet_filtered")
     flagged = labelled.where("contain_keywords")
     write_csv(flagged, path)

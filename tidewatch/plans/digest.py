@@ -15,8 +15,7 @@ from tidewatch.functions import text as tx
 from tidewatch.operators import features as ft
 from tidewatch.operators import kmeans as km
 from tidewatch.operators.materialize import materialize
-from tidewatch.plans.stream_text import clean_filter_posts
-from tidewatch.sources.feed import feed_posts
+from tidewatch.plans.stream_text import clean_filter_posts, keyword_posts
 from tidewatch.sources.lexicon import Lexicons
 from tidewatch.sources.tables import read_table
 
@@ -28,8 +27,8 @@ DECAY = 0.5
 
 def filtered_posts(spark: SparkSession, tables_dir: str, lex: Lexicons | None = None) -> DataFrame:
     lex = lex or Lexicons(spark, tables_dir)
-    posts = feed_posts(spark, tables_dir, ("message_id", "publish_ts", "data"))
-    return clean_filter_posts(posts, lex).select("message_id", "publish_ts", "text", "processed_text")
+    return clean_filter_posts(keyword_posts(spark, tables_dir, lex), lex).select(
+        "message_id", "publish_ts", "text", "processed_text")
 
 
 def counted_posts(spark: SparkSession, tables_dir: str,

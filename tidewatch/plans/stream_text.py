@@ -20,6 +20,12 @@ def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_posts(spark, tables_dir, ("message_id", "publish_ts", "data"))
 
 
+def keyword_posts(spark: SparkSession, tables_dir: str, lex: Lexicons,
+                  columns: tuple[str, ...] = ("message_id", "publish_ts", "data")) -> DataFrame:
+    """Posts that carry a stream keyword as a whole, case-sensitive token."""
+    return feed_posts(spark, tables_dir, columns, lambda text: tx.has_keyword_token(text, lex.stream_keywords))
+
+
 def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _posts(spark, tables_dir).select("message_id", tx.normalize_text("text").alias("normalized"))
 
@@ -43,9 +49,7 @@ def remove_stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keyword_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts whose raw text carries a keyword as a whole, case-sensitive token."""
     lex = Lexicons(spark, tables_dir)
-    return (_posts(spark, tables_dir)
-            .where(tx.has_keyword_token("text", lex.stream_keywords))
-            .select("message_id", "publish_ts", "text"))
+    return keyword_posts(spark, tables_dir, lex).select("message_id", "publish_ts", "text")
 
 
 def clean_filter_posts(posts: DataFrame, lex: Lexicons) -> DataFrame:
@@ -56,8 +60,8 @@ def clean_filter_posts(posts: DataFrame, lex: Lexicons) -> DataFrame:
 
 def stream_clean_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     lex = Lexicons(spark, tables_dir)
-    return (clean_filter_posts(_posts(spark, tables_dir), lex)
-            .select("message_id", "publish_ts", "text", "processed_text"))
+    return keyword_posts(spark, tables_dir, lex).select(
+        "message_id", "publish_ts", "text", tx.processed_text("text", lex.stopwords).alias("processed_text"))
 
 
 def keyword_rule_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:

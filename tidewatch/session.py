@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import io
 import os
+import re
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
+from tidewatch import storage
+
 # Settings every job relies on: UTC for all timestamp arithmetic, AQE so that
 # shuffle partition counts and skewed joins are re-planned at run time.
 DEFAULT_CONF = {
@@ -46,8 +51,8 @@ def build_session(master: str | None = None, app_name: str = "tidewatch",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to shared storage. Only when it is unset
-    (local runs and tests) a fresh local folder is created and registered.
+    On a cluster this must be set to storage that all machines share. Only a
+    local session without it gets a fresh local folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -55,6 +60,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="tidewatch-ckpt-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root
@@ -66,12 +73,7 @@ def work_dir(spark: SparkSession, job: str) -> str:
     Every run gets its own sub-folder, so outputs of earlier runs are never
     overwritten or deleted.
     """
-    root = checkpoint_root(spark)
-    path = os.path.join(root, "tidewatch", job, uuid.uuid4().hex)
-    if "://" not in path or path.startswith("file:"):
-        local = path[len("file:"):] if path.startswith("file:") else path
-        os.makedirs(local, exist_ok=True)
-    return path
+    return storage.join(checkpoint_root(spark), "tidewatch", job, uuid.uuid4().hex)
 
 
 _SHIPPED: set[int] = set()
@@ -89,17 +91,14 @@ def ship_package(spark: SparkSession) -> None:
     key = id(sc._jsc)
     if key in _SHIPPED:
         return
-    import zipfile
-
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out = work_dir(spark, "pyfiles")
-    local = out[len("file:"):] if out.startswith("file:") else out
-    zip_path = os.path.join(local, "tidewatch.zip")
-    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _dirs, files in os.walk(pkg_dir):
-            for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
-                    full = os.path.join(root, f)
-                    zf.write(full, os.path.join("tidewatch", os.path.relpath(full, pkg_dir)))
-    sc.addPyFile(zip_path)
+    root, packed = os.path.dirname(os.path.abspath(__file__)), io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, names in os.walk(root):
+            for name in names:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.join("tidewatch", os.path.relpath(full, root)))
+    path = storage.join(work_dir(spark, "pyfiles"), "tidewatch.zip")
+    storage.write_bytes(path, packed.getvalue())
+    sc.addPyFile(path)
     _SHIPPED.add(key)

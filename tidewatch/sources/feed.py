@@ -9,7 +9,9 @@ another shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions.text import decode_utf8
@@ -29,9 +31,15 @@ def posts_from_messages(raw: DataFrame, columns: tuple[str, ...] = (
 
 
 def feed_posts(spark: SparkSession, tables_dir: str,
-               columns: tuple[str, ...] = ("message_id", "publish_ts", "author", "data")) -> DataFrame:
-    """Posts of the feed with only the columns a job needs (the scan prunes the rest)."""
-    return posts_from_messages(read_table(spark, tables_dir, "feed_messages"), columns)
+               columns: tuple[str, ...] = ("message_id", "publish_ts", "author", "data"),
+               keep: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Posts of the feed with only the columns a job needs (the scan prunes the rest).
+
+    ``keep`` is a condition on the text. Copies of a message are identical, so
+    it runs before they are merged, and only what passes is shuffled.
+    """
+    raw = read_table(spark, tables_dir, "feed_messages")
+    return posts_from_messages(raw if keep is None else raw.where(keep(decode_utf8("data"))), columns)
 
 
 def decode_payload(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,6 @@ no new message. Either way nothing is lost or counted twice.
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Callable
 
@@ -26,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidewatch import storage
 from tidewatch.functions import text as tx
 from tidewatch.sources.tables import FEED_MESSAGES
 
@@ -36,17 +36,11 @@ ARCHIVE_SCHEMA = (
     "text string, valid_utf8 boolean, publish_hour timestamp")
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def as_stream_path(source: str) -> str:
     """The file source takes a folder or a glob; a single file becomes a glob
     matching just that file."""
-    local = _local(source)
-    if os.path.isfile(local) and not any(c in source for c in "*?[{"):
-        head, name = os.path.split(source)
-        return os.path.join(head, f"{name[:-1]}[{name[-1]}]")
+    if not any(c in source for c in "*?[{") and storage.is_file(source):
+        return f"{source[:-1]}[{source[-1]}]"
     return source
 
 
@@ -69,8 +63,7 @@ def decode_batch(batch: DataFrame) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame | None:
-    local = _local(archive_dir)
-    if not os.path.isdir(local) or not any(d.startswith("publish_hour=") for d in os.listdir(local)):
+    if not any(d.startswith("publish_hour=") for d in storage.children(archive_dir)):
         return None
     return spark.read.schema(ARCHIVE_SCHEMA).option("basePath", archive_dir).parquet(archive_dir)
 
@@ -98,12 +91,9 @@ def append_archive(new: DataFrame, archive_dir: str, columns: tuple[str, ...] =
 
 def committed(path: str) -> str | None:
     """The committed attempt folder of a per-batch output, if any."""
-    local = _local(path)
-    if not os.path.isdir(local):
-        return None
-    for d in sorted(os.listdir(local)):
-        if d.startswith("attempt=") and os.path.exists(os.path.join(local, d, "_SUCCESS")):
-            return os.path.join(path, d)
+    for d in storage.children(path):
+        if d.startswith("attempt=") and storage.exists(storage.join(path, d, "_SUCCESS")):
+            return storage.join(path, d)
     return None
 
 
@@ -116,7 +106,7 @@ def write_once(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     done = committed(path)
     if done:
         return done
-    target = os.path.join(path, f"attempt={uuid.uuid4().hex}")
+    target = storage.join(path, f"attempt={uuid.uuid4().hex}")
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -13,11 +13,11 @@ Restarting a job with the same folder resumes from its checkpoint.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch import storage
 from tidewatch.functions import text as tx
 from tidewatch.operators import fold as fd
 from tidewatch.operators import kmeans as km
@@ -37,15 +37,12 @@ COUNT_WINDOW_SECONDS = 60
 
 
 def _paths(out: str) -> dict[str, str]:
-    return {k: os.path.join(out, k) for k in ("archive", "checkpoint", "increments", "snapshots", "digest")}
+    return {k: storage.join(out, k) for k in ("archive", "checkpoint", "increments", "snapshots", "digest")}
 
 
 def _batch_ids(path: str) -> list[int]:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if not os.path.isdir(local):
-        return []
-    return sorted(int(d.split("=", 1)[1]) for d in os.listdir(local)
-                  if d.startswith("batch=") and ingest.committed(os.path.join(path, d)))
+    return sorted(int(d.split("=", 1)[1]) for d in storage.children(path)
+                  if d.startswith("batch=") and ingest.committed(storage.join(path, d)))
 
 
 def _read_batches(spark: SparkSession, path: str, schema: str, after: int | None = None) -> DataFrame:
@@ -57,7 +54,7 @@ def _read_batches(spark: SparkSession, path: str, schema: str, after: int | None
     """
     full = schema + ", batch long, attempt string"
     ids = [b for b in _batch_ids(path) if after is None or b > after]
-    done = [ingest.committed(os.path.join(path, f"batch={b:012d}")) for b in ids]
+    done = [ingest.committed(storage.join(path, f"batch={b:012d}")) for b in ids]
     if not done:
         return spark.createDataFrame([], full)
     return spark.read.schema(full).option("basePath", path).parquet(*done)
@@ -101,7 +98,7 @@ def keyword_counts_job(spark: SparkSession, source: str, lexicon_dir: str, out:
                           tx.explode_computed(tx.keyword_tokens("text", keywords)).alias("keyword"))
                .where(F.col("keyword").isNotNull())
                .groupBy("window_start", "keyword").agg(F.count("*").alias("posts")))
-        ingest.write_once(inc, os.path.join(p["increments"], f"batch={batch_id:012d}"))
+        ingest.write_once(inc, storage.join(p["increments"], f"batch={batch_id:012d}"))
 
     ingest.run_stream(ingest.feed_stream(spark, source, max_files_per_trigger),
                       ingest.archive_step(job, p["archive"], ingest.ID_COLUMNS), p["checkpoint"],
@@ -151,9 +148,9 @@ def trending_job(spark: SparkSession, source: str, out: str, *, run_minutes: flo
                .withColumn("pane_hour", F.date_trunc("hour", "pane"))
                # Partial counts are small: one file per hour instead of one per task and hour.
                .repartition("pane_hour"))
-        inc_path = ingest.write_once(inc, os.path.join(p["increments"], f"batch={batch_id:012d}"),
+        inc_path = ingest.write_once(inc, storage.join(p["increments"], f"batch={batch_id:012d}"),
                                      partition_by=("pane_hour",))
-        snap_path = os.path.join(p["snapshots"], f"batch={batch_id:012d}")
+        snap_path = storage.join(p["snapshots"], f"batch={batch_id:012d}")
         if ingest.committed(snap_path):
             return
         # A batch of only redelivered messages writes no increment file.
@@ -187,12 +184,9 @@ def trending_job(spark: SparkSession, source: str, out: str, *, run_minutes: flo
 
 
 def _latest_compaction(root: str) -> tuple[int | None, str | None]:
-    local = root[len("file:"):] if root.startswith("file:") else root
-    if not os.path.isdir(local):
-        return None, None
-    for upto in sorted((int(d.split("=", 1)[1]) for d in os.listdir(local) if d.startswith("upto=")),
+    for upto in sorted((int(d.split("=", 1)[1]) for d in storage.children(root) if d.startswith("upto=")),
                        reverse=True):
-        done = ingest.committed(os.path.join(root, f"upto={upto:012d}"))
+        done = ingest.committed(storage.join(root, f"upto={upto:012d}"))
         if done:
             return upto, done
     return None, None
@@ -201,7 +195,7 @@ def _latest_compaction(root: str) -> tuple[int | None, str | None]:
 def _resolved_updates(spark: SparkSession, out: str) -> DataFrame:
     """The current snapshot rows with the batch that wrote them: the newest
     compaction plus the updates of later batches, latest batch per window."""
-    upto, compacted = _latest_compaction(os.path.join(out, "snapshots_compacted"))
+    upto, compacted = _latest_compaction(storage.join(out, "snapshots_compacted"))
     updates = _read_batches(spark, _paths(out)["snapshots"], SNAPSHOT_UPDATES, after=upto)
     updates = updates.select("window_start", "window_end", "rank", "hashtag", "occurrences", "batch")
     if compacted:
@@ -229,7 +223,7 @@ def compact_trending(spark: SparkSession, out: str) -> str | None:
     rows = _resolved_updates(spark, out).where(F.col("batch") <= upto)
     return ingest.write_once(rows.select("window_start", "window_end", "rank", "hashtag",
                                          "occurrences", "batch"),
-                             os.path.join(out, "snapshots_compacted", f"upto={upto:012d}"))
+                             storage.join(out, "snapshots_compacted", f"upto={upto:012d}"))
 
 
 def stream_trending_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -242,7 +236,7 @@ def stream_trending_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def _fold_state_end(spark: SparkSession, digest_dir: str):
-    latest = versioned.read_latest(spark, os.path.join(digest_dir, "state"))
+    latest = versioned.read_latest(spark, storage.join(digest_dir, "state"))
     if latest is None:
         return None
     row = latest.select("batch_end").first()
@@ -277,7 +271,7 @@ def close_windows(spark: SparkSession, archive_dir: str, digest_dir: str, model:
 def digest_result(spark: SparkSession, out: str) -> DataFrame:
     """Committed representatives, at most five per window (lowest ids)."""
     digest_dir = _paths(out)["digest"]
-    outputs = fd.committed_outputs(spark, os.path.join(digest_dir, "state"))
+    outputs = fd.committed_outputs(spark, storage.join(digest_dir, "state"))
     if not outputs:
         reps = spark.createDataFrame([], fd.RESULT_SCHEMA)
     else:
@@ -309,7 +303,7 @@ def topic_digest_job(spark: SparkSession, source: str, tables_dir: str, out: str
     start_model = km.load_saved_model(spark, tables_dir, model_name)
 
     def current_model():
-        latest = versioned.read_latest(spark, os.path.join(p["digest"], "state"))
+        latest = versioned.read_latest(spark, storage.join(p["digest"], "state"))
         return start_model if latest is None else km.collect_model(latest)
 
     # The greatest arrival time seen: read from the archive once at start,

@@ -49,7 +49,7 @@ def test_update_rule_in_memory_step(case):
     lengths = np.array([sum(1 for v in p if v != 0) for p in pts])
     buckets = np.array([j for p in pts for j, v in enumerate(p) if v != 0])
     weights_ = np.array([float(v) for p in pts for v in p if v != 0])
-    new, reps = fd.step_batch(m, np.arange(len(pts)), lengths, buckets, weights_, decay, unit)
+    new, reps = fd.step_batch(m, np.arange(len(pts)), lengths, buckets, weights_, decay, unit, np.ones(m.dim))
     assert np.allclose(new.centers, np.array(want_c, dtype=float), rtol=0, atol=1e-15)
     assert np.allclose(new.weights, want_w)
 
@@ -127,24 +127,25 @@ def test_batch_digest_matches_dense_numpy(spark, sf001):
 
 
 def test_fold_paths_agree(spark, sf001, scratch):
-    """Bounded in-task units and distributed per-window steps give the same rows."""
+    """Windows folded in one task and windows that run distributed give the same bits."""
     from tidewatch.plans import replay
     from tidewatch.plans.digest import filtered_posts
 
-    # The earliest 40 filtered posts, plus two copies of one text under new ids.
-    posts = filtered_posts(spark, sf001).orderBy("publish_ts", "message_id").limit(40).cache()
+    # A few hundred posts within minutes, so that windows hold many, with two copies of one text.
+    posts = filtered_posts(spark, sf001).withColumn("publish_ts", F.timestamp_seconds(
+        F.lit(1_772_409_600) + F.pmod(F.hash("message_id"), F.lit(150)))).cache()
     first = posts.first()
     twins = spark.createDataFrame(
         [(first.message_id + 10**12 + i, first.publish_ts, first.text, first.processed_text) for i in (1, 2)],
         posts.schema)
     posts = posts.unionByName(twins)
     m = km.load_saved_model(spark, sf001, replay.REPLAY_MODEL)
-    a = replay.replay_windows(spark, posts, m, scratch + "/a")
-    b = replay.replay_windows(spark, posts, m, scratch + "/b", max_rows_per_task=2)
-    key = ["window_end", "cluster_id", "message_id", F.round("distance", 8).alias("d")]
-    assert a.count() > 0
-    assert a.select(*key).exceptAll(b.select(*key)).count() == 0
-    assert b.select(*key).exceptAll(a.select(*key)).count() == 0
+    a = replay.replay_windows(spark, posts, m, scratch + "/a").collect()
+    b = replay.replay_windows(spark, posts, m, scratch + "/b", max_rows_per_task=100).collect()
+    assert len(a) > 10
+    assert sorted(a) == sorted(b)
+    last = [fd.saved_models(spark, scratch + d).orderBy(F.desc("batch_end"), "cluster_id").limit(5).collect() for d in ("/a", "/b")]
+    assert [r[1:] for r in last[0]] == [r[1:] for r in last[1]]
 
 
 def test_fold_resumes_from_saved_state(spark, sf001, scratch):
@@ -161,11 +162,11 @@ def test_fold_resumes_from_saved_state(spark, sf001, scratch):
     assert once.select(*cols).exceptAll(resumed.select(*cols)).count() == 0
 
 
-def test_plan_units_bounds_rows():
-    sizes = [(i, n) for i, n in enumerate([3, 3, 5, 1, 9, 2])]
-    units = fd.plan_units(sizes, 6)
-    assert units == [("local", [0, 1]), ("local", [2, 3]), ("spark", [4]), ("local", [5])]
-    assert fd.plan_units(sizes, 100, batches_per_unit=1)[0] == ("local", [0])
+def test_large_batches_run_alone(spark):
+    ends = [e for e, n in enumerate([3, 3, 5, 1, 9, 2], start=1) for _ in range(n)]
+    staged = spark.createDataFrame([(e,) for e in ends], "end_us long")
+    assert list(fd.plan_units(staged, 6)) == [(False, 1, 4), (True, 5, 5), (False, 6, 6)]
+    assert list(fd.plan_units(staged, 0)) == [(True, e, e) for e in range(1, 7)]
 
 
 def test_lloyd_matches_dense_numpy(spark, sf001, scratch):

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tidewatch.operators import kmeans as km
 from tidewatch.plans import replay, windowed
 from tidewatch.sources.tables import table_path
 from tidewatch.streaming import jobs
@@ -79,18 +80,27 @@ def test_trending_equals_batch(spark, split_feed, scratch, sf001):
     assert g.exceptAll(want).count() == 0
 
 
-def test_topic_digest_equals_replay(spark, split_feed, scratch, sf001):
+def test_topic_digest_equals_replay_in_any_order(spark, split_feed, scratch, sf001):
+    """Files that arrive out of order, and a restart between them, change nothing."""
     folder, parts = split_feed
-    src = os.path.join(scratch, "src")
-    write_parts(src, parts)
-    got = jobs.topic_digest_job(spark, src, sf001, os.path.join(scratch, "out"), available_now=True,
-                                max_files_per_trigger=1, allowed_delay_seconds=3600)
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    model = km.load_saved_model(spark, sf001, replay.REPLAY_MODEL)
+    snapshots = []
+
+    def run():
+        return jobs.topic_digest_job(spark, src, sf001, out, start_model=model, available_now=True, max_files_per_trigger=1,
+                                     on_snapshots=lambda s: snapshots.append(s.count()))
+
+    write_parts(src, [parts[2], parts[0]])
+    run()
+    write_parts(src, [parts[3], parts[1], parts[2]], first=2)
+    got = run()
     want = replay.windowed_clusters(spark, sf001, work=os.path.join(scratch, "replay"))
     last = spark.read.parquet(table_path(sf001, "feed_messages")).agg(F.max("publish_ts")).first()[0]
-    want = want.where(F.col("window_end") <= F.lit(last))
-    key = ["window_end", "cluster_id", "message_id", F.round("distance", 8).alias("d")]
-    assert got.count() == want.count() > 0
-    assert got.select(*key).exceptAll(want.select(*key)).count() == 0
+    want = want.where(F.col("window_end") <= F.lit(last)).collect()
+    assert len(want) > 0
+    assert sorted(got.collect()) == sorted(want)
+    assert len(snapshots) == 4 and min(snapshots) > 0
 
 
 def test_bounded_run_stops_after_its_minutes(spark, split_feed, scratch):

@@ -168,8 +168,10 @@ def constant(value, spark_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), spark_type)
 
 
-def assign(features: Column | str, model: KMeansModel) -> Column:
-    """``struct(cluster_id, distance)`` of the nearest centre (ties to the lowest id)."""
+def assign(features: Column | str, model: KMeansModel, decimals: int | None = None) -> Column:
+    """``struct(cluster_id, distance)`` of the nearest centre (ties to the lowest id).
+
+    With ``decimals``, distances are rounded before they are compared."""
     f = F.col(features) if isinstance(features, str) else features
     centres = constant(model.centers.tolist(), "array<array<double>>")
     norms = constant([float(v) for v in (model.centers ** 2).sum(axis=1)], "array<double>")
@@ -181,13 +183,15 @@ def assign(features: Column | str, model: KMeansModel) -> Column:
         return F.greatest(F.element_at(norms, j + 1) + partial, F.lit(0.0))
 
     dists = F.transform(centres, distance)
-    best = F.array_position(dists, F.array_min(dists)).cast("int")
+    compared = dists if decimals is None else F.transform(dists, lambda d: F.floor(d * 10.0 ** decimals + 0.5))
+    best = F.array_position(compared, F.array_min(compared)).cast("int")
     return F.struct(F.element_at(ids, best).alias("cluster_id"),
                     F.element_at(dists, best).alias("distance"))
 
 
-def with_assignment(df: DataFrame, model: KMeansModel, features: str = "features") -> DataFrame:
-    a = assign(features, model)
+def with_assignment(df: DataFrame, model: KMeansModel, features: str = "features",
+                    decimals: int | None = None) -> DataFrame:
+    a = assign(features, model, decimals)
     return (df.withColumn("_a", a)
             .withColumn("cluster_id", F.col("_a.cluster_id"))
             .withColumn("distance", F.col("_a.distance"))
@@ -195,26 +199,22 @@ def with_assignment(df: DataFrame, model: KMeansModel, features: str = "features
 
 
 def cluster_sums(assigned: DataFrame, model: KMeansModel, features: str = "features",
-                 flag: str | None = None):
-    """Per-cluster point counts and vector sums (K and K x d), in one job.
+                 flag: str | None = None, value: str = "weight"):
+    """Per-cluster point counts and sums of ``value`` (K and K x d), in one pass.
 
-    Counts ride along as bucket -1 (and, with ``flag``, the number of rows
-    whose boolean ``flag`` holds as bucket -2); all parts are partial
-    aggregates. Returns ``(counts, sums)``, plus the flag count when asked.
+    Counts ride along as a further entry of each point in bucket -1 (and, with
+    ``flag``, the number of rows whose boolean ``flag`` holds as bucket -2), so
+    every point is assigned once and all sums are one partial aggregate.
+    Returns ``(counts, sums)``, plus the flag count when asked.
     """
-    aggs = [F.lit(-1).alias("bucket"), F.count("*").cast("double").alias("value")]
-    counts = assigned.groupBy("cluster_id").agg(*aggs)
-    parts = [counts.select("cluster_id", "bucket", "value")]
-    if flag is not None:
-        parts.append(assigned.groupBy("cluster_id").agg(
-            F.lit(-2).alias("bucket"), F.count_if(F.col(flag)).cast("double").alias("value")))
-    sums = (assigned.select("cluster_id", explode_computed(features).alias("e"))
-            .where(F.col("e").isNotNull())
-            .groupBy("cluster_id", F.col("e.bucket").alias("bucket"))
-            .agg(F.sum("e.weight").alias("value")))
-    rows = parts[0]
-    for extra in parts[1:] + [sums]:
-        rows = rows.unionByName(extra)
+    def entry(bucket: int, number: Column) -> Column:
+        return F.struct(F.lit(bucket).alias("bucket"), number.alias("value"))
+
+    extra = [entry(-1, F.lit(1.0))] + ([entry(-2, F.col(flag).cast("double"))] if flag else [])
+    entries = F.concat(F.array(*extra), F.transform(features, lambda e: F.struct(
+        e["bucket"].alias("bucket"), e[value].cast("double").alias("value"))))
+    rows = (assigned.select("cluster_id", explode_computed(entries).alias("e"))
+            .groupBy("cluster_id", "e.bucket").agg(F.sum("e.value").alias("value")))
     index = {int(c): i for i, c in enumerate(model.cluster_ids)}
     n = np.zeros(model.k)
     s = np.zeros((model.k, model.dim))

@@ -22,7 +22,7 @@ from tidewatch.operators import features as ft
 from tidewatch.operators import fold as fd
 from tidewatch.operators import kmeans as km
 from tidewatch.operators.materialize import materialize
-from tidewatch.plans.digest import DECAY, DIGEST_MODEL, filtered_posts
+from tidewatch.plans.digest import DECAY, DIGEST_MODEL, counted_posts, filtered_posts
 from tidewatch.plans.timeline import latest_statuses
 from tidewatch.session import work_dir
 from tidewatch.sources.lexicon import Lexicons
@@ -87,14 +87,13 @@ def idf_model_reuse(spark: SparkSession, tables_dir: str, out_dir: str | None =
 # Online model carried day by day
 # --------------------------------------------------------------------------
 
-def day_batches(feats: DataFrame) -> DataFrame:
+def day_batches(posts_tf: DataFrame) -> DataFrame:
     """Fold batches: one per UTC day of arrival."""
     day_start = F.date_trunc("day", "publish_ts")
-    return feats.select(day_start.alias("batch_start"),
-                        (day_start + F.expr("INTERVAL 1 DAY")).alias("batch_end"),
-                        "message_id", "text",
-                        F.col("features").getField("bucket").alias("buckets"),
-                        F.col("features").getField("weight").alias("values"))
+    return posts_tf.select(day_start.alias("batch_start"),
+                           (day_start + F.expr("INTERVAL 1 DAY")).alias("batch_end"), "message_id",
+                           F.col("tf_entries").getField("bucket").alias("buckets"),
+                           F.col("tf_entries").getField("tf").alias("counts"))
 
 
 def daily_model(spark: SparkSession, tables_dir: str, work: str, idf_path: str,
@@ -103,15 +102,17 @@ def daily_model(spark: SparkSession, tables_dir: str, work: str, idf_path: str,
 
     Re-running with the same ``work`` resumes after the last saved day;
     ``until_day`` stops after that day (the rest can follow in a later run).
+    A day is an ordinary batch, so every day runs distributed.
     """
-    feats = scored_with_saved_idf(spark, tables_dir, idf_path)
-    batches = day_batches(feats)
+    batches = day_batches(counted_posts(spark, tables_dir))
     if until_day is not None:
         batches = batches.where(F.to_date("batch_start") <= F.lit(until_day))
     model = km.load_saved_model(spark, tables_dir, model_name)
-    out = fd.fold(spark, batches, model, work, decay=DECAY, time_unit="points",
-                  emit_states=True, batches_per_unit=1)
-    return out.states.select(F.to_date("batch_start").alias("day"), "cluster_id", "weight", "center")
+    # One value per hash bucket, in order of bucket.
+    idf = np.array([r.idf for r in load_idf(spark, idf_path).orderBy("bucket").collect()])
+    fd.fold(spark, batches, model, work, decay=DECAY, idf=idf, max_rows_per_task=0)
+    return fd.saved_models(spark, work).select(
+        F.date_sub(F.to_date("batch_end"), 1).alias("day"), "cluster_id", "weight", "center")
 
 
 def kmeans_model_reuse(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

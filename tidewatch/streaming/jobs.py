@@ -13,6 +13,7 @@ Restarting a job with the same folder resumes from its checkpoint.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,9 @@ from tidewatch import storage
 from tidewatch.functions import text as tx
 from tidewatch.operators import fold as fd
 from tidewatch.operators import kmeans as km
-from tidewatch.operators import versioned
 from tidewatch.operators import windows as win
+from tidewatch.operators.features import NUM_FEATURES
+from tidewatch.operators.materialize import materialize
 from tidewatch.plans import replay
 from tidewatch.plans.stream_text import clean_filter_posts
 from tidewatch.plans.windowed import ranked_hashtags
@@ -37,7 +39,7 @@ COUNT_WINDOW_SECONDS = 60
 
 
 def _paths(out: str) -> dict[str, str]:
-    return {k: storage.join(out, k) for k in ("archive", "checkpoint", "increments", "snapshots", "digest")}
+    return {k: storage.join(out, k) for k in ("archive", "checkpoint", "increments", "snapshots", "digest", "touched")}
 
 
 def _batch_ids(path: str) -> list[int]:
@@ -235,114 +237,131 @@ def stream_trending_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Topic digest
 # --------------------------------------------------------------------------
 
-def _fold_state_end(spark: SparkSession, digest_dir: str):
-    latest = versioned.read_latest(spark, storage.join(digest_dir, "state"))
-    if latest is None:
-        return None
-    row = latest.select("batch_end").first()
-    return None if row is None else row["batch_end"]
-
-
-def close_windows(spark: SparkSession, archive_dir: str, digest_dir: str, model: km.KMeansModel,
-                  lex: Lexicons, close_until, max_rows_per_task: int) -> None:
-    """Fold the model over windows ending after the last folded one and no
-    later than ``close_until``, reading their posts from the archive."""
-    last_end = _fold_state_end(spark, digest_dir)
-    archive = ingest.read_archive(spark, archive_dir)
-    if archive is None or close_until is None:
-        return
-    posts = archive
-    if last_end is not None:
-        first_start = last_end - dt.timedelta(seconds=WINDOW_SECONDS - SLIDE_SECONDS)
-        # The hour bound lets the scan skip archive partitions of closed windows.
-        posts = posts.where((F.col("publish_hour") >= F.date_trunc("hour", F.lit(first_start)))
-                            & (F.col("publish_ts") >= F.lit(first_start)))
-    posts = posts.where((F.col("publish_hour") <= F.date_trunc("hour", F.lit(close_until)))
-                        & (F.col("publish_ts") < F.lit(close_until)))
-    filtered = clean_filter_posts(posts.select("message_id", "publish_ts", "text"), lex)
-    batches = replay.window_batches(replay.with_term_frequencies(filtered), WINDOW_SECONDS, SLIDE_SECONDS)
-    batches = batches.where(F.col("batch_end") <= F.lit(close_until))
-    if last_end is not None:
-        batches = batches.where(F.col("batch_end") > F.lit(last_end))
-    fd.fold(spark, batches, model, digest_dir, decay=replay.DECAY, time_unit="points",
-            max_rows_per_task=max_rows_per_task, idf_per_batch=True)
-
-
-def digest_result(spark: SparkSession, out: str) -> DataFrame:
-    """Committed representatives, at most five per window (lowest ids)."""
-    digest_dir = _paths(out)["digest"]
-    outputs = fd.committed_outputs(spark, storage.join(digest_dir, "state"))
-    if not outputs:
-        reps = spark.createDataFrame([], fd.RESULT_SCHEMA)
-    else:
-        reps = spark.read.schema(fd.RESULT_SCHEMA).parquet(*outputs)
-    reps = replay.keep_lowest_clusters(reps.where(F.col("kind") == "rep"))
-    return reps.select(F.col("batch_start").alias("window_start"), F.col("batch_end").alias("window_end"),
-                       "cluster_id", "message_id", "text", "distance")
+TOUCHED = "earliest long"
+
+
+def _at(micros: int):
+    return F.timestamp_micros(F.lit(micros))
+
+
+def close_windows(spark: SparkSession, archive_dir: str, digest_dir: str, model: km.KMeansModel, lex: Lexicons,
+                  until: int, since: int | None, decimals: int | None, max_rows_per_task: int) -> int | None:
+    """Fold the model over the windows that end by ``until`` (microseconds).
+
+    The fold continues after its last window, or before the first window that
+    holds a post from ``since`` on. Returns the end it continued from."""
+    folded = fd.history(spark, digest_dir)
+    past = [s.end_us for s in folded if since is None or s.end_us <= since]
+    # Windows closed before stay closed, whatever delay the job now allows.
+    until = max([until, *[s.end_us for s in folded[-1:]]])
+    if past and past[-1] >= until:
+        return past[-1]
+    # The hour bounds let the scan skip archive partitions of other windows.
+    posts = ingest.read_archive(spark, archive_dir).where(
+        (F.col("publish_hour") <= F.date_trunc("hour", _at(until))) & (F.col("publish_ts") < _at(until)))
+    if past:
+        first = _at(past[-1] - (WINDOW_SECONDS - SLIDE_SECONDS) * win.MICROS)
+        posts = posts.where((F.col("publish_hour") >= F.date_trunc("hour", first)) & (F.col("publish_ts") >= first))
+    counted = replay.with_term_frequencies(clean_filter_posts(posts.select("message_id", "publish_ts", "text"), lex))
+    counted = materialize(counted.select("message_id", "publish_ts", "tf_entries"), "digest_counts")
+    batches = replay.window_batches(counted, WINDOW_SECONDS, SLIDE_SECONDS).where(F.col("batch_end") <= _at(until))
+    fd.fold(spark, batches, model, digest_dir, decay=replay.DECAY, decimals=decimals, since=since,
+            max_rows_per_task=max_rows_per_task)
+    return past[-1] if past else None
+
+
+def digest_result(spark: SparkSession, out: str, after: int | None = None) -> DataFrame:
+    """Representatives of every closed window (ending after ``after``), at most
+    five per window (lowest ids)."""
+    p = _paths(out)
+    archive = ingest.read_archive(spark, p["archive"])
+    if archive is None:
+        archive = spark.createDataFrame([], ingest.ARCHIVE_SCHEMA)
+    elif after is not None:
+        archive = archive.where(F.col("publish_hour") >= F.date_trunc("hour", _at(after - WINDOW_SECONDS * win.MICROS)))
+    return replay.representatives_with_text(fd.results(spark, p["digest"], after), archive)
+
+
+def digest_snapshots(spark: SparkSession, out: str, after: int | None = None) -> DataFrame:
+    """One snapshot per window from the earliest that holds any post to the
+    last closed one: its end and its clusters, none if no post has a keyword."""
+    filled = replay.snapshots_from_representatives(digest_result(spark, out, after)).select("datetime", "clusters")
+    archive = ingest.read_archive(spark, _paths(out)["archive"])
+    if archive is None:
+        return filled
+    step = SLIDE_SECONDS * win.MICROS
+    lo, hi = archive.agg(F.unix_micros(F.min("publish_ts")), F.unix_micros(F.max("publish_ts"))).first()
+    lo = lo // step * step + step if after is None else after // step * step + step
+    ends = spark.range(lo, hi + 1, step).select(F.timestamp_micros("id").alias("datetime"))
+    return ends.join(filled, "datetime", "left").select(
+        "datetime", F.coalesce("clusters", F.array().cast(filled.schema["clusters"].dataType)).alias("clusters"))
 
 
 # The digest re-reads posts of open windows: ids, arrival time and text.
 DIGEST_ARCHIVE_COLUMNS = ("message_id", "publish_ts", "text", "publish_hour")
 
 
-def topic_digest_job(spark: SparkSession, source: str, tables_dir: str, out: str, *,
-                     model_name: str = replay.REPLAY_MODEL, allowed_delay_seconds: int = 0,
-                     run_minutes: float = 0, available_now: bool = False,
-                     max_files_per_trigger: int | None = None,
-                     max_rows_per_task: int = 200_000) -> DataFrame:
+def topic_digest_job(spark: SparkSession, source: str, lexicon_dir: str, out: str, *, start_model: km.KMeansModel,
+                     allowed_delay_seconds: int = 0, run_minutes: float = 0, available_now: bool = False,
+                     processing_time: str = f"{SLIDE_SECONDS} seconds", max_files_per_trigger: int | None = None,
+                     decimals: int | None = None, on_snapshots: Callable[[DataFrame], None] | None = None,
+                     max_rows_per_task: int = fd.DEFAULT_MAX_ROWS_PER_TASK) -> DataFrame:
     """Cluster the last 60 s of keyword posts every 20 s with the online model.
 
-    After each micro-batch, windows ending at or before the frontier (the
-    greatest arrival time seen, minus ``allowed_delay_seconds``) are folded
-    in order; the model state and each window's representatives are
-    committed per unit of windows. When a bounded run ends, windows up to
-    the greatest arrival time read are closed as well.
+    After each micro-batch, windows ending by the greatest arrival time seen
+    are folded in order. Posts that arrive for windows already closed reopen
+    them: the fold continues from the last state before them, and the new
+    windows replace the old ones. ``allowed_delay_seconds`` closes windows that
+    much later, which saves such repeats but never changes the final result.
+    ``on_snapshots`` gets the snapshots of the windows closed after each
+    micro-batch. When a bounded run ends, no window stays open.
     """
     p = _paths(out)
-    lex = Lexicons(spark, tables_dir)
-    start_model = km.load_saved_model(spark, tables_dir, model_name)
-
-    def current_model():
-        latest = versioned.read_latest(spark, storage.join(p["digest"], "state"))
-        return start_model if latest is None else km.collect_model(latest)
-
-    # The greatest arrival time seen: read from the archive once at start,
-    # then advanced by each micro-batch's new messages only.
-    archive0 = ingest.read_archive(spark, p["archive"])
-    seen = {"max": None if archive0 is None else archive0.agg(F.max("publish_ts")).first()[0]}
-
-    def frontier(delay: int):
-        if seen["max"] is None:
-            return None
-        return seen["max"] - dt.timedelta(seconds=delay)
+    lex = Lexicons(spark, lexicon_dir)
 
-    def note_batch(spark_: SparkSession, new: DataFrame, batch_id: int) -> None:
-        mx = new.agg(F.max("publish_ts")).first()[0]
-        if mx is not None and (seen["max"] is None or mx > seen["max"]):
-            seen["max"] = mx
-
-    closed = {"until": None}
-
-    def close(until) -> None:
-        # Nothing to do when the frontier has not moved since the last close.
-        if until is None or (closed["until"] is not None and until <= closed["until"]):
+    def close(delay_seconds: int, since: int | None) -> None:
+        archive = ingest.read_archive(spark, p["archive"])
+        newest = None if archive is None else archive.agg(F.unix_micros(F.max("publish_ts"))).first()[0]
+        if newest is None:
             return
-        close_windows(spark, p["archive"], p["digest"], current_model(), lex, until, max_rows_per_task)
-        closed["until"] = until
+        after = close_windows(spark, p["archive"], p["digest"], start_model, lex, newest - delay_seconds * win.MICROS,
+                              since, decimals, max_rows_per_task)
+        if on_snapshots is not None:
+            on_snapshots(digest_snapshots(spark, out, after))
+
+    def note_earliest(spark_: SparkSession, new: DataFrame, batch_id: int) -> None:
+        # Written before the posts are archived, so a retry still knows which windows they touch.
+        ingest.write_once(new.agg(F.unix_micros(F.min("publish_ts")).alias("earliest")),
+                          storage.join(p["touched"], f"batch={batch_id:012d}"))
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        ingest.archive_step(note_batch, p["archive"], DIGEST_ARCHIVE_COLUMNS)(batch, batch_id)
-        close(frontier(allowed_delay_seconds))
+        ingest.archive_step(note_earliest, p["archive"], DIGEST_ARCHIVE_COLUMNS)(batch, batch_id)
+        noted = ingest.committed(storage.join(p["touched"], f"batch={batch_id:012d}"))
+        earliest = spark.read.schema(TOUCHED).parquet(noted).first().earliest
+        if earliest is not None:
+            close(allowed_delay_seconds, earliest)
 
     ingest.run_stream(ingest.feed_stream(spark, source, max_files_per_trigger), step, p["checkpoint"],
-                      run_minutes=run_minutes, available_now=available_now)
-    if available_now or run_minutes:
-        close(frontier(0))
+                      run_minutes=run_minutes, available_now=available_now, processing_time=processing_time)
+    if allowed_delay_seconds:
+        close(0, None)
     return digest_result(spark, out)
 
 
 def stream_topic_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = work_dir(spark, "topic_digest")
-    return topic_digest_job(spark, table_path(tables_dir, "feed_messages"), tables_dir, out,
-                            available_now=True)
-
+    """The digest over the whole feed, from a saved start model."""
+    return topic_digest_job(spark, table_path(tables_dir, "feed_messages"), tables_dir, work_dir(spark, "topic_digest"),
+                            start_model=km.load_saved_model(spark, tables_dir, replay.REPLAY_MODEL), available_now=True)
+
+
+def stream_digest_cold_start(spark: SparkSession, tables_dir: str, k: int = 5, seed: int = 0) -> DataFrame:
+    """The digest where no saved model exists: from seeded random centres,
+    which are saved first. One snapshot per window, also of windows without
+    keyword posts."""
+    out = work_dir(spark, "digest_cold_start")
+    model_path = storage.join(out, "start_model")
+    km.random_centers(spark, k, NUM_FEATURES, seed=seed).to_df(spark).write.parquet(model_path)
+    topic_digest_job(spark, table_path(tables_dir, "feed_messages"), tables_dir, out,
+                     start_model=km.collect_model(spark.read.schema(km.MODEL_SCHEMA).parquet(model_path)),
+                     available_now=True, decimals=replay.COMPARED_DECIMALS)
+    return digest_snapshots(spark, out)

@@ -136,3 +136,14 @@ def test_trending_compaction_keeps_results(spark, split_feed, scratch, sf001):
         F.col("h.name").alias("hashtag"), F.col("h.occurrences").alias("occurrences"))
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_digest_from_random_centres(spark, sf001):
+    got = jobs.stream_digest_cold_start(spark, sf001).collect()
+    want = replay.windowed_clusters(spark, sf001).select("window_end", "message_id", "text").collect()
+    ends = sorted(r.datetime for r in got)
+    assert len(ends) == len(set(ends)) == (ends[-1] - ends[0]).total_seconds() / jobs.SLIDE_SECONDS + 1
+    filled = {r.datetime: r.clusters for r in got if r.clusters}
+    # Which windows have clusters does not depend on the centres.
+    assert set(filled) == {r.window_end for r in want if r.window_end <= ends[-1]}
+    assert all(sorted({c.cluster_id for c in f}) == [c.cluster_id for c in f] for f in filled.values())

@@ -33,7 +33,7 @@ USES = (
 
 def trim_controls(c: Column) -> Column:
     """Remove characters with code point up to U+0020 from both ends."""
-    return F.regexp_replace(c, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(c, r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def lexicon_terms_from_lines(lines: DataFrame) -> DataFrame:

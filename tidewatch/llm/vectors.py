@@ -6,9 +6,13 @@ directions. Every shard is searched for the neighbours of all vectors of its
 label, a pair of shards per task. The beam of a search starts narrow; it is
 widened until an audit finds all neighbours that an exact comparison finds for
 a sample of the vectors, and all planted vectors that lie just inside the
-threshold. Where even a wide beam misses some, as in a shard full of copies, the
-two shards are compared exactly. What is found is verified by its cosine in
-double precision.
+threshold. Where even a wide beam misses some, and for vectors with more
+neighbours than the beam holds, as in a shard full of copies, the comparison is
+exact. What is found is verified by its cosine in double precision.
+
+All shards of a label are searched for each of its vectors, so shards are as large
+as the memory of a task allows: the cost of a search grows with the logarithm of a
+shard's size, but with the number of shards in proportion.
 
 A task returns, for each vector, its number of neighbours and one link to the
 representative of those it reaches, never all pairs of a group.
@@ -28,8 +32,11 @@ from tidewatch.operators.materialize import materialize
 from tidewatch.session import ship_package
 
 LEAST_COSINE = 0.93
-SHARD = 2048
+#: Components of all vectors of a shard: 8 MB in double precision, or 16,384 vectors of 64 components.
+SHARD_VALUES = 1 << 20
 LINKS, BUILD_BEAM, BEAM = 12, 48, 24
+#: Beyond this, an exact comparison costs less than a wider beam.
+WIDEST_BEAM = 384
 _AT_ONCE, _AUDITED = 256, 64
 #: Single precision decides what is verified in double precision; it errs by less than this.
 _MARGIN = 1e-4
@@ -154,33 +161,76 @@ def _planted(vectors: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     return cosine * vectors + np.sqrt(1 - cosine ** 2) * aside
 
 
-def near_pairs(graph: Graph, queries: np.ndarray, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Places (query, vector) with a cosine of at least the threshold."""
+def near_pairs(graph: Graph, queries: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places (query, vector) with a cosine of at least the threshold, and the queries that need an exact comparison."""
     rng = np.random.default_rng(len(vectors))
     sample = queries[rng.choice(len(queries), min(_AUDITED, len(queries)), replace=False)]
     targets = rng.choice(len(vectors), min(_AUDITED, len(vectors)), replace=False)
     planted = _planted(vectors[targets], rng) if vectors.shape[1] > 1 else vectors[targets]
-    wanted = {(int(r), int(c)) for rows, columns in _exact(sample, vectors) for r, c in zip(rows, columns)}
+    exact = [(rows, columns) for rows, columns in _exact(sample, vectors)]
+    # More neighbours than a beam holds are left to the exact comparison, so they say nothing about the graph.
+    many = np.bincount(np.concatenate([rows for rows, _ in exact]), minlength=len(sample))
+    wanted = [(int(r), int(c)) for rows, columns in exact for r, c in zip(rows, columns) if many[r] < WIDEST_BEAM]
     width = BEAM
-    while 4 * width <= len(vectors):
+    while width <= WIDEST_BEAM and 4 * width <= len(vectors):
         found = {(int(r), int(c)) for rows, columns, _ in graph.search(sample, width) for r, c in zip(rows, columns)}
         hits = {(int(r), int(c)) for rows, columns, _ in graph.search(planted, width) for r, c in zip(rows, columns)}
-        if wanted <= found and sum((i, int(t)) in hits for i, t in enumerate(targets)) >= 0.99 * len(targets):
-            full: list[int] = []
+        seen = all(pair in found for pair in wanted if many[pair[0]] < width)
+        if seen and sum((i, int(t)) in hits for i, t in enumerate(targets)) >= 0.99 * len(targets):
+            parts, full = [], []
             for rows, columns, _ in graph.search(queries, width):
-                exact = np.einsum("nd,nd->n", queries[rows], vectors[columns]) >= LEAST_COSINE
-                # A beam full of neighbours may have left some out; those queries are compared exactly.
                 ends, n = np.unique(rows, return_counts=True)
                 spilled = ends[n >= width]
-                full += spilled.tolist()
-                keep = exact & ~np.isin(rows, spilled)
-                yield rows[keep], columns[keep]
-            if full:
-                full = np.array(full)
-                yield from ((full[rows], columns) for rows, columns in _exact(queries[full], vectors))
-            return
+                near = np.einsum("nd,nd->n", queries[rows], vectors[columns]) >= LEAST_COSINE
+                keep = near & ~np.isin(rows, spilled)
+                parts.append((rows[keep], columns[keep].astype(np.int64)))
+                full.append(spilled)
+            return *(np.concatenate(x) for x in zip(*parts)), np.concatenate(full)
         width *= 4
-    yield from _exact(queries, vectors)
+    return np.zeros(0, np.int64), np.zeros(0, np.int64), np.arange(len(queries))
+
+
+def _merge(least: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Join the groups of linked places; ``least`` holds the smallest place of each one's group."""
+    while True:
+        x, y = least[a], least[b]
+        apart = x != y
+        if not apart.any():
+            return
+        a, b, x, y = a[apart], b[apart], x[apart], y[apart]
+        np.minimum.at(least, np.maximum(x, y), np.minimum(x, y))
+        while (least[least] != least).any():
+            least[:] = least[least]
+
+
+def count_links(searches: list[tuple], copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows linked with each place, and the smallest place of its group.
+
+    A search is (graph, vectors, their first place, queries, their first place).
+    A pair counts whichever end finds it. The links of a query that was compared
+    exactly are counted at once and never kept, so a large group of copies takes no memory.
+    """
+    n = len(copies)
+    linked, least, whole = np.zeros(n), np.arange(n), np.zeros(n, bool)
+    sparse, exact = [], []
+    for graph, vectors, to, queries, start in searches:
+        rows, columns, full = near_pairs(graph, queries, vectors)
+        sparse.append((rows + start, columns + to))
+        exact.append(full)
+        whole[full + start] = True
+    for (_, vectors, to, queries, start), full in zip(searches, exact):
+        for rows, columns in _exact(queries[full], vectors):
+            a, b = full[rows] + start, columns + to
+            a, b = a[a != b], b[a != b]
+            linked += np.bincount(a, copies[b], n)
+            _merge(least, a, b)
+            sparse.append((a[~whole[b]], b[~whole[b]]))
+    a, b = (np.concatenate(x) for x in zip(*sparse))
+    a, b = a[a != b], b[a != b]
+    _merge(least, a, b)
+    a, b = np.divmod(np.unique(np.concatenate([a * n + b, b * n + a])), n)
+    a, b = a[~whole[a]], b[~whole[a]]
+    return (linked + np.bincount(a, copies[b], n)).astype(np.int64), least
 
 
 def _unit(blob: bytes, n: int) -> np.ndarray:
@@ -213,29 +263,15 @@ def _link_shards(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for p in batch.itertuples():
             x, y = _unit(p.vectors, len(p.ids)), _unit(p.vectors2, len(p.ids2))
             same = p.shard == p.shard2
-            n = len(x) + (0 if same else len(y))
-            copies = p.copies if same else np.concatenate([p.copies, p.copies2])
-            cells = []
-            for rows, columns in near_pairs(_graph(x, p.widths, p.links), y, x):
-                a, b = rows + (0 if same else len(x)), columns.astype(np.int64)
-                cells += [np.minimum(a, b) * n + np.maximum(a, b)]
-            if not same:
-                for rows, columns in near_pairs(_graph(y, p.widths2, p.links2), x, y):
-                    cells += [rows * n + columns + len(x)]
-            a, b = np.divmod(np.unique(np.concatenate(cells)) if cells else np.zeros(0, np.int64), n)
-            a, b = a[a != b], b[a != b]
-            linked = np.bincount(a, copies[b], n) + np.bincount(b, copies[a], n)
-            least = np.arange(n)
-            while len(a):  # the smallest place that each reaches
-                before = least.copy()
-                np.minimum.at(least, a, least[b])
-                np.minimum.at(least, b, least[a])
-                least = least[least]
-                if (least == before).all():
-                    break
+            graph = _graph(x, p.widths, p.links)
+            if same:
+                linked, least = count_links([(graph, x, 0, x, 0)], p.copies)
+            else:
+                other = _graph(y, p.widths2, p.links2)
+                linked, least = count_links([(graph, x, 0, y, len(x)), (other, y, len(x), x, 0)], np.concatenate([p.copies, p.copies2]))
             ids, keys = (p.ids, p.keys) if same else (np.concatenate([p.ids, p.ids2]), np.concatenate([p.keys, p.keys2]))
             some = np.flatnonzero(linked)
-            yield pd.DataFrame({"id": ids[some], "key": keys[some], "linked": linked[some].astype(np.int64),
+            yield pd.DataFrame({"id": ids[some], "key": keys[some], "linked": linked[some],
                                 "to_id": ids[least[some]], "to_key": keys[least[some]]})
 
 
@@ -262,7 +298,7 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     distinct = rows.where("key is not null").groupBy("id", "key", "group").agg(F.any_value("vector").alias("vector"), F.count(F.lit(1)).alias("copies"))
     sizes = materialize(rows.where("key is not null").groupBy("group").count(), "vector_groups")
     sizes = F.broadcast(sizes) if sizes.count() <= MOST_SENT else sizes
-    dealt = distinct.join(sizes, "group").withColumn("shard", F.pmod(F.xxhash64("key"), F.ceil(F.col("count") / SHARD)))
+    dealt = distinct.join(sizes, "group").withColumn("shard", F.pmod(F.xxhash64("key"), F.ceil(F.col("count") * F.size("vector") / SHARD_VALUES)))
     shards = materialize(dealt.select("group", "shard", "id", "key", "copies", "vector").groupBy("group", "shard").applyInPandas(
         _shard, "group string, shard long, ids array<long>, keys array<long>, copies array<long>, vectors binary, widths array<int>, links binary"), "vector_shards")
     others = shards.select("group", *[F.col(c).alias(c + "2") for c in shards.columns if c != "group"])

@@ -34,7 +34,7 @@ from tidewatch.session import ship_package
 LEAST_COSINE = 0.93
 #: Components of all vectors of a shard: 8 MB in double precision, or 16,384 vectors of 64 components.
 SHARD_VALUES = 1 << 20
-LINKS, BUILD_BEAM, BEAM = 12, 48, 24
+LINKS, BUILD_BEAM, BEAM = 12, 32, 24
 #: Beyond this, an exact comparison costs less than a wider beam.
 WIDEST_BEAM = 384
 _AT_ONCE, _AUDITED = 256, 64
@@ -45,6 +45,11 @@ _LAST = (1 << 63) - 1
 MOST_SENT = 100_000
 
 
+def _cosines(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Cosines of each unit vector with its own row of others."""
+    return (others @ ones[:, :, None])[:, :, 0]
+
+
 class Graph:
     """A hierarchical navigable small-world graph over unit vectors; inserts and searches run in batches."""
 
@@ -93,11 +98,11 @@ class Graph:
         candidates = np.sort(candidates, axis=1)
         candidates[:, 1:][candidates[:, 1:] == candidates[:, :-1]] = -1
         candidates[candidates == nodes[:, None]] = -1
-        near = np.where(candidates >= 0, np.einsum("nd,nkd->nk", self.x[nodes], self.x[candidates]), -3)
-        order = np.argsort(-near, axis=1)[:, :3 * width]
+        near = np.where(candidates >= 0, _cosines(self.x[nodes], self.x[candidates]), -3)
+        order = np.argsort(-near, axis=1)[:, :2 * width]
         candidates, near = np.take_along_axis(candidates, order, 1), np.take_along_axis(near, order, 1)
         x = self.x[candidates]
-        between = np.einsum("nkd,nld->nkl", x, x)
+        between = x @ x.transpose(0, 2, 1)
         taken = np.zeros(candidates.shape, bool)
         for k in range(candidates.shape[1]):
             closest = np.where(taken, between[:, k], -2).max(axis=1)
@@ -120,7 +125,7 @@ class Graph:
             fresh[:, 1:][fresh[:, 1:] == fresh[:, :-1]] = -1
             fresh = np.where(seen[rows[:, None], fresh], -1, fresh)
             seen[rows[:, None], fresh] = True
-            cosines = np.where(fresh >= 0, np.einsum("qd,qkd->qk", queries[rows], self.x[fresh]), -3)
+            cosines = np.where(fresh >= 0, _cosines(queries[rows], self.x[fresh]), -3)
             near_all = np.concatenate([near[rows], cosines], axis=1)
             order = np.argsort(-near_all, axis=1, kind="stable")[:, :width]
             beam[rows] = np.take_along_axis(np.concatenate([beam[rows], fresh], axis=1), order, 1)

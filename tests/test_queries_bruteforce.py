@@ -380,3 +380,46 @@ def test_near_duplicate_posts(spark, folder, method):
     assert all(j >= 0.8 for j in got.values())
     assert len(set(got) & set(want)) >= 0.9 * len(want)
     assert {k: v for k, v in got.items() if k in want} == {k: want[k] for k in got if k in want}
+
+
+def test_campaigns_are_the_connected_texts(spark, folder):
+    from tidewatch.plans import near_duplicates as nd
+
+    least = {}
+    find = lambda t: t if least.get(t, t) == t else find(least[t])
+    for a, b in brute_force_near_duplicates(folder):
+        a, b = sorted((find(a), find(b)))
+        least[b] = a
+        least.setdefault(a, a)
+    _, by_id = posts(folder)
+    want = {}
+    for t in least:
+        want.setdefault(find(t), [set(), 0, set()])[0].add(t)
+    for r in by_id.values():
+        if r["text"] in least:
+            group = want[find(r["text"])]
+            group[1] += 1
+            group[2] |= {r["author"]} - {None}
+    got = {r.first_text: (r.texts, r.posts, r.authors) for r in nd.campaign_groups(spark, folder).collect()}
+    assert got == {min(texts): (len(texts), n, len(authors)) for texts, n, authors in want.values()}
+
+
+def test_saved_models_are_measured_on_all_posts(spark, folder):
+    import numpy as np
+
+    from tidewatch.operators import kmeans as km
+    from tidewatch.plans import digest, model_reuse
+
+    got = {r.model_name: r for r in model_reuse.saved_model_comparison(spark, folder).collect()}
+    rows = digest.filtered_features(spark, folder).select("features").collect()
+    x = np.zeros((len(rows), 500))
+    for i, r in enumerate(rows):
+        for e in r.features:
+            x[i, e.bucket] = e.weight
+    for name in (digest.DIGEST_MODEL, digest.WIDE_MODEL):
+        centres = km.load_saved_model(spark, folder, name).centers
+        distances = ((x[:, None, :] - centres) ** 2).sum(axis=2)
+        mean, spread = distances.min(axis=1).mean(), ((x - x.mean(axis=0)) ** 2).sum(axis=1).mean()
+        assert np.allclose([got[name].mean_distance, got[name].explained], [mean, 1 - mean / spread])
+        assert (got[name].buckets, got[name].clusters) == (500, len(centres))
+        assert np.isclose(got[name].largest_share, np.bincount(distances.argmin(axis=1)).max() / len(x))

@@ -205,3 +205,45 @@ def _member_stats(assigned: DataFrame, final: km.KMeansModel, norms: np.ndarray)
     rows = (assigned.groupBy("cluster_id")
             .agg(F.count("*").alias("members"), F.sum(dist).alias("sse")).collect())
     return {int(r["cluster_id"]): (r["members"], r["sse"]) for r in rows}
+
+
+# --------------------------------------------------------------------------
+# Choosing a saved model
+# --------------------------------------------------------------------------
+
+def _spread(feats: DataFrame) -> float:
+    """Mean squared distance of sparse ``features`` to their own mean."""
+    squares = F.aggregate("features", F.lit(0.0), lambda acc, e: acc + e.getField("weight") * e.getField("weight"))
+    n, norm = feats.agg(F.count("*"), F.sum(squares)).first()
+    sums = ft.explode_entries(feats, [], "features", "weight").groupBy("bucket").agg(F.sum("weight").alias("s"))
+    mean = sums.agg(F.sum(F.col("s") * F.col("s"))).first()[0]
+    spread = ((norm or 0.0) - (mean or 0.0) / n) / n if n else 0.0
+    # What rounding leaves of equal vectors is no spread.
+    return spread if spread > 1e-12 * (norm or 0.0) / max(n, 1) else 0.0
+
+
+def saved_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each saved model fits the current feed, one row per model.
+
+    Posts are cleaned once, and weighed once for each size of centre. Only
+    totals per cluster reach the driver.
+    """
+    models = [r.model_name for r in read_table(spark, tables_dir, "model_centers").select("model_name").distinct().collect()]
+    tokens = materialize(ft.tokenize(filtered_posts(spark, tables_dir)).select("message_id", "tokens"), "post_tokens")
+    by_size, rows = {}, []
+    for name in sorted(models):
+        model = km.load_saved_model(spark, tables_dir, name)
+        d = model.centers.shape[1]
+        if d not in by_size:
+            counted = ft.with_term_frequencies(tokens, num_features=d)
+            feats = materialize(ft.weigh(counted, num_features=d).select("features"), "model_features")
+            by_size[d] = feats, _spread(feats)
+        feats, spread = by_size[d]
+        clusters = km.with_assignment(feats, model).groupBy("cluster_id").agg(
+            F.count("*").alias("posts"), F.sum("distance").alias("distance")).collect()
+        posts = sum(c.posts for c in clusters)
+        distance = sum(c.distance for c in clusters) / posts if posts else None
+        rows.append((name, d, model.k, len(clusters), max(c.posts for c in clusters) / posts if posts else None,
+                     distance, 1 - distance / spread if spread else None))
+    return spark.createDataFrame(rows, "model_name string, buckets int, clusters int, used_clusters int, "
+                                       "largest_share double, mean_distance double, explained double")

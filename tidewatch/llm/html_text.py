@@ -242,7 +242,11 @@ def _varied(page: list[tuple[Path, str, float]], rng: np.random.Generator) -> tu
 
 def fit(pages: DataFrame, most: int = TRAINING_PAGES) -> Labeller:
     """Learn from at most ``most`` pages of a table that name their parts."""
-    rows = pages.where("html is not null").select("html").orderBy(F.xxhash64("page_id", "html")).limit(most).collect()
+    keyed = pages.where("html is not null").select(F.xxhash64("page_id", "html").alias("key"), "html")
+    # The keys are chosen first, so that every task does not send its own choice of whole pages.
+    keys = [r.key for r in keyed.select("key").orderBy("key").limit(most).collect()]
+    chosen = keyed.where(F.col("key") <= keys[-1]).dropDuplicates(["key"]) if keys else keyed.limit(0)
+    rows = sorted(chosen.collect(), key=lambda r: r.key)
     named = [b for b in (leaf_blocks(r.html) for r in rows) if any(named_part(p) == 1 for p, _, _ in b)]
     return Labeller().fit(named)
 

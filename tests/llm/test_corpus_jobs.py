@@ -87,6 +87,21 @@ def test_every_exact_repeat_is_covered(docs, rows, none):
     assert passages.without_repeats(docs).columns == docs.columns
 
 
+def test_repeats_are_found_where_earlier_documents_hold_a_part(spark):
+    rng, texts, want = random.Random(11), [], {}
+    for _ in range(12):
+        passage = _words(rng, 60)
+        for i in range(20):
+            at = rng.randrange(26)
+            texts.append(_words(rng, 30) + passage[at:at + 35] + _words(rng, 30))
+        texts += [_words(rng, 40) + passage + _words(rng, 20) for _ in range(2)]
+        want[len(texts) - 1] = (len(texts) - 2, 40, 100)
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    got = passages.repeated_passages(docs).collect()
+    assert {r.doc_id: (r.first_doc_id, r.start_word, r.end_word) for r in got} == want and len(got) == len(want)
+    assert all(" ".join(texts[r.doc_id]).encode()[r.start_byte:r.end_byte].decode().split() == texts[r.doc_id][40:100] for r in got)
+
+
 def test_compact_windows_equal_the_definition():
     v, edges = np.random.default_rng(0).integers(1 << 40, 1 << 60, 90).astype(np.uint64), np.array([0, 60, 63, 90])
     want = set()

@@ -13,6 +13,11 @@ or right; one of the two lies inside any passage of the least length, and keeps
 lines that stand in very many documents from meeting. In each group, every
 document whose window overlaps widely enough is compared with the first
 document of the group, on the texts. The first document keeps its copy.
+
+That first document may hold only a part of what later ones share. So each
+comparison also returns the stretches of the least length that reach beyond the
+common part, as one hash each; those that several documents return are exact
+repeats, and need no further comparison.
 """
 
 from __future__ import annotations
@@ -21,7 +26,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.llm.texts import Block, blocks, mix, shingles
@@ -118,6 +123,31 @@ def shared_spans(own: np.ndarray, other: np.ndarray, least_words: int = LEAST_WO
     return spans
 
 
+def stretch_hashes(h: np.ndarray, width: int) -> np.ndarray:
+    """One hash for each stretch of ``width`` shingles."""
+    if len(h) < width:
+        return np.zeros(0, np.uint64)
+    m, step = h, 1
+    while 2 * step <= width:
+        m = mix(m[:-step]) ^ m[step:]
+        step *= 2
+    return mix(m[:len(h) - width + 1]) ^ m[width - step:] if step < width else m
+
+
+def open_stretches(own: np.ndarray, other: np.ndarray, spans: list[tuple[int, int]], least_words: int) -> np.ndarray:
+    """Starts of the stretches that meet the other text in a signature, but lie in none of the shared spans."""
+    width = least_words - SHINGLE_WORDS + 1
+    reach = (width - 1) // 2
+    if len(own) < width or len(other) <= reach:
+        return np.zeros(0, np.int64)
+    mine, theirs = (mix(h[:len(h) - reach]) ^ h[reach:] for h in (own, other))
+    met = np.concatenate([[0], np.cumsum(np.isin(mine, theirs))])
+    left = met[width - reach:] > met[:len(met) - width + reach]
+    for start, end in spans:
+        left[start:end - least_words + 1] = False
+    return np.flatnonzero(left)
+
+
 def _span_batches(least_words: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,17 +155,32 @@ def _span_batches(least_words: int):
                 part, rows = batch.slice(at, _TEXTS_AT_ONCE), []
                 pairs = zip(_shingles_by_text(part.column("text")), _shingles_by_text(part.column("first_text")))
                 for r, ((b, i, own), (_, _, other)) in enumerate(pairs):
-                    for start, end in shared_spans(own, other, least_words):
+                    spans = shared_spans(own, other, least_words)
+                    left = open_stretches(own, other, spans, least_words)
+                    keys = stretch_hashes(own, least_words - SHINGLE_WORDS + 1)[left].view(np.int64) if len(left) else []
+                    for start, end, key in [*((*s, None) for s in spans), *((int(s), int(s) + least_words, int(k)) for s, k in zip(left, keys))]:
                         w = b.bounds[i]
-                        rows.append((r, start, end, int(b.starts[w + start] - b.offsets[i]), int(b.ends[w + end - 1] - b.offsets[i])))
+                        rows.append((r, start, end, int(b.starts[w + start] - b.offsets[i]), int(b.ends[w + end - 1] - b.offsets[i]), key))
                 if rows:
                     r, *spans = (pa.array(x, pa.int64()) for x in zip(*rows))
                     yield pa.RecordBatch.from_arrays(
                         [part.column("id").take(r), part.column("first_id").take(r), part.column("text_key").take(r), *spans],
-                        names=["doc_id", "first_doc_id", "text_key", "start_word", "end_word", "start_byte", "end_byte"])
+                        names=["doc_id", "first_doc_id", "text_key", "start_word", "end_word", "start_byte", "end_byte", "stretch"])
     return run
 
 
+def _among_later(stretches: DataFrame) -> DataFrame:
+    """Passages made of the stretches that an earlier document has returned too."""
+    first = stretches.groupBy("stretch").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    text = ["doc_id", "first_doc_id", "text_key"]
+    again = (stretches.join(first, "stretch").where("doc_id != first").withColumn("first_doc_id", F.col("first"))
+             .select(*text, "start_word", "end_word", "start_byte", "end_byte").distinct())
+    # Stretches that start at consecutive words are one passage.
+    return (again.withColumn("run", F.col("start_word") - F.row_number().over(Window.partitionBy(*text).orderBy("start_word")))
+            .groupBy(*text, "run").agg(F.min("start_word").alias("start_word"), F.max("end_word").alias("end_word"),
+                                       F.min("start_byte").alias("start_byte"), F.max("end_byte").alias("end_byte")).drop("run"))
+
+
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """One row per passage of a document that an earlier document (smaller ``doc_id``) has too.
 
@@ -162,8 +207,9 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     # The pairs grow with the corpus, so they are never broadcast.
     both = (pairs.join(earlier.hint("merge"), "first_id").join(texts.hint("merge"), "id")
             .select("id", "first_id", F.xxhash64("text").alias("text_key"), "text", "first_text"))
-    return (both.mapInArrow(_span_batches(least_words), "doc_id long, first_doc_id long, text_key long, "
-                            "start_word long, end_word long, start_byte long, end_byte long")
+    found = materialize(both.mapInArrow(_span_batches(least_words), "doc_id long, first_doc_id long, text_key long, "
+                                        "start_word long, end_word long, start_byte long, end_byte long, stretch long"), "passage_found")
+    return (found.where("stretch is null").drop("stretch").unionByName(_among_later(found.where("stretch is not null")))
             .distinct().withColumn("doc_id", F.when(F.col("doc_id") != _LAST, F.col("doc_id"))))
 
 

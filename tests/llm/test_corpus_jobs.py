@@ -102,6 +102,18 @@ def test_repeats_are_found_where_earlier_documents_hold_a_part(spark):
     assert all(" ".join(texts[r.doc_id]).encode()[r.start_byte:r.end_byte].decode().split() == texts[r.doc_id][40:100] for r in got)
 
 
+def test_passages_with_inserted_or_deleted_words_are_found(spark):
+    rng, texts = random.Random(12), []
+    for i in range(200):
+        passage = _words(rng, 52)
+        at = rng.randrange(10, 42)
+        edited = passage[:at] + ["extra"] + passage[at:] if i % 2 else passage[:at] + passage[at + 1:]
+        texts += [_words(rng, 30) + passage + _words(rng, 30), _words(rng, 30) + edited + _words(rng, 30)]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    got = {(r.doc_id, r.first_doc_id) for r in passages.repeated_passages(docs).collect()}
+    assert got <= {(i + 1, i) for i in range(0, 400, 2)} and len(got) >= 196
+
+
 def test_compact_windows_equal_the_definition():
     v, edges = np.random.default_rng(0).integers(1 << 40, 1 << 60, 90).astype(np.uint64), np.array([0, 60, 63, 90])
     want = set()

@@ -10,8 +10,10 @@ the smallest hashes of all such stretches are their places.
 A passage that two documents share puts the same signature into both. Windows
 are grouped by signature together with the shingle a fixed distance to its left
 or right; one of the two lies inside any passage of the least length, and keeps
-lines that stand in very many documents from meeting. In each group, every
-document whose window overlaps widely enough is compared with the first
+lines that stand in very many documents from meeting. Words that were inserted
+or deleted shift that distance, so edited passages meet by the two smallest
+hashes of a stretch, wherever they stand, under several hash functions. In each
+group, every document whose window overlaps widely enough is compared with the first
 document of the group, on the texts. The first document keeps its copy.
 
 That first document may hold only a part of what later ones share. So each
@@ -35,8 +37,10 @@ from tidewatch.session import ship_package
 
 SHINGLE_WORDS = 5
 LEAST_WORDS = 50
-#: An exact repeat meets under any one function; each further one catches more of the edited ones.
-HASH_FUNCTIONS = 2
+#: Functions for edited passages. Of those just similar enough (two edits in 52 words), three find about 98 %.
+HASH_FUNCTIONS = 3
+#: Their stretches are shorter than the least passage by this much, as the other copy may lack some words.
+_ROOM = 2 * SHINGLE_WORDS
 LEAST_SIMILARITY = 0.75
 #: Shared shingles this near belong to one passage: room for two edited words.
 _GAP = 2 * SHINGLE_WORDS
@@ -80,25 +84,52 @@ def compact_windows(v: np.ndarray, edges: np.ndarray, width: int) -> tuple[np.nd
     return left, at, right
 
 
+def smallest_pairs(v: np.ndarray, edges: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A key of the two smallest values of each stretch that lies in one text, and its text; equal neighbours once."""
+    if len(v) < width:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    none = np.uint64((1 << 64) - 1)
+
+    def joined(a, b, c, d):
+        return np.minimum(a, c), np.minimum(np.where(a == c, none, np.maximum(a, c)), np.minimum(b, d))
+
+    low, second, step = v, np.full(len(v), none), 1
+    while 2 * step <= width:
+        low, second = joined(low[:-step], second[:-step], low[step:], second[step:])
+        step *= 2
+    if step < width:
+        n = len(v) - width + 1
+        low, second = joined(low[:n], second[:n], low[width - step:], second[width - step:])
+    text = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
+    inside = text[:len(low)] == text[width - 1:]
+    key, text = (mix(low) ^ second)[inside], text[:len(low)][inside]
+    new = np.ones(len(key), bool)
+    new[1:] = (key[1:] != key[:-1]) | (text[1:] != text[:-1])
+    return key[new], text[new]
+
+
 def _window_batches(functions: int, width: int):
+    def rows(key, ids, to_left, to_right):
+        return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(ids), pa.array(to_left.astype(np.int16)),
+                                           pa.array(to_right.astype(np.int16))], names=["signature", "id", "to_left", "to_right"])
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reach = (width - 1) // 2
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for b in blocks(batch.column(1)):
                 h, edges = shingles(b.hashes(), b.bounds, SHINGLE_WORDS)
+                left, at, right = compact_windows(mix(h + np.uint64(1)), edges, width)
+                text = np.searchsorted(edges, at, "right") - 1
+                for side in (-reach, reach):
+                    near = at + side
+                    ok = (near >= edges[text]) & (near < edges[text + 1])
+                    key = mix(mix(h[at[ok]] + np.uint64(1)) ^ (h[near[ok]] + np.uint64(side > 0)))
+                    yield rows(key, ids[b.first:][text[ok]], np.minimum(at - left, width)[ok], np.minimum(right - at, width)[ok])
                 for f in range(functions):
-                    left, at, right = compact_windows(mix(h + np.uint64(f + 1)), edges, width)
-                    text = np.searchsorted(edges, at, "right") - 1
-                    for side in (-reach, reach):
-                        near = at + side
-                        ok = (near >= edges[text]) & (near < edges[text + 1])
-                        key = mix(mix(h[at[ok]] + np.uint64(f + 1)) ^ (h[near[ok]] + np.uint64(side > 0)))
-                        yield pa.RecordBatch.from_arrays([
-                            pa.array(key.view(np.int64)), pa.array(ids[b.first:][text[ok]]),
-                            pa.array(np.minimum(at - left, width)[ok].astype(np.int16)),
-                            pa.array(np.minimum(right - at, width)[ok].astype(np.int16))],
-                            names=["signature", "id", "to_left", "to_right"])
+                    key, text = smallest_pairs(mix(h + np.uint64(f + 2)), edges, max(2, width - _ROOM))
+                    whole = np.full(len(key), width)
+                    yield rows(key, ids[b.first:][text], whole, whole)
     return run
 
 
@@ -195,12 +226,13 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("id"), "text")
-    windows = materialize(texts.mapInArrow(_window_batches(HASH_FUNCTIONS, least_words - SHINGLE_WORDS + 1),
-                                           "signature long, id long, to_left short, to_right short"), "passage_windows")
-    windows = windows.repartition("signature")  # dealt out once, for the groups and for their members
-    first = windows.groupBy("signature").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"),
-                                             F.max("to_left").alias("l"), F.max("to_right").alias("r")).where("first_id < last_id")
-    pairs = materialize(windows.join(first, "signature").where("id != first_id").where(
+    windows = texts.mapInArrow(_window_batches(HASH_FUNCTIONS, least_words - SHINGLE_WORDS + 1),
+                               "signature long, id long, to_left short, to_right short")
+    # One exchange serves the groups and their members.
+    group = Window.partitionBy("signature")
+    pairs = materialize(windows.select("id", "to_left", "to_right", F.min("id").over(group).alias("first_id"),
+                                       F.max("to_left").over(group).alias("l"), F.max("to_right").over(group).alias("r"))
+                        .where("id != first_id").where(
         F.least("to_left", "l") + F.least("to_right", "r") + 1 >= least_words - SHINGLE_WORDS + 1)
         .select("id", "first_id").distinct(), "passage_pairs")
     earlier = texts.select(F.col("id").alias("first_id"), F.col("text").alias("first_text"))

@@ -219,5 +219,21 @@ def test_license_notices_are_found_where_they_stand(docs, spark, none):
     assert licenses.license_notices(none).count() == licenses.license_notices(docs).count() == 0
 
 
+def _licenses(text):
+    return [f[0] for f in licenses.find_notices(text, [licenses._Notice(k, t) for k, texts in licenses.NOTICES.items() for t in texts])]
+
+
+def test_another_variant_or_version_is_not_taken_for_a_known_license():
+    assert "CC-BY-4.0" not in _licenses("Licensed under CC BY-NC-ND 4.0")
+    assert "Apache-2.0" not in _licenses("Licensed under the Apache License, Version 1.1")
+    assert "GPL-3.0" not in _licenses("This work is licensed under the GNU General Public License, version 2")
+    assert "GPL-3.0" not in _licenses("This work is licensed under the GNU Lesser General Public License, version 3")
+    assert _licenses("This work was licensed under the GNU General Public License, version 3") == ["GPL-3.0"]
+
+
+def test_a_notice_without_its_last_words_is_found():
+    assert _licenses("Permission is hereby granted, free of charge, to any person obtaining a copy of this software") == ["MIT"]
+
+
 def test_alignment_anchors_on_unique_words():
     assert licenses.align("x a b c d y".split(), "a b z d".split()) == [(1, 0), (2, 1), (4, 3)]

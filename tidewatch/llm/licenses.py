@@ -3,7 +3,8 @@
 Words that occur once in a stretch of text and once in a notice are anchors.
 The longest run of anchors in the same order in both is fixed, and the gaps
 between are aligned in the same way. The share of the notice's words that get a
-partner is its coverage.
+partner is its coverage. The words that tell one license from another must stand
+in the text as they are, one after the other.
 """
 
 from __future__ import annotations
@@ -19,18 +20,18 @@ from pyspark.sql import functions as F
 
 from tidewatch.session import ship_package
 
-#: Notices as their licenses word them, by SPDX identifier.
+#: Notices as their licenses word them, by SPDX identifier. Braces hold the words that tell the license.
 NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
-    "MIT": ["Released under the MIT License",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3",
-                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
-                "as published by the Free Software Foundation, either version 3 of the License"],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0"],
+    "Apache-2.0": ["Licensed under the {Apache License, Version 2.0}"],
+    "MIT": ["Released under the {MIT} License",
+            "Permission is hereby granted, {free of charge}, to any person obtaining a copy of this software and associated documentation files"],
+    "GPL-3.0": ["This work is licensed under the {GNU General Public License, version 3}",
+                "This program is free software: you can redistribute it and/or modify it under the terms of the {GNU General Public License} "
+                "as published by the Free Software Foundation, either {version 3} of the License"],
+    "BSD-3-Clause": ["{Redistribution and use in source and binary forms}, with or without modification, are permitted provided that the following conditions are met"],
+    "CC-BY-NC-4.0": ["Licensed under {CC BY-NC 4.0}"],
+    "CC-BY-SA-4.0": ["Licensed under {CC BY-SA 4.0}"],
+    "CC-BY-4.0": ["Licensed under {CC BY 4.0}"],
 }
 LEAST_COVERAGE = 0.8
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
@@ -75,9 +76,21 @@ def align(text: list[str], notice: list[str]) -> list[tuple[int, int]]:
 
 class _Notice:
     def __init__(self, license_id: str, text: str):
-        self.license_id, self.words = license_id, _WORD.findall(text.lower())
-        # A notice is looked for around its rarest words; two of them allow for one that is changed.
-        self.signs = sorted(set(self.words), key=lambda w: (w in _COMMON, -len(w), w))[:2]
+        self.license_id, self.words, self.telling = license_id, [], []
+        for i, part in enumerate(re.split("[{}]", text.lower())):
+            words = _WORD.findall(part)
+            if i % 2:
+                self.telling.append(range(len(self.words), len(self.words) + len(words)))
+            self.words += words
+        # A notice is looked for around a telling word, or else around its rarest words: one more than may be missing.
+        rarest = lambda words: sorted(set(words), key=lambda w: (w in _COMMON, -len(w), w))
+        self.signs = (rarest(self.words[i] for t in self.telling for i in t)[:1]
+                      or rarest(self.words)[:int(len(self.words) * (1 - LEAST_COVERAGE) + 1e-9) + 1])
+
+    def told_by(self, pairs: list[tuple[int, int]]) -> bool:
+        """Whether each run of telling words has partners, one after the other."""
+        at = {b: a for a, b in pairs}
+        return all(at.get(b) is not None and at[b] - b == at.get(t[0], -1) - t[0] for t in self.telling for b in t)
 
 
 _COMMON = frozenset("licensed license released permission version this work program under the".split())
@@ -102,7 +115,7 @@ def find_notices(text: str, notices: list[_Notice]) -> list[tuple[str, float, in
                 continue
             left = max(0, start - slack)
             pairs = align(words[left:start + len(n.words) + slack], n.words)
-            if len(pairs) >= LEAST_COVERAGE * len(n.words):
+            if len(pairs) >= LEAST_COVERAGE * len(n.words) and n.told_by(pairs):
                 first, last = left + pairs[0][0], left + pairs[-1][0]
                 found.append((len(pairs) / len(n.words), len(pairs), first, last, n.license_id))
                 seen = last
@@ -132,8 +145,8 @@ def _notice_batches(notices: dict[str, list[str]]):
 def license_notices(docs: DataFrame, notices: dict[str, list[str]] | None = None) -> DataFrame:
     """One row per license notice in a document, with its coverage and place in characters.
 
-    A notice counts from ``LEAST_COVERAGE``; of overlapping ones the best covered
-    stays. Letter case and punctuation are ignored. Null and empty texts have
+    A notice counts from ``LEAST_COVERAGE``, if the words in its braces stand in the
+    text unchanged; of overlapping ones the best covered stays. Letter case and punctuation are ignored. Null and empty texts have
     none. Rows with null or repeated ids are treated like any other; other
     columns are ignored; an empty table gives an empty result.
     """

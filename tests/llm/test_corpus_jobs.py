@@ -231,6 +231,13 @@ def test_another_variant_or_version_is_not_taken_for_a_known_license():
     assert _licenses("This work was licensed under the GNU General Public License, version 3") == ["GPL-3.0"]
 
 
+def test_common_licenses_are_told_apart():
+    for name, texts in licenses.NOTICES.items():
+        for text in texts:
+            assert _licenses("Some words. " + re.sub("[{}]", "", text) + ". More words.") == [name]
+    assert {"LGPL-3.0", "AGPL-3.0", "MPL-2.0", "ISC", "Unlicense", "CC0-1.0", "BSD-2-Clause", "CC-BY-NC-ND-4.0"} <= set(licenses.NOTICES)
+
+
 def test_a_notice_without_its_last_words_is_found():
     assert _licenses("Permission is hereby granted, free of charge, to any person obtaining a copy of this software") == ["MIT"]
 

@@ -20,18 +20,40 @@ from pyspark.sql import functions as F
 
 from tidewatch.session import ship_package
 
-#: Notices as their licenses word them, by SPDX identifier. Braces hold the words that tell the license.
+_GNU = {"GPL-2.0": ("General", "2", "June 1991"), "GPL-3.0": ("General", "3", "29 June 2007"),
+        "LGPL-2.1": ("Lesser General", "2.1", "February 1999"), "LGPL-3.0": ("Lesser General", "3", "29 June 2007"),
+        "AGPL-3.0": ("Affero General", "3", "19 November 2007")}
+_CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+                     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+_BSD = "{Redistribution and use in source and binary forms}, with or without modification, are permitted provided that the following conditions are met"
+_BSD_2 = (_BSD + ": 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+          "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+          "in the documentation and/or other materials provided with the distribution.")
+#: Notices as their licenses word them, by SPDX identifier, and how the long license texts begin.
+#: Braces hold the words that tell the license. The first sentence of the BSD licenses alone does not tell which one it is.
 NOTICES = {
-    "Apache-2.0": ["Licensed under the {Apache License, Version 2.0}"],
+    "Apache-2.0": ["Licensed under the {Apache License, Version 2.0}", "{Apache License Version 2.0}, January 2004"],
     "MIT": ["Released under the {MIT} License",
             "Permission is hereby granted, {free of charge}, to any person obtaining a copy of this software and associated documentation files"],
-    "GPL-3.0": ["This work is licensed under the {GNU General Public License, version 3}",
-                "This program is free software: you can redistribute it and/or modify it under the terms of the {GNU General Public License} "
-                "as published by the Free Software Foundation, either {version 3} of the License"],
-    "BSD-3-Clause": ["{Redistribution and use in source and binary forms}, with or without modification, are permitted provided that the following conditions are met"],
-    "CC-BY-NC-4.0": ["Licensed under {CC BY-NC 4.0}"],
-    "CC-BY-SA-4.0": ["Licensed under {CC BY-SA 4.0}"],
-    "CC-BY-4.0": ["Licensed under {CC BY 4.0}"],
+    "BSD": [_BSD],
+    "BSD-2-Clause": [_BSD_2],
+    "BSD-3-Clause": [_BSD_2 + " 3. Neither the name of the copyright holder nor the names of its contributors {may be used to endorse or promote products} "
+                     "derived from this software without specific prior written permission."],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+            "{provided that the above copyright notice} and this permission notice appear in all copies"],
+    "Zlib": ["Permission is granted to anyone to use this software for any purpose, {including commercial applications}, and to alter it and redistribute it freely"],
+    "Unlicense": ["This is free and unencumbered software {released into the public domain}"],
+    "CC0-1.0": ["Licensed under {CC0 1.0}", "Creative Commons Legal Code {CC0 1.0 Universal}",
+                "To the extent possible under law, the author has {waived all copyright} and related or neighboring rights to this work"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}",
+                "Licensed under the {Mozilla Public License, version 2.0}", "{Mozilla Public License Version 2.0} 1. Definitions"],
+    "EPL-2.0": ["made available under the terms of the {Eclipse Public License 2.0}", "{Eclipse Public License - v 2.0} THE ACCOMPANYING PROGRAM"],
+    **{k: [f"This work is licensed under the {{GNU {name} Public License, version {version}}}",
+           f"This program is free software: you can redistribute it and/or modify it under the terms of the {{GNU {name} Public License}} "
+           f"as published by the Free Software Foundation, either {{version {version}}} of the License",
+           f"{{GNU {name} Public License Version {version}}}, {date}"] for k, (name, version, date) in _GNU.items()},
+    **{f"CC-{k}-4.0": [f"Licensed under {{CC {k} 4.0}}", f"licensed under a {{Creative Commons {name} 4.0 International}} License",
+                       f"{{Creative Commons {name} 4.0 International}} Public License"] for k, name in _CREATIVE_COMMONS.items()},
 }
 LEAST_COVERAGE = 0.8
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
@@ -93,7 +115,7 @@ class _Notice:
         return all(at.get(b) is not None and at[b] - b == at.get(t[0], -1) - t[0] for t in self.telling for b in t)
 
 
-_COMMON = frozenset("licensed license released permission version this work program under the".split())
+_COMMON = frozenset("licensed license released permission version this work program under the general public".split())
 
 
 def find_notices(text: str, notices: list[_Notice]) -> list[tuple[str, float, int, int]]:
@@ -121,7 +143,7 @@ def find_notices(text: str, notices: list[_Notice]) -> list[tuple[str, float, in
                 seen = last
     out: list[tuple[str, float, int, int]] = []
     taken: set[int] = set()
-    for coverage, _, first, last, license_id in sorted(found, key=lambda x: (-x[0], -x[1], x[2:])):
+    for coverage, _, first, last, license_id in sorted(found, key=lambda x: (-x[1], -x[0], x[2:])):
         if taken.isdisjoint(range(first, last + 1)):
             taken.update(range(first, last + 1))
             out.append((license_id, coverage, spans[first][0], spans[last][1]))
@@ -146,7 +168,7 @@ def license_notices(docs: DataFrame, notices: dict[str, list[str]] | None = None
     """One row per license notice in a document, with its coverage and place in characters.
 
     A notice counts from ``LEAST_COVERAGE``, if the words in its braces stand in the
-    text unchanged; of overlapping ones the best covered stays. Letter case and punctuation are ignored. Null and empty texts have
+    text unchanged; of overlapping ones the longest stays. Letter case and punctuation are ignored. Null and empty texts have
     none. Rows with null or repeated ids are treated like any other; other
     columns are ignored; an empty table gives an empty result.
     """

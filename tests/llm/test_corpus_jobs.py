@@ -183,6 +183,15 @@ def test_toxicity_learns_telling_words_and_finds_the_nearest(spark):
             assert np.allclose(index.nearest(np.flatnonzero(q), q[q > 0])[1], np.sort(x @ q)[::-1][:15][np.sort(x @ q)[::-1][:15] > 0])
 
 
+def test_toxic_terms_weigh_by_all_documents(spark):
+    rng = random.Random(2)  # the insult is made up for the test
+    texts = [" ".join(_words(rng, 20) + ["glorpish"] * (i % 5 == 0 or i >= 400)) for i in range(700)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(400)], "doc_id long, toxic int")
+    idf = toxicity.fit(docs, labels)[0].idf
+    assert len(idf) and np.allclose(idf, np.log(701 / 380))
+
+
 def test_vectors_link_as_in_a_full_comparison(spark):
     rng = np.random.default_rng(5)
     x = rng.standard_normal((300, 16))

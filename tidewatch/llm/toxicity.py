@@ -142,6 +142,18 @@ def _vector_batches(vocabulary: Vocabulary):
     return run
 
 
+def _frequency_batches(vocabulary: Vocabulary):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(len(vocabulary.terms) + 1, np.int64)  # the last one counts the texts
+        for batch in batches:
+            for b in blocks(batch.column("text"), NON_WORD):
+                n[-1] += len(b)
+                for terms, _ in vocabulary.vectors(b):
+                    n[terms] += 1
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(n))), pa.array(n)], names=["term", "n"])
+    return run
+
+
 def _score_batches(vocabulary: Vocabulary, index: Index):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -210,6 +222,10 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[Vocabulary, Index]:
         has[i, r.terms] = True
     chosen = choose_terms(has, np.array([r.toxic for r in found]))
     vocabulary = Vocabulary(vocabulary.terms[chosen], vocabulary.idf[chosen])
+    if chosen:  # the weights follow all documents, not the examples alone
+        counts = docs.select("text").mapInArrow(_frequency_batches(vocabulary), "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+        *seen, total = (r.n for r in sorted(counts.collect(), key=lambda r: r.term))
+        vocabulary = Vocabulary(vocabulary.terms, np.log((total + 1) / np.array(seen, float)))
     rows = examples.mapInArrow(_vector_batches(vocabulary), "doc_id long, toxic int, terms array<long>, weights array<double>").collect()
     rows.sort(key=lambda r: (r.doc_id, r.terms, r.weights))
     return vocabulary, Index([(r.terms, r.weights) for r in rows], [r.toxic for r in rows], [r.doc_id for r in rows], len(chosen))

@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidewatch.llm import fingerprints, html_text, licenses, mixing, near_duplicates, packing, passages, toxicity, vectors
+from tidewatch.llm import fingerprints, html_text, licenses, mixing, near_duplicates, packing, passages, top_products, toxicity, vectors
 from tidewatch.sources.tables import read_table
 
 
@@ -53,3 +54,10 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in sequences of 2048 token ids."""
     return packing.pack_documents(read_table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def nearest_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector by inner product, components in whole steps of 1/256."""
+    known = read_table(spark, tables_dir, "embeddings").where(F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))))
+    whole = known.select("vec_id", F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("values"))
+    return top_products.top_products(whole, F.col("vec_id") % 50 == 0)

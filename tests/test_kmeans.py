@@ -162,11 +162,36 @@ def test_fold_resumes_from_saved_state(spark, sf001, scratch):
     assert once.select(*cols).exceptAll(resumed.select(*cols)).count() == 0
 
 
-def test_large_batches_run_alone(spark):
-    ends = [e for e, n in enumerate([3, 3, 5, 1, 9, 2], start=1) for _ in range(n)]
-    staged = spark.createDataFrame([(e,) for e in ends], "end_us long")
-    assert list(fd.plan_units(staged, 6)) == [(False, 1, 4), (True, 5, 5), (False, 6, 6)]
-    assert list(fd.plan_units(staged, 0)) == [(True, e, e) for e in range(1, 7)]
+def test_units_hold_a_bounded_number_of_rows(spark):
+    sizes = [1, 1, 1, 3, 1, 5, 1, 9, 1, 1, 1, 2, 1, 1, 3]
+    staged = spark.createDataFrame([(e,) for e, n in enumerate(sizes, start=1) for _ in range(n)], "end_us long")
+    units = list(fd.plan_units(staged, 6))
+    assert [e for _, first, last in units for e in range(first, last + 1)] == list(range(1, len(sizes) + 1))
+    assert [first for large, first, last in units if large] == [6, 8]
+    assert all(sum(sizes[first - 1:last]) <= 6 for large, first, last in units if not large) and len(units) < 11
+    assert list(fd.plan_units(staged, 0)) == [(True, e, e) for e in range(1, len(sizes) + 1)]
+
+
+def test_model_after_any_window_is_read_back(spark, sf001, scratch):
+    """A replay that stops after some window leaves the model that the log of a full replay has for it."""
+    from tidewatch.plans import replay
+    from tidewatch.plans.digest import counted_posts
+
+    batches = replay.window_batches(counted_posts(spark, sf001))
+    start = km.load_saved_model(spark, sf001, replay.REPLAY_MODEL)
+    fd.fold(spark, batches, start, scratch + "/full")
+    ends = sorted(r[0] for r in batches.select(F.unix_micros("batch_end")).distinct().collect())
+    for i in (0, len(ends) // 3, len(ends) // 2, len(ends) - 1):
+        work = f"{scratch}/{i}"
+        fd.fold(spark, batches.where(F.unix_micros("batch_end") <= ends[i]), start, work)
+        end, model_ = fd.last_state(spark, scratch + "/full", ends[i])
+        last = fd.last_state(spark, work)
+        assert end == last[0] == ends[i]
+        assert np.array_equal(model_.centers, last[1].centers) and np.array_equal(model_.weights, last[1].weights)
+    some = spark.createDataFrame([(ends[7],), (ends[-1],)], "us long").select(F.timestamp_micros("us").alias("batch_end"))
+    saved = fd.saved_models(spark, scratch + "/full", some).orderBy("batch_end", "cluster_id").collect()
+    assert [r.cluster_id for r in saved] == [0, 1, 2, 3, 4] * 2
+    assert np.array_equal(np.array([r.center for r in saved[5:]]), last[1].centers)
 
 
 def test_lloyd_matches_dense_numpy(spark, sf001, scratch):

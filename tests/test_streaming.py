@@ -101,6 +101,10 @@ def test_topic_digest_equals_replay_in_any_order(spark, split_feed, scratch, sf0
     assert len(want) > 0
     assert sorted(got.collect()) == sorted(want)
     assert len(snapshots) == 4 and min(snapshots) > 0
+    stored = jobs.digest_snapshots(spark, out).collect()
+    ends = sorted(r.datetime for r in stored)
+    assert len(ends) == len(set(ends)) == (ends[-1] - ends[0]).total_seconds() / jobs.SLIDE_SECONDS + 1
+    assert {(r.datetime, c.cluster_id, c.tweet) for r in stored for c in r.clusters} == {(r.window_end, r.cluster_id, r.text) for r in want}
 
 
 def test_bounded_run_stops_after_its_minutes(spark, split_feed, scratch):

@@ -4,7 +4,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from tidewatch.operators import versioned
+from tidewatch import storage
+from tidewatch.operators import hourly, versioned
 from tidewatch.plans import snapshots, timeline
 
 
@@ -52,3 +53,23 @@ def test_upsert_of_an_empty_batch(spark, odd, scratch):
     assert empty.count() == 0
     full = timeline.upsert_statuses(spark, table, raw)
     assert _same(full, timeline.merge_latest(raw), list(timeline.MERGED_COLUMNS))
+
+
+def test_hours_are_replaced_on_their_own(spark, scratch):
+    schema, table = "at timestamp, v string", os.path.join(scratch, "hours")
+
+    def rows(*pairs):
+        return spark.createDataFrame(list(pairs), "s long, v string").select(F.timestamp_seconds("s").alias("at"), "v")
+
+    def stored():
+        return sorted((r.at.timestamp(), r.v) for r in hourly.read(spark, table, schema).collect())
+
+    assert stored() == [] and hourly.latest(spark, table, "at") is None
+    hourly.upsert(rows((0, "a"), (20, "b"), (3600, "c"), (7200, "d")), table, "at", schema)
+    kept = storage.children(table + "/hour=2")
+    for _ in range(2):  # a retry leaves the same rows
+        hourly.upsert(rows((20, "new"), (3620, "e")), table, "at", schema)
+        assert stored() == [(0, "a"), (20, "new"), (3600, "c"), (3620, "e"), (7200, "d")]
+    hourly.replace_hours(rows((3600, "f")), table, "at")
+    assert stored() == [(0, "a"), (20, "new"), (3600, "f"), (7200, "d")]
+    assert hourly.latest(spark, table, "at") == 7_200_000_000 and storage.children(table + "/hour=2") == kept

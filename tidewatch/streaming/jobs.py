@@ -15,12 +15,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch import storage
 from tidewatch.functions import text as tx
 from tidewatch.operators import fold as fd
+from tidewatch.operators import hourly
 from tidewatch.operators import kmeans as km
 from tidewatch.operators import windows as win
 from tidewatch.operators.features import NUM_FEATURES
@@ -237,7 +238,8 @@ def stream_trending_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Topic digest
 # --------------------------------------------------------------------------
 
-TOUCHED = "earliest long"
+#: Per batch: the earliest of its new posts, the earliest and latest of all posts so far, and up to when windows were closed.
+TOUCHED = "earliest long, first long, newest long, closed long"
 
 
 def _at(micros: int):
@@ -245,29 +247,26 @@ def _at(micros: int):
 
 
 def close_windows(spark: SparkSession, archive_dir: str, digest_dir: str, model: km.KMeansModel, lex: Lexicons,
-                  until: int, since: int | None, decimals: int | None, max_rows_per_task: int) -> int | None:
+                  until: int, since: int | None, decimals: int | None, max_rows_per_task: int) -> None:
     """Fold the model over the windows that end by ``until`` (microseconds).
 
     The fold continues after its last window, or before the first window that
-    holds a post from ``since`` on. Returns the end it continued from."""
-    folded = fd.history(spark, digest_dir)
-    past = [s.end_us for s in folded if since is None or s.end_us <= since]
-    # Windows closed before stay closed, whatever delay the job now allows.
-    until = max([until, *[s.end_us for s in folded[-1:]]])
-    if past and past[-1] >= until:
-        return past[-1]
+    holds a post from ``since`` on."""
+    past = fd.last_state(spark, digest_dir, since)
+    after = past[0] if past else None
+    if after is not None and after >= until:
+        return
     # The hour bounds let the scan skip archive partitions of other windows.
     posts = ingest.read_archive(spark, archive_dir).where(
         (F.col("publish_hour") <= F.date_trunc("hour", _at(until))) & (F.col("publish_ts") < _at(until)))
-    if past:
-        first = _at(past[-1] - (WINDOW_SECONDS - SLIDE_SECONDS) * win.MICROS)
+    if after is not None:
+        first = _at(after - (WINDOW_SECONDS - SLIDE_SECONDS) * win.MICROS)
         posts = posts.where((F.col("publish_hour") >= F.date_trunc("hour", first)) & (F.col("publish_ts") >= first))
     counted = replay.with_term_frequencies(clean_filter_posts(posts.select("message_id", "publish_ts", "text"), lex))
     counted = materialize(counted.select("message_id", "publish_ts", "tf_entries"), "digest_counts")
     batches = replay.window_batches(counted, WINDOW_SECONDS, SLIDE_SECONDS).where(F.col("batch_end") <= _at(until))
     fd.fold(spark, batches, model, digest_dir, decay=replay.DECAY, decimals=decimals, since=since,
             max_rows_per_task=max_rows_per_task)
-    return past[-1] if past else None
 
 
 def digest_result(spark: SparkSession, out: str, after: int | None = None) -> DataFrame:
@@ -282,19 +281,25 @@ def digest_result(spark: SparkSession, out: str, after: int | None = None) -> Da
     return replay.representatives_with_text(fd.results(spark, p["digest"], after), archive)
 
 
+def store_snapshots(spark: SparkSession, out: str, first: int, after: int | None, until: int) -> None:
+    """Store the snapshots of the windows that end after ``after`` and by ``until``; ``first`` is the earliest post.
+
+    Their hours are written as a whole, so a repeated batch leaves the same rows."""
+    start = replay.first_window_end(first)
+    if after is not None:
+        start = max(start, replay.first_window_end(after) // fd.HOUR_MICROS * fd.HOUR_MICROS)
+    if start <= until:
+        filled = replay.snapshots_from_representatives(digest_result(spark, out, start - 1)).select("datetime", "clusters")
+        hourly.replace_hours(replay.with_empty_windows(filled, start, until), _paths(out)["snapshots"], "datetime")
+
+
 def digest_snapshots(spark: SparkSession, out: str, after: int | None = None) -> DataFrame:
-    """One snapshot per window from the earliest that holds any post to the
-    last closed one: its end and its clusters, none if no post has a keyword."""
-    filled = replay.snapshots_from_representatives(digest_result(spark, out, after)).select("datetime", "clusters")
-    archive = ingest.read_archive(spark, _paths(out)["archive"])
-    if archive is None:
-        return filled
-    step = SLIDE_SECONDS * win.MICROS
-    lo, hi = archive.agg(F.unix_micros(F.min("publish_ts")), F.unix_micros(F.max("publish_ts"))).first()
-    lo = lo // step * step + step if after is None else after // step * step + step
-    ends = spark.range(lo, hi + 1, step).select(F.timestamp_micros("id").alias("datetime"))
-    return ends.join(filled, "datetime", "left").select(
-        "datetime", F.coalesce("clusters", F.array().cast(filled.schema["clusters"].dataType)).alias("clusters"))
+    """The stored snapshots (of windows ending after ``after``): one for each window from the earliest that holds
+    any post to the last closed one, with its end and its clusters, none if no post has a keyword."""
+    stored = hourly.read(spark, _paths(out)["snapshots"], replay.SNAPSHOT_SCHEMA)
+    if after is not None:
+        stored = stored.where((F.col("hour") >= after // fd.HOUR_MICROS) & (F.col("datetime") > _at(after)))
+    return stored.drop("hour")
 
 
 # The digest re-reads posts of open windows: ids, arrival time and text.
@@ -313,38 +318,46 @@ def topic_digest_job(spark: SparkSession, source: str, lexicon_dir: str, out: st
     them: the fold continues from the last state before them, and the new
     windows replace the old ones. ``allowed_delay_seconds`` closes windows that
     much later, which saves such repeats but never changes the final result.
-    ``on_snapshots`` gets the snapshots of the windows closed after each
-    micro-batch. When a bounded run ends, no window stays open.
+    Each window's snapshot is stored, keyed by its end, and ``on_snapshots`` gets
+    those of the windows closed after each micro-batch. When a bounded run ends,
+    no window stays open.
     """
     p = _paths(out)
     lex = Lexicons(spark, lexicon_dir)
 
-    def close(delay_seconds: int, since: int | None) -> None:
-        archive = ingest.read_archive(spark, p["archive"])
-        newest = None if archive is None else archive.agg(F.unix_micros(F.max("publish_ts"))).first()[0]
-        if newest is None:
-            return
-        after = close_windows(spark, p["archive"], p["digest"], start_model, lex, newest - delay_seconds * win.MICROS,
-                              since, decimals, max_rows_per_task)
+    def noted(batch_id: int) -> Row | None:
+        done = ingest.committed(storage.join(p["touched"], f"batch={batch_id:012d}"))
+        return spark.read.schema(TOUCHED).parquet(done).first() if done else None
+
+    def close(seen: Row, closed: int | None, delay_seconds: int, since: int | None) -> None:
+        # Windows closed before stay closed, whatever delay the job now allows.
+        until = max([seen.newest - delay_seconds * win.MICROS, *([] if closed is None else [closed])])
+        close_windows(spark, p["archive"], p["digest"], start_model, lex, until, since, decimals, max_rows_per_task)
+        after = None if closed is None else closed if since is None else min(closed, since)
+        store_snapshots(spark, out, seen.first, after, until)
         if on_snapshots is not None:
             on_snapshots(digest_snapshots(spark, out, after))
 
-    def note_earliest(spark_: SparkSession, new: DataFrame, batch_id: int) -> None:
+    def note_times(spark_: SparkSession, new: DataFrame, batch_id: int) -> None:
         # Written before the posts are archived, so a retry still knows which windows they touch.
-        ingest.write_once(new.agg(F.unix_micros(F.min("publish_ts")).alias("earliest")),
+        at, before = F.unix_micros("publish_ts"), noted(batch_id - 1)
+        known = {c: F.lit(before and before[c]).cast("long") for c in ("first", "newest")}
+        ingest.write_once(new.agg(F.min(at).alias("earliest"), F.least(F.min(at), known["first"]).alias("first"),
+                                  F.greatest(F.max(at), known["newest"]).alias("newest"),
+                                  F.lit(hourly.latest(spark, p["snapshots"], "datetime")).cast("long").alias("closed")),
                           storage.join(p["touched"], f"batch={batch_id:012d}"))
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        ingest.archive_step(note_earliest, p["archive"], DIGEST_ARCHIVE_COLUMNS)(batch, batch_id)
-        noted = ingest.committed(storage.join(p["touched"], f"batch={batch_id:012d}"))
-        earliest = spark.read.schema(TOUCHED).parquet(noted).first().earliest
-        if earliest is not None:
-            close(allowed_delay_seconds, earliest)
+        ingest.archive_step(note_times, p["archive"], DIGEST_ARCHIVE_COLUMNS)(batch, batch_id)
+        seen = noted(batch_id)
+        if seen.earliest is not None:
+            close(seen, seen.closed, allowed_delay_seconds, seen.earliest)
 
     ingest.run_stream(ingest.feed_stream(spark, source, max_files_per_trigger), step, p["checkpoint"],
                       run_minutes=run_minutes, available_now=available_now, processing_time=processing_time)
-    if allowed_delay_seconds:
-        close(0, None)
+    batches = _batch_ids(p["touched"]) if allowed_delay_seconds else []
+    if batches and (seen := noted(batches[-1])).newest is not None:
+        close(seen, hourly.latest(spark, p["snapshots"], "datetime"), 0, None)
     return digest_result(spark, out)
 
 

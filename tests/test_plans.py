@@ -15,12 +15,15 @@ def test_stream_filter_has_one_shuffle_and_a_pruned_scan(spark, sf001):
 
 def test_per_account_top_k_limits_before_the_shuffle(spark, sf001):
     p = plan(timeline.account_timeline(spark, sf001))
+    assert "ReadSchema: struct<status_id:bigint,account:string,fetched_at:timestamp,created_at:timestamp>" in p
     assert "WindowGroupLimit" in p and "Partial" in p
     assert "BroadcastHashJoin" in p
 
 
 def test_trending_ranks_with_group_limits(spark, sf001):
     p = plan(windowed.trending_hashtags(spark, sf001))
+    # Copies of a message are merged by a shuffle that carries hashtags, not texts.
+    assert "first(hashtags" in p and "first(data" not in p
     assert "WindowGroupLimit" in p and "Partial" in p
 
 

@@ -164,13 +164,20 @@ def test_approximate_queries_within_bounds(spark, folder):
                 tags[m.group(1)] += 1
     n = sum(tags.values())
     top = feed_stats.approx_top_hashtags(spark, folder).collect()
-    assert len(top) <= 20
     for r in top:
         assert tags[r.hashtag] <= r.est <= tags[r.hashtag] + 0.001 * n
     listed = {r.hashtag for r in top}
-    heavy = [h for h, c in tags.items() if c >= 0.01 * n]
-    if len(heavy) <= 20:
-        assert set(heavy) <= listed
+    heavy = {h for h, c in tags.items() if c >= 0.01 * n}
+    assert heavy <= listed and len(top) == max(len(heavy), min(20, len(tags)))
+
+
+def test_every_frequent_hashtag_is_returned(spark, scratch):
+    # Made-up posts: thirty hashtags used equally often, and rare ones.
+    texts = [f"#tag{i:02d} text" for i in range(30)] * 5 + [f"#rare{i}" for i in range(40)]
+    rows = [(i, bytearray(t, "utf-8")) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "message_id long, data binary").write.parquet(os.path.join(scratch, "feed_messages.parquet"))
+    top = feed_stats.approx_top_hashtags(spark, scratch).orderBy("rank").collect()
+    assert [(r["rank"], r.hashtag, r.est) for r in top] == [(i + 1, f"#tag{i:02d}"[1:], 5) for i in range(30)]
 
 
 def test_feed_ingest_validate(spark, folder, scratch):

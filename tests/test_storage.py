@@ -24,7 +24,7 @@ def test_upserts_see_earlier_versions_on_a_mounted_url(spark, scratch):
 
 def test_list_literals_with_long_items_and_escapes(spark):
     cases = {"['" + "x" * 100_000 + "']": ["x" * 100_000], r"['\x41', 'it\'s', 'é']": ["A", "it's", "é"],
-             r"['a\\x41']": [r"a\x41"], "['a', 'b": None, "[a]": None, "[]": []}
+             r"['a\\x41']": [r"a\x41"], r"['\101\102!', '\U0001F600 \0470', '\\\101']": ["AB!", "\U0001F600 '0", "\\A"], r"['\\101']": [r"\101"], "['a', 'b": None, "[a]": None, "[]": []}
     rows = spark.createDataFrame([(k,) for k in cases], "s string").select("s", parse_list_literal("s").alias("p")).collect()
     assert {r.s: r.p for r in rows} == cases
 

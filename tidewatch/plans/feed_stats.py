@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions import text as tx
 from tidewatch.session import work_dir
-from tidewatch.sources.feed import feed_posts
+from tidewatch.sources.feed import feed_posts, post_values
 from tidewatch.sources.lexicon import Lexicons
 from tidewatch.sources.tables import read_table
 
@@ -86,12 +86,13 @@ def late_message_report(spark: SparkSession, tables_dir: str,
 
 def feed_volume_timeseries(spark: SparkSession, tables_dir: str) -> DataFrame:
     lex = Lexicons(spark, tables_dir)
-    m = messages_with_copies(_raw(spark, tables_dir).select("message_id", "publish_ts", "author", "data"))
-    m = m.withColumn("text", tx.decode_utf8("data"))
+    # The texts are judged where they lie, so that none is shuffled.
+    m = messages_with_copies(_raw(spark, tables_dir).select(
+        "message_id", "publish_ts", "author", tx.has_keyword_token(tx.decode_utf8("data"), lex.stream_keywords).alias("matches")))
     return (m.groupBy(F.date_trunc("minute", "publish_ts").alias("minute"))
             .agg(F.sum("copies").alias("rows"),
                  F.count("*").alias("posts"),
-                 F.count_if(tx.has_keyword_token("text", lex.stream_keywords)).alias("matching"),
+                 F.count_if("matches").alias("matching"),
                  F.count_distinct("author").alias("authors")))
 
 
@@ -123,12 +124,11 @@ def keyword_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lex = Lexicons(spark, tables_dir)
     keywords = lex.stream_keywords
-    posts = feed_posts(spark, tables_dir, ("message_id", "publish_ts", "data"))
-    posts = posts.withColumn("day", F.to_date("publish_ts"))
-    hits = (posts.select("day", tx.explode_computed(tx.keyword_tokens("text", keywords)).alias("keyword"))
-            .where(F.col("keyword").isNotNull())
+    posts = post_values(spark, tables_dir, ("publish_ts",), lambda text: tx.has_keyword_token(text, keywords),
+                        keywords=lambda text: tx.keyword_tokens(text, keywords))
+    hits = (posts.select(F.to_date("publish_ts").alias("day"), F.explode("keywords").alias("keyword"))
             .groupBy("day", "keyword").agg(F.count("*").alias("hits")))
-    days = posts.select("day").distinct()
+    days = _raw(spark, tables_dir).select(F.to_date("publish_ts").alias("day")).distinct()
     grid = days.select("day", F.explode(F.array(*[F.lit(k) for k in keywords])
                                         if keywords else F.array().cast("array<string>")).alias("keyword"))
     counts = (grid.join(hits, ["day", "keyword"], "left")
@@ -156,20 +156,20 @@ def approx_distinct_authors_per_hour(spark: SparkSession, tables_dir: str,
 
 
 def approx_top_hashtags(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
-    """The most frequent hashtags of the feed.
+    """The ``top`` most frequent hashtags of the feed, and all that make up a hundredth of its hashtags.
 
     Counts are combined in every task before the shuffle, so the shuffle
     carries one row per (task, hashtag); the estimates are exact, which is
     within the allowed over-count.
     """
-    posts = feed_posts(spark, tables_dir, ("message_id", "data"))
-    counts = (posts.select(tx.explode_computed(tx.text_hashtags("text")).alias("hashtag"))
-              .where(F.col("hashtag").isNotNull())
-              .groupBy("hashtag").agg(F.count("*").alias("est")))
-    # Ranks over the at most ``top`` rows left by the top-k.
-    w = Window.orderBy(F.desc("est"), "hashtag")
-    return (counts.orderBy(F.desc("est"), "hashtag").limit(top)
-            .withColumn("rank", F.row_number().over(w).cast("int"))
+    posts = post_values(spark, tables_dir, (), keep=lambda text: text.contains("#"), hashtags=tx.text_hashtags)
+    # The row without a hashtag is the total.
+    counts = posts.select(F.explode("hashtags").alias("hashtag")).rollup("hashtag").agg(F.count("*").alias("est"))
+    # At most a hundred hashtags can make up a hundredth each, so ranks are given to few rows.
+    few = counts.orderBy(F.desc("est"), F.col("hashtag").asc_nulls_first()).limit(1 + max(top, 100))
+    ranked = few.withColumn("all", F.max("est").over(Window.partitionBy())).where(F.col("hashtag").isNotNull()).withColumn(
+        "rank", F.row_number().over(Window.orderBy(F.desc("est"), "hashtag")))
+    return (ranked.where((F.col("rank") <= top) | (100 * F.col("est") >= F.col("all")))
             .select("rank", "hashtag", "est"))
 
 
@@ -180,10 +180,9 @@ def approx_token_count_quantiles(spark: SparkSession, tables_dir: str,
                                  accuracy: int = 10_000) -> DataFrame:
     """Quartiles and 99th percentile of cleaned token counts per arrival day."""
     lex = Lexicons(spark, tables_dir)
-    posts = feed_posts(spark, tables_dir, ("message_id", "publish_ts", "data"))
-    posts = posts.where(tx.has_keyword_token("text", lex.stream_keywords))
-    n = F.size(tx.stream_tokens("text", lex.stopwords)).cast("long")
-    per_day = (posts.select(F.to_date("publish_ts").alias("day"), n.alias("n"))
+    posts = post_values(spark, tables_dir, ("publish_ts",), lambda text: tx.has_keyword_token(text, lex.stream_keywords),
+                        n=lambda text: F.size(tx.stream_tokens(text, lex.stopwords)).cast("long"))
+    per_day = (posts.select(F.to_date("publish_ts").alias("day"), "n")
                .groupBy("day")
                .agg(F.percentile_approx("n", list(QUANTILES), accuracy).alias("v")))
     qs = F.array(*[F.lit(q) for q in QUANTILES])
@@ -199,9 +198,9 @@ def keyword_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     handful at most) and counted with a partially aggregated group-by.
     """
     lex = Lexicons(spark, tables_dir)
-    posts = feed_posts(spark, tables_dir, ("message_id", "publish_ts", "data"))
-    kws = F.array_sort(tx.keyword_tokens("text", lex.stream_keywords))
-    p = posts.select(F.to_date("publish_ts").alias("day"), kws.alias("k")).where(F.size("k") >= 2)
+    posts = post_values(spark, tables_dir, ("publish_ts",), lambda text: tx.has_keyword_token(text, lex.stream_keywords),
+                        k=lambda text: F.array_sort(tx.keyword_tokens(text, lex.stream_keywords)))
+    p = posts.select(F.to_date("publish_ts").alias("day"), "k").where(F.size("k") >= 2)
     pairs = F.flatten(F.transform(
         F.sequence(F.lit(1), F.size("k") - 1),
         lambda i: F.transform(F.slice("k", i + 1, F.size("k")),

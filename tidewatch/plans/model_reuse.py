@@ -41,10 +41,8 @@ def status_documents(spark: SparkSession, tables_dir: str, resolve_reposts: bool
     ``resolve_reposts`` takes a repost's original text when present.
     """
     lex = Lexicons(spark, tables_dir)
-    s = latest_statuses(read_table(spark, tables_dir, "timeline_statuses"))
-    text = (F.coalesce(F.col("retweeted_status.full_text"), F.col("full_text"))
-            if resolve_reposts else F.col("full_text"))
-    docs = s.select("status_id", text.alias("text"))
+    text = F.coalesce("retweeted_status.full_text", "full_text") if resolve_reposts else F.col("full_text")
+    docs = latest_statuses(read_table(spark, tables_dir, "timeline_statuses"), text.alias("text"))
     return docs.withColumn("processed_text", tx.processed_text("text", lex.stopwords))
 
 

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.entities import lower_items
 from tidewatch.operators import versioned
+from tidewatch.operators.materialize import materialize
 from tidewatch.session import work_dir
 from tidewatch.sources.csv_io import write_csv
 from tidewatch.sources.lexicon import accounts_table
@@ -34,10 +35,9 @@ def distinct_fetches(statuses: DataFrame) -> DataFrame:
     return statuses.dropDuplicates(["status_id", "fetched_at"])
 
 
-def latest_statuses(statuses: DataFrame) -> DataFrame:
-    """One row per status_id: the latest fetch."""
-    cols = [c for c in statuses.columns if c != "status_id"]
-    latest = F.max_by(F.struct(*cols), F.col("fetched_at"))
+def latest_statuses(statuses: DataFrame, *columns: Column | str) -> DataFrame:
+    """``columns`` of the latest fetch of each status; only these are read and shuffled."""
+    latest = F.max_by(F.struct(*columns), F.col("fetched_at"))
     return statuses.groupBy("status_id").agg(latest.alias("s")).select("status_id", "s.*")
 
 
@@ -124,10 +124,10 @@ def timeline_merge_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Watched accounts
 # --------------------------------------------------------------------------
 
-def watched_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest status rows of watched accounts (lexicon is small: broadcast)."""
+def watched_latest(spark: SparkSession, tables_dir: str, *columns: Column | str) -> DataFrame:
+    """``account`` and ``columns`` of the latest statuses of watched accounts (lexicon is small: broadcast)."""
     watched = F.broadcast(accounts_table(spark, tables_dir))
-    return latest_statuses(_statuses(spark, tables_dir)).join(watched, "account", "left_semi")
+    return latest_statuses(_statuses(spark, tables_dir), "account", *columns).join(watched, "account", "left_semi")
 
 
 def newest_per_account(df: DataFrame, limit: int = PER_ACCOUNT_LIMIT) -> DataFrame:
@@ -137,21 +137,18 @@ def newest_per_account(df: DataFrame, limit: int = PER_ACCOUNT_LIMIT) -> DataFra
 
 def account_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each watched account's newest 1,000 statuses, ranked."""
-    ranked = newest_per_account(watched_latest(spark, tables_dir))
+    ranked = newest_per_account(watched_latest(spark, tables_dir, "created_at"))
     return ranked.select("account", "status_id", "created_at", F.col("rank").cast("int"))
 
 
-def corpus_rows(df: DataFrame) -> DataFrame:
-    s = resolved_text(df)
-    return s.select("status_id", "account", "created_at", "retweet",
-                    hashtag_texts().alias("hash_tags"), mention_names().alias("user_mentions"),
-                    "tweet")
-
-
 def timeline_corpus_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Collection job: watched accounts' newest statuses as the raw corpus,
     written as CSV with a header (lists serialised as JSON text)."""
-    rows = corpus_rows(newest_per_account(watched_latest(spark, tables_dir)))
+    original = F.col("retweeted_status.full_text").alias("original")
+    rows = newest_per_account(watched_latest(
+        spark, tables_dir, "created_at", "full_text", original, hashtag_texts().alias("hash_tags"), mention_names().alias("user_mentions")))
+    rows = materialize(rows.select("status_id", "account", "created_at", F.col("original").isNotNull().alias("retweet"),
+                                   "hash_tags", "user_mentions", F.coalesce("original", "full_text").alias("tweet")), "timeline_corpus")
     out = out_dir or work_dir(spark, "timeline_corpus")
     write_csv(rows.select("account", "retweet", "hash_tags", "user_mentions", "tweet"),
               os.path.join(out, "tweets_data"))
@@ -159,8 +156,8 @@ def timeline_corpus_build(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 
 def top_hashtags_per_account(spark: SparkSession, tables_dir: str, top: int = 3) -> DataFrame:
-    s = watched_latest(spark, tables_dir)
-    counts = (s.select("account", F.explode(lower_items(hashtag_texts())).alias("hashtag"))
+    s = watched_latest(spark, tables_dir, lower_items(hashtag_texts()).alias("tags"))
+    counts = (s.select("account", F.explode("tags").alias("hashtag"))
               .where(F.col("hashtag").isNotNull())
               .groupBy("account", "hashtag").agg(F.count("*").alias("occurrences")))
     w = Window.partitionBy("account").orderBy(F.desc("occurrences"), "hashtag")
@@ -174,9 +171,8 @@ def hashtag_cooccurrence(spark: SparkSession, tables_dir: str, min_statuses: int
     Pairs are formed inside each status from its own distinct hashtags (a
     handful), then counted with a partially aggregated group-by.
     """
-    s = latest_statuses(_statuses(spark, tables_dir))
     tags = F.array_sort(F.array_distinct(lower_items(hashtag_texts())))
-    s = s.select(tags.alias("tags")).where(F.size("tags") >= 2)
+    s = latest_statuses(_statuses(spark, tables_dir), tags.alias("tags")).where(F.size("tags") >= 2)
     pairs = F.flatten(F.transform(
         F.sequence(F.lit(1), F.size("tags") - 1),
         lambda i: F.transform(F.slice("tags", i + 1, F.size("tags")),
@@ -188,9 +184,9 @@ def hashtag_cooccurrence(spark: SparkSession, tables_dir: str, min_statuses: int
 
 
 def mention_graph_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = latest_statuses(_statuses(spark, tables_dir))
     targets = F.array_distinct(lower_items(mention_names()))
-    e = (s.select(F.col("account").alias("source"), "created_at", F.explode(targets).alias("target"))
+    s = latest_statuses(_statuses(spark, tables_dir), "account", "created_at", targets.alias("targets"))
+    e = (s.select(F.col("account").alias("source"), "created_at", F.explode("targets").alias("target"))
          .where(F.col("target") != F.lower("source")))
     return e.groupBy("source", "target").agg(F.count("*").alias("statuses"),
                                              F.min("created_at").alias("first_at"))
@@ -202,20 +198,24 @@ def account_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     Distinct counts go through (account, item) pairs rather than per-account
     lists, so a hot account never becomes one large in-memory group.
     """
-    s = latest_statuses(_statuses(spark, tables_dir))
+    unique = lambda items: F.array_distinct(lower_items(items))
+    # Three counts read these rows, which are written once.
+    s = materialize(latest_statuses(
+        _statuses(spark, tables_dir), "account", "created_at", F.col("retweeted_status").isNotNull().alias("repost"),
+        unique(hashtag_texts()).alias("tags"), unique(mention_names()).alias("names")), "status_entities")
     base = s.groupBy("account").agg(
         F.count("*").alias("statuses"),
-        F.count_if(F.col("retweeted_status").isNotNull()).alias("reposts"),
+        F.count_if("repost").alias("reposts"),
         F.min("created_at").alias("first_created"),
         F.max("created_at").alias("last_created"))
 
     def distinct_count(items, name):
-        return (s.select("account", F.explode(F.array_distinct(lower_items(items))).alias("item"))
+        return (s.select("account", F.explode(items).alias("item"))
                 .where(F.col("item").isNotNull())
                 .distinct().groupBy("account").agg(F.count("*").alias(name)))
 
-    tags = distinct_count(hashtag_texts(), "distinct_hashtags")
-    ments = distinct_count(mention_names(), "distinct_mentions")
+    tags = distinct_count("tags", "distinct_hashtags")
+    ments = distinct_count("names", "distinct_mentions")
     return (base.join(tags, "account", "left").join(ments, "account", "left")
             .select("account", "statuses", "reposts",
                     F.coalesce("distinct_hashtags", F.lit(0)).cast("long").alias("distinct_hashtags"),
@@ -225,7 +225,7 @@ def account_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repost_original_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _statuses(spark, tables_dir)
-    s = latest_statuses(raw).where(F.col("retweeted_status.status_id").isNotNull())
+    s = latest_statuses(raw, "account", F.struct("retweeted_status.status_id", "retweeted_status.author").alias("retweeted_status")).where(F.col("retweeted_status.status_id").isNotNull())
     per_original = s.groupBy(F.col("retweeted_status.status_id").alias("original_id")).agg(
         F.min_by(F.col("retweeted_status.author"), F.col("status_id")).alias("author"),
         F.count("*").alias("reposts"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions import text as tx
 from tidewatch.operators import windows as win
 from tidewatch.plans.digest import filtered_posts
-from tidewatch.sources.feed import feed_posts
+from tidewatch.sources.feed import post_values
 from tidewatch.sources.lexicon import Lexicons
 
 WINDOW_SECONDS = 60
@@ -30,10 +30,9 @@ def sliding_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def window_hashtag_counts(posts: DataFrame, window_seconds: int = WINDOW_SECONDS,
                           slide_seconds: int = SLIDE_SECONDS) -> DataFrame:
-    """``(window_start, window_end, hashtag, occurrences)`` from posts with text."""
+    """``(window_start, window_end, hashtag, occurrences)`` from posts with their ``hashtags``."""
     per_pane = (posts.select(win.floor_to("publish_ts", slide_seconds).alias("pane"),
-                             tx.explode_computed(tx.text_hashtags("text")).alias("hashtag"))
-                .where(F.col("hashtag").isNotNull())
+                             F.explode("hashtags").alias("hashtag"))
                 .groupBy("pane", "hashtag").agg(F.count("*").alias("n")))
     return (win.expand_panes(per_pane, "pane", window_seconds, slide_seconds)
             .groupBy("window_start", "window_end", "hashtag")
@@ -50,7 +49,7 @@ def ranked_hashtags(counts: DataFrame, top: int = TOP_HASHTAGS) -> DataFrame:
 
 def trending_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per window, the ten most used hashtags nested as the trending page reads them."""
-    posts = feed_posts(spark, tables_dir, ("message_id", "publish_ts", "data"))
+    posts = post_values(spark, tables_dir, ("publish_ts",), keep=lambda text: text.contains("#"), hashtags=tx.text_hashtags)
     ranked = ranked_hashtags(window_hashtag_counts(posts))
     return (ranked.groupBy(F.col("window_end").alias("datetime"))
             .agg(F.array_sort(F.collect_list(F.struct("rank", F.col("hashtag").alias("name"),
@@ -64,10 +63,10 @@ def empty_window_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every window between the first and last holding a post, with post and
     keyword-post counts (zero where none)."""
     lex = Lexicons(spark, tables_dir)
-    posts = feed_posts(spark, tables_dir, ("message_id", "publish_ts", "data"))
+    posts = post_values(spark, tables_dir, ("publish_ts",), matching=lambda text: tx.has_keyword_token(text, lex.stream_keywords))
     per_pane = (posts.groupBy(win.floor_to("publish_ts", SLIDE_SECONDS).alias("pane"))
                 .agg(F.count("*").alias("posts"),
-                     F.count_if(tx.has_keyword_token("text", lex.stream_keywords)).alias("matching")))
+                     F.count_if("matching").alias("matching")))
     per_window = (win.expand_panes(per_pane, "pane", WINDOW_SECONDS, SLIDE_SECONDS)
                   .groupBy("window_start")
                   .agg(F.sum("posts").alias("posts"), F.sum("matching").alias("matching")))

@@ -42,6 +42,19 @@ def feed_posts(spark: SparkSession, tables_dir: str,
     return posts_from_messages(raw if keep is None else raw.where(keep(decode_utf8("data"))), columns)
 
 
+def post_values(spark: SparkSession, tables_dir: str, columns: tuple[str, ...],
+                keep: Callable[[Column], Column] | None = None, **values: Callable[[Column], Column]) -> DataFrame:
+    """One row per message id with ``columns`` and what ``values`` compute from its text.
+
+    Texts are read where they lie: only the computed values meet in the shuffle
+    that merges copies of a message. ``keep`` is a condition on the text.
+    """
+    text = decode_utf8("data")
+    raw = read_table(spark, tables_dir, "feed_messages")
+    return dedupe_messages((raw if keep is None else raw.where(keep(text))).select(
+        "message_id", *columns, *[f(text).alias(name) for name, f in values.items()]))
+
+
 def decode_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Query: every stored message decoded as UTF-8, copies included.
 

@@ -2,6 +2,7 @@
 restart neither loses nor repeats anything."""
 
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -151,3 +152,27 @@ def test_digest_from_random_centres(spark, sf001):
     # Which windows have clusters does not depend on the centres.
     assert set(filled) == {r.window_end for r in want if r.window_end <= ends[-1]}
     assert all(sorted({c.cluster_id for c in f}) == [c.cluster_id for c in f] for f in filled.values())
+
+
+def test_volume_by_writing_time_sets_late_posts_aside(spark, split_feed, scratch, sf001):
+    folder, parts = split_feed
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    write_parts(src, [parts[2], parts[0]])
+    jobs.event_volume_job(spark, src, sf001, out, available_now=True, max_files_per_trigger=1)
+    write_parts(src, [parts[3], parts[1], parts[2]], first=2)
+    got = jobs.event_volume_job(spark, src, sf001, out, available_now=True, max_files_per_trigger=1).collect()
+    rows = {r["message_id"]: r for p in parts for r in p.to_pylist()}.values()
+    keywords = {r.line.strip() for r in spark.read.parquet(table_path(sf001, "lexicon_lines")).where("lexicon = 'keywords'").collect()} - {""}
+    late = {r["message_id"] for r in rows if r["event_ts"] is None or (r["publish_ts"] - r["event_ts"]).total_seconds() > 60}
+    want = {}
+    for r in rows:
+        if r["message_id"] not in late:
+            text = (r["data"] or b"").decode(errors="replace")
+            for k in range(3):
+                found = want.setdefault((int(r["event_ts"].timestamp()) // 20 + k + 1) * 20, [0, 0, set()])
+                found[0] += 1
+                found[1] += bool(keywords & set(re.split(r"[ \t\n\x0b\x0c\r]", text)))
+                found[2] |= {r["author"]} - {None}
+    assert {int(r.window_end.timestamp()): (r.posts, r.matching, r.authors) for r in got} == {e: (n, m, len(a)) for e, (n, m, a) in want.items()}
+    aside = [r.message_id for r in jobs.late_posts(spark, out).collect()]
+    assert set(aside) == late != set() and len(aside) == len(late)

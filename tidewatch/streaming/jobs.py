@@ -27,6 +27,7 @@ from tidewatch.operators import windows as win
 from tidewatch.operators.features import NUM_FEATURES
 from tidewatch.operators.materialize import materialize
 from tidewatch.plans import replay
+from tidewatch.plans.feed_stats import ALLOWED_DELAY_SECONDS
 from tidewatch.plans.stream_text import clean_filter_posts
 from tidewatch.plans.windowed import ranked_hashtags
 from tidewatch.session import work_dir
@@ -40,7 +41,7 @@ COUNT_WINDOW_SECONDS = 60
 
 
 def _paths(out: str) -> dict[str, str]:
-    return {k: storage.join(out, k) for k in ("archive", "checkpoint", "increments", "snapshots", "digest", "touched")}
+    return {k: storage.join(out, k) for k in ("archive", "checkpoint", "increments", "snapshots", "digest", "touched", "late")}
 
 
 def _batch_ids(path: str) -> list[int]:
@@ -123,6 +124,54 @@ def stream_keyword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                               available_now=True)
 
 
+# --------------------------------------------------------------------------
+# Volume by the time posts were written
+# --------------------------------------------------------------------------
+
+VOLUME_INCREMENTS = "pane timestamp, author string, posts long, matching long"
+
+
+def event_volume_job(spark: SparkSession, source: str, lexicon_dir: str, out: str, *, run_minutes: float = 0,
+                     available_now: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Posts, keyword posts and authors per 60 s window of writing time, sliding by 20 s.
+
+    Posts that arrive over a minute after they were written, or don't tell when
+    that was, count in no window and are found in ``late_posts`` instead. Whether
+    a post is late depends on its own times, never on when this job saw it.
+    """
+    p = _paths(out)
+    keywords = Lexicons(spark, lexicon_dir).stream_keywords
+    delay = F.unix_micros("publish_ts") - F.unix_micros("event_ts")
+    late = F.col("event_ts").isNull() | (delay > ALLOWED_DELAY_SECONDS * win.MICROS)
+
+    def job(spark_: SparkSession, new: DataFrame, batch_id: int) -> None:
+        ingest.write_once(new.where(late).select("message_id", "publish_ts", "event_ts", "author", "text"),
+                          storage.join(p["late"], f"batch={batch_id:012d}"))
+        # A row for each author and pane: authors are counted once per window when the windows are read.
+        inc = new.where(~late).groupBy(win.floor_to("event_ts", SLIDE_SECONDS).alias("pane"), "author").agg(
+            F.count("*").alias("posts"), F.count_if(tx.has_keyword_token("text", keywords)).alias("matching"))
+        ingest.write_once(inc, storage.join(p["increments"], f"batch={batch_id:012d}"))
+
+    ingest.run_stream(ingest.feed_stream(spark, source, max_files_per_trigger),
+                      ingest.archive_step(job, p["archive"], ingest.ID_COLUMNS), p["checkpoint"],
+                      run_minutes=run_minutes, available_now=available_now)
+    inc = _read_batches(spark, p["increments"], VOLUME_INCREMENTS).select("pane", "author", "posts", "matching")
+    by_author = win.expand_panes(inc, "pane", WINDOW_SECONDS, SLIDE_SECONDS).groupBy("window_start", "window_end", "author").agg(
+        F.sum("posts").alias("posts"), F.sum("matching").alias("matching"))
+    return by_author.groupBy("window_start", "window_end").agg(
+        F.sum("posts").alias("posts"), F.sum("matching").alias("matching"), F.count("author").alias("authors"))
+
+
+def late_posts(spark: SparkSession, out: str) -> DataFrame:
+    """The posts that ``event_volume_job`` set aside, each once."""
+    return _read_batches(spark, _paths(out)["late"], "message_id long, publish_ts timestamp, event_ts timestamp, author string, text string").drop(
+        "batch", "attempt")
+
+
+def stream_event_time_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return event_volume_job(spark, table_path(tables_dir, "feed_messages"), tables_dir, work_dir(spark, "event_volume"), available_now=True)
+
+
 # --------------------------------------------------------------------------
 # Trending hashtags per sliding window
 # --------------------------------------------------------------------------

@@ -161,6 +161,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         "band", "x", F.coalesce("component", "x.node").alias("c"))
     mixed = placed.groupBy("band").agg(F.min("c").alias("c0"), F.max("c").alias("c1")).where("c0 != c1").select("band")
     open_bands = materialize(placed.join(mixed, "band"), "near_open")
+    # Only classes whose sketch resembles one of another component can be linked; the others' sets are never fetched.
+    others = open_bands.select(F.col("band").alias("band2"), F.col("x").alias("y"), F.col("c").alias("d"))
+    alike = open_bands.join(others.hint("merge"), (F.col("band") == F.col("band2")) & (F.col("c") != F.col("d")) & _alike("x", "y"), "left_semi")
+    open_bands = materialize(alike, "near_alike")
     sets = _sets(open_bands.select("x.node"), texts)
     full = open_bands.join(sets, F.col("x.node") == F.col("node")).select("band", "x", "c", "shingles")
     more = materialize(_across(full, percent), "near_links")

@@ -47,6 +47,8 @@ _GAP = 2 * SHINGLE_WORDS
 _PLACE_BITS = np.uint64(24)
 _LAST = (1 << 63) - 1
 _TEXTS_AT_ONCE = 128
+#: So many repeated stretches or fewer (16 bytes each) are sent to every executor; more are joined.
+MOST_SENT = 500_000
 
 
 def _places(v: np.ndarray, edges: np.ndarray, width: int) -> np.ndarray:
@@ -202,7 +204,10 @@ def _span_batches(least_words: int):
 
 def _among_later(stretches: DataFrame) -> DataFrame:
     """Passages made of the stretches that an earlier document has returned too."""
-    first = stretches.groupBy("stretch").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    # Few stretches repeat. They are found by hash and document alone, so that the places of all others stay where they are.
+    first = materialize(stretches.groupBy("stretch").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                        .where("first < last").select("stretch", "first"), "passage_repeats")
+    first = F.broadcast(first) if first.count() <= MOST_SENT else first.hint("merge")
     text = ["doc_id", "first_doc_id", "text_key"]
     again = (stretches.join(first, "stretch").where("doc_id != first").withColumn("first_doc_id", F.col("first"))
              .select(*text, "start_word", "end_word", "start_byte", "end_byte").distinct())

@@ -44,10 +44,9 @@ _ROOM = 2 * SHINGLE_WORDS
 LEAST_SIMILARITY = 0.75
 #: Shared shingles this near belong to one passage: room for two edited words.
 _GAP = 2 * SHINGLE_WORDS
-_PLACE_BITS = np.uint64(24)
 _LAST = (1 << 63) - 1
 _TEXTS_AT_ONCE = 128
-#: So many repeated stretches or fewer (16 bytes each) are sent to every executor; more are joined.
+#: So many repeated stretches or documents or fewer (16 bytes each) are sent to every executor; more are joined.
 MOST_SENT = 500_000
 
 
@@ -55,14 +54,16 @@ def _places(v: np.ndarray, edges: np.ndarray, width: int) -> np.ndarray:
     """Places of the smallest values of all stretches of ``width`` that lie in one text."""
     if len(v) < width:
         return np.zeros(0, np.int64)
-    m, step = (v & ~np.uint64((1 << 24) - 1)) | np.arange(len(v), dtype=np.uint64), 1
+    # The low bits of each value make room for its place.
+    places = np.uint64((1 << max(24, len(v).bit_length())) - 1)
+    m, step = (v & ~places) | np.arange(len(v), dtype=np.uint64), 1
     while 2 * step <= width:
         m = np.minimum(m[:-step], m[step:])
         step *= 2
     if step < width:
         m = np.minimum(m[:len(v) - width + 1], m[width - step:])
     inside = np.repeat(edges[1:], np.diff(edges))[:len(m)] >= np.arange(len(m)) + width
-    return np.unique((m[inside] & np.uint64((1 << 24) - 1)).astype(np.int64))
+    return np.unique((m[inside] & places).astype(np.int64))
 
 
 def compact_windows(v: np.ndarray, edges: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -274,12 +275,14 @@ def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFram
     """
     spans = materialize(repeated_passages(docs, least_words).groupBy("doc_id", "text_key").agg(
         F.collect_set(F.struct("start_byte", "end_byte")).alias("spans")), "passage_spans")
-    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.col("text"), F.xxhash64("text").alias("key"))
-    joined = keyed.join(spans, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")), "left")
-    # Rows without repeats pass by the cutting step.
-    cut = (joined.where("spans is not null").select("row", "text", "spans")
+    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("key"))
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key"))
+    # Texts without repeats, which are most, stay where they are as long as the list of the others is short.
+    listed = spans.select("doc_id", "text_key")
+    listed = F.broadcast(listed) if listed.count() <= MOST_SENT else listed
+    cut = (keyed.join(listed, same, "left_semi").join(spans, same).select("row", F.col("row.text").alias("text"), "spans")
            .mapInArrow(_cut_batches, f"row {keyed.schema['row'].dataType.simpleString()}, left string").where("left != ''"))
     changed = cut.select(*[
         F.col("left").alias(c) if c == "text" else F.length("left").cast(docs.schema[c].dataType).alias(c) if c == "n_chars"
         else F.col("row")[c].alias(c) for c in docs.columns])
-    return joined.where("spans is null").select("row.*").unionByName(changed)
+    return keyed.join(listed, same, "left_anti").select("row.*").unionByName(changed)

@@ -29,31 +29,41 @@ CAPACITY = 2048
 #: Ranks among pieces of one length are counted in so many groups, which tasks sort apart.
 RANK_GROUPS = 512
 #: Pieces of text whose ids a Python worker remembers at most.
-MOST_KNOWN = 1_000_000
+MOST_KNOWN = 600_000
 _TEXTS_AT_ONCE = 128
 _known: dict[str, dict[str, bytes]] = {}
 
 
+def _apart(word: str) -> tuple[str, str]:
+    """A word that ends with a letter, and the marks behind it; the word as it is if there are none."""
+    stem = word.rstrip(".,;:!?")
+    return (stem, word[len(stem):]) if stem and len(stem) < len(word) and stem[-1].isascii() and stem[-1].isalpha() else (word, "")
+
+
 def token_ids(texts: list[str], tokenizer_path: str) -> list[bytes]:
     """Ids of each text as little-endian unsigned 32-bit values.
 
-    The tokenizer never joins characters across a space or line feed, so each
-    run between those is encoded once and remembered.
+    The tokenizer never joins characters across a space or line feed, nor a
+    letter with the marks that end a sentence. So each run between spaces is
+    encoded once without such marks, and remembered.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     known = _known.setdefault(tokenizer_path, {})
     runs = [t.replace("\n", " ").split(" ") for t in texts]
-    new = list(set().union(*runs).difference(known))
+    new = set().union(*runs).difference(known)
     if len(known) + len(new) > MOST_KNOWN:
         known.clear()
-        new = list(set().union(*runs))
+        new = set().union(*runs)
     if new:
         if tokenizer_path not in _tokenizers:
             _tokenizers[tokenizer_path] = Tokenizer.from_file(tokenizer_path)
-        encoded = _tokenizers[tokenizer_path].encode_batch_fast(new, add_special_tokens=False)
-        known.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, encoded))
+        parts = {w: _apart(w) for w in new}
+        encode = list({p for pair in parts.values() for p in pair}.difference(known))
+        encoded = _tokenizers[tokenizer_path].encode_batch_fast(encode, add_special_tokens=False)
+        known.update((w, array("I", e.ids).tobytes()) for w, e in zip(encode, encoded))
+        known.update((w, known[stem] + known[marks]) for w, (stem, marks) in parts.items() if marks)
     return [b"".join(map(known.__getitem__, r)) for r in runs]
 
 

@@ -25,7 +25,7 @@ from tidewatch.plans.digest import filtered_posts
 from tidewatch.plans.model_reuse import lloyd, status_documents
 from tidewatch.session import work_dir
 
-ROUNDS, DRAWN_PER_CLUSTER, RESTARTS = 5, 4, 20
+ROUNDS, DRAWN_PER_CLUSTER, RESTARTS = 5, 2, 20
 
 
 def _model(centers: np.ndarray) -> km.KMeansModel:

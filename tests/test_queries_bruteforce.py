@@ -9,8 +9,11 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tidewatch.plans import corpus, feed_stats, stream_text, timeline, windowed
+from tidewatch.functions import text as tx
+from tidewatch.operators import features as ft
+from tidewatch.plans import corpus, digest, feed_stats, stream_text, timeline, windowed
 from tidewatch.sources import lexicon
 
 WS = " \t\n\x0b\x0c\r"
@@ -263,6 +266,62 @@ def test_corpus_label_job(spark, folder, scratch):
     assert report == {"rows": len(cleaned), "flagged": len(want)}
 
 
+def test_corpus_counts(spark, folder):
+    rows = pq.read_table(os.path.join(folder, "corpus_export.parquet")).to_pylist()
+    cleaned = [r.cleaned for r in corpus.clean_corpus_text(spark, folder).collect()]
+    kws = {k.lower() for k in lex(folder)["keywords"]}
+    got = corpus.corpus_counts(spark, folder).first()
+    assert tuple(got) == (len(rows), 5, sum(r["retweet"] is True for r in rows),
+                          sum(c is not None and any(k in c for k in kws) for c in cleaned))
+
+
+def test_keyword_rule_disagreement(spark, folder):
+    lx = lex(folder)
+    _, by_id = posts(folder)
+    texts = {m: r["text"] for m, r in by_id.items() if r["text"] is not None}
+    frame = spark.createDataFrame(list(texts.items()), "m long, t string")
+    offline = {r.m: r.c for r in frame.select("m", tx.clean_corpus_text("t").alias("c")).collect()}
+    want = {}
+    for m, t in texts.items():
+        flags = any(carries(t, k) for k in lx["keywords"]), any(k.lower() in offline[m] for k in lx["keywords"])
+        if flags[0] != flags[1]:
+            want[m] = flags
+    got = {r.message_id: (r.stream_match, r.label_match) for r in stream_text.keyword_rule_disagreement(spark, folder).collect()}
+    assert got == want
+
+
+def test_sliding_window(spark, folder):
+    want = set()
+    for r in stream_text.keyword_filter(spark, folder).collect():
+        if r.publish_ts is not None:
+            at = ts_us(r.publish_ts.replace(tzinfo=dt.timezone.utc)) // 1_000_000 // 20 * 20
+            want |= {(r.message_id, s, s + 60) for s in (at - 40, at - 20, at)}
+    rows = windowed.sliding_window(spark, folder).select(
+        "message_id", F.unix_seconds("window_start"), F.unix_seconds("window_end")).collect()
+    assert want and sorted(map(tuple, rows), key=str) == sorted(want, key=str)
+
+
+def test_cluster_top_terms(spark, folder):
+    tokens = {r.message_id: r.tokens for r in digest.tokenize(spark, folder).collect()}
+    idf = {r.bucket: r.idf for r in digest.idf_fit(spark, folder).collect()}
+    words = spark.createDataFrame([(t,) for t in {t for ts in tokens.values() for t in ts}], "t string")
+    bucket = {r.t: r.b for r in words.select("t", ft.bucket_of("t").alias("b")).collect()}
+    weights = collections.defaultdict(collections.Counter)
+    for r in digest.kmeans_assign(spark, folder).collect():
+        weights[r.cluster_id].update(t for t in tokens[r.message_id] if t)
+    want = {}
+    for c, n in weights.items():
+        top = sorted(((-n[t] * idf[bucket[t]], t) for t in n))[:5]
+        want |= {(c, i + 1): (t, pytest.approx(-w)) for i, (w, t) in enumerate(top)}
+    assert {(r.cluster_id, r["rank"]): (r.token, r.weight) for r in digest.cluster_top_terms(spark, folder).collect()} == want
+
+
+def test_limit_clusters_keeps_the_lowest_ids(spark, folder):
+    every = digest.cluster_representatives(spark, folder, digest.WIDE_MODEL).collect()
+    want = sorted((tuple(r) for r in every), key=lambda r: r[0])[:5]
+    assert sorted(map(tuple, digest.limit_clusters(spark, folder).collect())) == want
+
+
 def test_timeline_corpus_build(spark, folder, scratch):
     rows = pq.read_table(os.path.join(folder, "timeline_statuses.parquet")).to_pylist()
     watched = lex(folder)["accounts"]

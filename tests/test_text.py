@@ -1,5 +1,7 @@
 """Cleaners, keyword rules, decoding and hashtags on hand-made rows."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from tidewatch.functions import entities as en
@@ -55,6 +57,27 @@ def test_keyword_token_boundaries(spark):
     assert sorted(carried) == ["breach", "patch"]
 
 
+def test_many_keywords_follow_the_plain_rules(spark):
+    # Made-up keywords, many of them beginnings of others, with characters that mean something in a regex.
+    rng = random.Random(5)
+    words = sorted({"".join(rng.choice("abc.*+é𝄞(\\\\-") for _ in range(rng.randint(1, 9))) for _ in range(200_000)})
+    keywords = rng.sample(words, 100_000)
+    assert len(keywords) == 100_000
+    rare = [k for k in keywords if len(k) > 5]
+    texts = [" ".join(rng.choice([rng.choice(words), rng.choice(words) + "x", "x" + "".join(rng.choices("abc.(", k=7))])
+                      for _ in range(rng.randint(0, 4))) for _ in range(300)]
+    known, long_ones = set(keywords), set(rare)
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    got = df.select("i", tx.has_keyword_token("t", keywords).alias("token"), tx.keyword_tokens("t", keywords).alias("tokens"),
+                    tx.has_keyword_substring("t", rare).alias("inside")).collect()
+    for r in got:
+        t = texts[r.i]
+        assert r.token == any(w in known for w in t.split(" ")), t
+        assert set(r.tokens) == known.intersection(t.split(" ")), t
+        assert r.inside == any(t[a:a + n] in long_ones for n in range(6, 10) for a in range(len(t) - n + 1)), t
+    assert {r.inside for r in got} == {True, False}
+
+
 def test_empty_keyword_list_matches_nothing(spark):
     df = spark.createDataFrame([("breach",)], "t string")
     assert df.select(tx.has_keyword_token("t", [])).first()[0] is False

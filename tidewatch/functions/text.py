@@ -11,8 +11,10 @@ in token splitting, URL handling and stop words, and both are kept exactly.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterable
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -171,19 +173,27 @@ def _regex_literal(term: str) -> str:
     return "".join(out)
 
 
-def _alternation(keywords: Iterable[str]) -> str | None:
-    terms = sorted(set(k for k in keywords if k), key=lambda k: (-len(k), k))
-    if not terms:
-        return None
-    return "|".join(_regex_literal(k) for k in terms)
+def _any_of(terms: list[str]) -> str:
+    """Regex for any of the sorted, distinct terms, sharing their beginnings.
+
+    At each character only the branches that start with it go on, so the time
+    per position follows the length of the terms, not their number.
+    """
+    branches = []
+    for first, group in groupby(terms, key=lambda t: t[:1]):
+        same = list(group)
+        if first:
+            start = os.path.commonprefix([same[0], same[-1]])
+            branches.append(_regex_literal(start) + (_any_of([t[len(start):] for t in same]) if len(same) > 1 else ""))
+    return f"(?:{'|'.join(branches)})" + ("?" if terms[0] == "" else "")
 
 
 def keyword_token_pattern(keywords: Iterable[str]) -> str | None:
     """Regex capturing each keyword that stands as a white-space delimited token."""
-    alt = _alternation(keywords)
-    if alt is None:
+    terms = sorted({k for k in keywords if k})
+    if not terms:
         return None
-    return f"(?<![^ \\t\\n\\x0B\\f\\r])({alt})(?![^ \\t\\n\\x0B\\f\\r])"
+    return f"(?<![^ \\t\\n\\x0B\\f\\r])({_any_of(terms)})(?![^ \\t\\n\\x0B\\f\\r])"
 
 
 def has_keyword_token(text: Column | str, keywords: Iterable[str]) -> Column:
@@ -214,15 +224,13 @@ def has_keyword_substring(cleaned: Column | str, keywords: Iterable[str]) -> Col
 
     False for null text, so 'dispatch' carries 'patch'.
     """
-    terms = sorted(set(k for k in keywords if k))
+    terms: list[str] = []
+    for k in sorted({k for k in keywords if k}):
+        if not terms or not k.startswith(terms[-1]):  # a text with the longer keyword has the shorter one too
+            terms.append(k)
     if not terms:
         return F.lit(False)
-    c = _col(cleaned)
-    cond = None
-    for k in terms:
-        e = F.instr(c, k) > 0
-        cond = e if cond is None else (cond | e)
-    return F.coalesce(cond, F.lit(False))
+    return F.coalesce(_col(cleaned).rlike(_any_of(terms)), F.lit(False))
 
 
 # --------------------------------------------------------------------------

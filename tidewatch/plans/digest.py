@@ -163,14 +163,11 @@ def cluster_top_terms(spark: SparkSession, tables_dir: str, model_name: str = DI
     """
     model = km.load_saved_model(spark, tables_dir, model_name)
     docs = counted_posts(spark, tables_dir)
-    docs = docs.withColumn("_idf", ft.idf_vector(docs))
-    docs = docs.withColumn("features", ft.apply_idf("tf_entries", F.col("_idf")))
-    assigned = km.with_assignment(docs, model)
-    counts = (assigned.select("cluster_id", "_idf", tx.explode_computed("tokens").alias("token"))
-              .where(F.length("token") > 0)
-              .groupBy("cluster_id", "token").agg(F.count("*").alias("n"), F.first("_idf").alias("_idf")))
-    weighted = counts.withColumn(
-        "weight", F.col("n") * F.element_at("_idf", ft.bucket_of("token") + 1))
+    idf = ft.idf_vector(docs)
+    assigned = km.with_assignment(ft.weigh(docs, idf), model)
+    counts = (assigned.select("cluster_id", tx.explode_computed("tokens").alias("token"))
+              .where(F.length("token") > 0).groupBy("cluster_id", "token").agg(F.count("*").alias("n")))
+    weighted = counts.withColumn("weight", F.col("n") * F.element_at(idf, ft.bucket_of("token") + 1))
     w = Window.partitionBy("cluster_id").orderBy(F.desc("weight"), "token")
     return (weighted.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
             .select("cluster_id", F.col("rank").cast("int"), "token", "weight"))

@@ -7,8 +7,9 @@ Each use applies its own cleaning rule to the same raw lines:
 * ``label_keywords``: trimmed the same way, then lower-cased.
 
 Lines empty after trimming are dropped. Lexicons are configuration, not data:
-they are small and do not grow with the feed, so jobs read them once on the
-driver and embed them as literals (regex alternations, hash-set membership).
+they do not grow with the feed, so jobs read them once on the driver and embed
+them as literals (one regex that shares the beginnings of keywords, hash-set
+membership). 100,000 keywords are fine.
 ``MAX_TERMS`` guards that assumption; a lexicon beyond it is refused rather
 than silently broadcast.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.sources.tables import read_table
 
-MAX_TERMS = 100_000
+MAX_TERMS = 400_000
 
 # lexicon name in the raw table -> uses built from it
 USES = (

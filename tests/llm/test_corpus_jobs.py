@@ -102,6 +102,22 @@ def test_repeats_are_found_where_earlier_documents_hold_a_part(spark):
     assert all(" ".join(texts[r.doc_id]).encode()[r.start_byte:r.end_byte].decode().split() == texts[r.doc_id][40:100] for r in got)
 
 
+@pytest.mark.parametrize("quotes", [0, 5, 20])
+def test_edited_repeats_are_found_where_earlier_documents_quote_a_part(spark, quotes):
+    rng, texts, want = random.Random(13), [], set()
+    for _ in range(60):
+        passage = _words(rng, 60)
+        for _ in range(quotes):
+            at = rng.randrange(26)
+            texts.append(_words(rng, 30) + passage[at:at + 35] + _words(rng, 30))
+        at = rng.randrange(5, 55)
+        texts += [_words(rng, 40) + passage + _words(rng, 20), _words(rng, 20) + passage[:at] + ["extra"] + passage[at:] + _words(rng, 40)]
+        want.add((len(texts) - 1, len(texts) - 2))
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    got = {(r.doc_id, r.first_doc_id) for r in passages.repeated_passages(docs).collect()}
+    assert got <= want and len(got) >= 57
+
+
 def test_passages_with_inserted_or_deleted_words_are_found(spark):
     rng, texts = random.Random(12), []
     for i in range(200):

@@ -19,7 +19,10 @@ document of the group, on the texts. The first document keeps its copy.
 That first document may hold only a part of what later ones share. So each
 comparison also returns the stretches of the least length that reach beyond the
 common part, as one hash each; those that several documents return are exact
-repeats, and need no further comparison.
+repeats, and need no further comparison. Of the stretches that hold a good part
+of the first document's text, it returns the smallest hashes of both ends too:
+documents that share these are compared once more, again with the first of them,
+which finds edited repeats where many earlier documents quote a part.
 """
 
 from __future__ import annotations
@@ -44,6 +47,10 @@ _ROOM = 2 * SHINGLE_WORDS
 LEAST_SIMILARITY = 0.75
 #: Shared shingles this near belong to one passage: room for two edited words.
 _GAP = 2 * SHINGLE_WORDS
+#: Shingles at each end of a stretch. The smallest of both ends stand at least 40 words apart, so short quotes lack one.
+_END = 6
+#: A stretch with fewer shingles of the first document hardly owes its signature to it.
+_QUOTED = 12
 _LAST = (1 << 63) - 1
 _TEXTS_AT_ONCE = 128
 #: So many repeated stretches or documents or fewer (16 bytes each) are sent to every executor; more are joined.
@@ -182,14 +189,37 @@ def open_stretches(own: np.ndarray, other: np.ndarray, spans: list[tuple[int, in
     return np.flatnonzero(left)
 
 
+def end_keys(own: np.ndarray, other: np.ndarray, spans: list[tuple[int, int]], least_words: int) -> np.ndarray:
+    """Keys of both ends of the stretches that quote the other text, but lie in none of the shared spans."""
+    width = least_words - SHINGLE_WORDS + 1
+    if len(own) < width or width < 2 * _END:
+        return np.zeros(0, np.uint64)
+    quoted = np.concatenate([[0], np.cumsum(np.isin(own, other))])
+    left = quoted[width:] - quoted[:-width] >= _QUOTED
+    for start, end in spans:
+        left[start:end - least_words + 1] = False
+    at = np.flatnonzero(left)
+    if not len(at):
+        return np.zeros(0, np.uint64)
+    least = np.lib.stride_tricks.sliding_window_view(mix(own + np.uint64(1)), _END).min(axis=1)
+    return np.unique(mix(least[at]) ^ least[at + width - _END])
+
+
+_FOUND = ("doc_id long, first_doc_id long, text_key long, start_word long, end_word long, start_byte long, end_byte long, "
+          "stretch long, ends long")
+
+
 def _span_batches(least_words: int):
+    names = [c.split()[0] for c in _FOUND.split(", ")]
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
-                part, rows = batch.slice(at, _TEXTS_AT_ONCE), []
+                part, rows, ends = batch.slice(at, _TEXTS_AT_ONCE), [], []
                 pairs = zip(_shingles_by_text(part.column("text")), _shingles_by_text(part.column("first_text")))
                 for r, ((b, i, own), (_, _, other)) in enumerate(pairs):
                     spans = shared_spans(own, other, least_words)
+                    ends.append(end_keys(own, other, spans, least_words))
                     left = open_stretches(own, other, spans, least_words)
                     keys = stretch_hashes(own, least_words - SHINGLE_WORDS + 1)[left].view(np.int64) if len(left) else []
                     for start, end, key in [*((*s, None) for s in spans), *((int(s), int(s) + least_words, int(k)) for s, k in zip(left, keys))]:
@@ -197,20 +227,28 @@ def _span_batches(least_words: int):
                         rows.append((r, start, end, int(b.starts[w + start] - b.offsets[i]), int(b.ends[w + end - 1] - b.offsets[i]), key))
                 if rows:
                     r, *spans = (pa.array(x, pa.int64()) for x in zip(*rows))
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column("id").take(r), part.column("first_id").take(r), part.column("text_key").take(r), *spans],
-                        names=["doc_id", "first_doc_id", "text_key", "start_word", "end_word", "start_byte", "end_byte", "stretch"])
+                    yield pa.RecordBatch.from_arrays([part.column("id").take(r), part.column("first_id").take(r),
+                                                      part.column("text_key").take(r), *spans, pa.nulls(len(r), pa.int64())], names=names)
+                keys = np.concatenate(ends)
+                if len(keys):
+                    ids = part.column("id").take(pa.array(np.repeat(np.arange(len(ends)), [len(e) for e in ends])))
+                    yield pa.RecordBatch.from_arrays([ids, *[pa.nulls(len(keys), pa.int64())] * 7, pa.array(keys.view(np.int64))], names=names)
     return run
 
 
+def _with_first(found: DataFrame, key: str) -> DataFrame:
+    """Rows whose key an earlier document has returned too, with the first such document as ``first``."""
+    # Few keys repeat. They are found by key and document alone, so that the places of all others stay where they are.
+    first = materialize(found.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                        .where("first < last").select(key, "first"), f"passage_{key}")
+    first = F.broadcast(first) if first.count() <= MOST_SENT else first.hint("merge")
+    return found.join(first, key).where("doc_id != first")
+
+
 def _among_later(stretches: DataFrame) -> DataFrame:
     """Passages made of the stretches that an earlier document has returned too."""
-    # Few stretches repeat. They are found by hash and document alone, so that the places of all others stay where they are.
-    first = materialize(stretches.groupBy("stretch").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                        .where("first < last").select("stretch", "first"), "passage_repeats")
-    first = F.broadcast(first) if first.count() <= MOST_SENT else first.hint("merge")
     text = ["doc_id", "first_doc_id", "text_key"]
-    again = (stretches.join(first, "stretch").where("doc_id != first").withColumn("first_doc_id", F.col("first"))
+    again = (_with_first(stretches, "stretch").withColumn("first_doc_id", F.col("first"))
              .select(*text, "start_word", "end_word", "start_byte", "end_byte").distinct())
     # Stretches that start at consecutive words are one passage.
     return (again.withColumn("run", F.col("start_word") - F.row_number().over(Window.partitionBy(*text).orderBy("start_word")))
@@ -218,6 +256,15 @@ def _among_later(stretches: DataFrame) -> DataFrame:
                                        F.min("start_byte").alias("start_byte"), F.max("end_byte").alias("end_byte")).drop("run"))
 
 
+def _compared(pairs: DataFrame, texts: DataFrame, least_words: int, name: str) -> DataFrame:
+    """What the texts of each pair share, and the keys of what may be shared with others."""
+    earlier = texts.select(F.col("id").alias("first_id"), F.col("text").alias("first_text"))
+    # The pairs grow with the corpus, so they are never broadcast.
+    both = (pairs.join(earlier.hint("merge"), "first_id").join(texts.hint("merge"), "id")
+            .select("id", "first_id", F.xxhash64("text").alias("text_key"), "text", "first_text"))
+    return materialize(both.mapInArrow(_span_batches(least_words), _FOUND), name)
+
+
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """One row per passage of a document that an earlier document (smaller ``doc_id``) has too.
 
@@ -241,13 +288,12 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
                         .where("id != first_id").where(
         F.least("to_left", "l") + F.least("to_right", "r") + 1 >= least_words - SHINGLE_WORDS + 1)
         .select("id", "first_id").distinct(), "passage_pairs")
-    earlier = texts.select(F.col("id").alias("first_id"), F.col("text").alias("first_text"))
-    # The pairs grow with the corpus, so they are never broadcast.
-    both = (pairs.join(earlier.hint("merge"), "first_id").join(texts.hint("merge"), "id")
-            .select("id", "first_id", F.xxhash64("text").alias("text_key"), "text", "first_text"))
-    found = materialize(both.mapInArrow(_span_batches(least_words), "doc_id long, first_doc_id long, text_key long, "
-                                        "start_word long, end_word long, start_byte long, end_byte long, stretch long"), "passage_found")
-    return (found.where("stretch is null").drop("stretch").unionByName(_among_later(found.where("stretch is not null")))
+    found = _compared(pairs, texts, least_words, "passage_found")
+    quoted = _with_first(found.where("ends is not null").select("doc_id", "ends"), "ends")
+    again = materialize(quoted.select(F.col("doc_id").alias("id"), F.col("first").alias("first_id")).distinct(), "passage_pairs_again")
+    passages = found.where("start_word is not null and stretch is null").unionByName(
+        _compared(again, texts, least_words, "passage_found_again").where("start_word is not null and stretch is null"))
+    return (passages.drop("stretch", "ends").unionByName(_among_later(found.where("stretch is not null")))
             .distinct().withColumn("doc_id", F.when(F.col("doc_id") != _LAST, F.col("doc_id"))))
 
 

@@ -209,7 +209,7 @@ _FOUND = ("doc_id long, first_doc_id long, text_key long, start_word long, end_w
           "stretch long, ends long")
 
 
-def _span_batches(least_words: int):
+def _span_batches(least_words: int, again: bool):
     names = [c.split()[0] for c in _FOUND.split(", ")]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,8 +219,9 @@ def _span_batches(least_words: int):
                 pairs = zip(_shingles_by_text(part.column("text")), _shingles_by_text(part.column("first_text")))
                 for r, ((b, i, own), (_, _, other)) in enumerate(pairs):
                     spans = shared_spans(own, other, least_words)
-                    ends.append(end_keys(own, other, spans, least_words))
-                    left = open_stretches(own, other, spans, least_words)
+                    left = [] if again else open_stretches(own, other, spans, least_words)
+                    if not again:
+                        ends.append(end_keys(own, other, spans, least_words))
                     keys = stretch_hashes(own, least_words - SHINGLE_WORDS + 1)[left].view(np.int64) if len(left) else []
                     for start, end, key in [*((*s, None) for s in spans), *((int(s), int(s) + least_words, int(k)) for s, k in zip(left, keys))]:
                         w = b.bounds[i]
@@ -229,7 +230,7 @@ def _span_batches(least_words: int):
                     r, *spans = (pa.array(x, pa.int64()) for x in zip(*rows))
                     yield pa.RecordBatch.from_arrays([part.column("id").take(r), part.column("first_id").take(r),
                                                       part.column("text_key").take(r), *spans, pa.nulls(len(r), pa.int64())], names=names)
-                keys = np.concatenate(ends)
+                keys = np.concatenate(ends) if ends else ends
                 if len(keys):
                     ids = part.column("id").take(pa.array(np.repeat(np.arange(len(ends)), [len(e) for e in ends])))
                     yield pa.RecordBatch.from_arrays([ids, *[pa.nulls(len(keys), pa.int64())] * 7, pa.array(keys.view(np.int64))], names=names)
@@ -256,13 +257,13 @@ def _among_later(stretches: DataFrame) -> DataFrame:
                                        F.min("start_byte").alias("start_byte"), F.max("end_byte").alias("end_byte")).drop("run"))
 
 
-def _compared(pairs: DataFrame, texts: DataFrame, least_words: int, name: str) -> DataFrame:
-    """What the texts of each pair share, and the keys of what may be shared with others."""
+def _compared(pairs: DataFrame, texts: DataFrame, least_words: int, again: bool = False) -> DataFrame:
+    """What the texts of each pair share and, the first time, keys of what may be shared with others."""
     earlier = texts.select(F.col("id").alias("first_id"), F.col("text").alias("first_text"))
     # The pairs grow with the corpus, so they are never broadcast.
     both = (pairs.join(earlier.hint("merge"), "first_id").join(texts.hint("merge"), "id")
             .select("id", "first_id", F.xxhash64("text").alias("text_key"), "text", "first_text"))
-    return materialize(both.mapInArrow(_span_batches(least_words), _FOUND), name)
+    return materialize(both.mapInArrow(_span_batches(least_words, again), _FOUND), "passage_found")
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -288,11 +289,11 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
                         .where("id != first_id").where(
         F.least("to_left", "l") + F.least("to_right", "r") + 1 >= least_words - SHINGLE_WORDS + 1)
         .select("id", "first_id").distinct(), "passage_pairs")
-    found = _compared(pairs, texts, least_words, "passage_found")
+    found = _compared(pairs, texts, least_words)
     quoted = _with_first(found.where("ends is not null").select("doc_id", "ends"), "ends")
-    again = materialize(quoted.select(F.col("doc_id").alias("id"), F.col("first").alias("first_id")).distinct(), "passage_pairs_again")
-    passages = found.where("start_word is not null and stretch is null").unionByName(
-        _compared(again, texts, least_words, "passage_found_again").where("start_word is not null and stretch is null"))
+    others = materialize(quoted.select(F.col("doc_id").alias("id"), F.col("first").alias("first_id")).distinct()
+                         .join(pairs, ["id", "first_id"], "left_anti"), "passage_pairs")
+    passages = found.where("start_word is not null and stretch is null").unionByName(_compared(others, texts, least_words, again=True))
     return (passages.drop("stretch", "ends").unionByName(_among_later(found.where("stretch is not null")))
             .distinct().withColumn("doc_id", F.when(F.col("doc_id") != _LAST, F.col("doc_id"))))
 

@@ -4,6 +4,8 @@ import hashlib
 import os
 import random
 import re
+import subprocess
+import sys
 import zlib
 
 import numpy as np
@@ -237,6 +239,42 @@ def test_article_blocks_are_kept_and_others_left_out(spark):
     assert got[99] == "" and got[5] == f"A & 5\n\n{word(5)} x\n\n{word(6)}"
 
 
+def test_pages_without_named_parts_lose_their_menus(spark):
+    word = lambda i: " ".join(_words(random.Random(i), 14)) + "."
+    page = lambda i: (f"<html><body><div><ul><li><a href=/>home</a><li><a href=/n>news</a></ul></div><div><h1>Title {i}</h1><p>{word(i)}<p>{word(i + 1)}"
+                      f"<p>{word(i + 2)}</div><div>&copy; us</div></body></html>")
+    pages = spark.createDataFrame([(i, "u", page(i), "x") for i in range(60)] * 2, "page_id long, url string, html string, text string")
+    got = html_text.extract_text(pages).collect()
+    assert len(got) == 120 and all(r.text == f"Title {r.page_id}\n\n" + "\n\n".join(word(r.page_id + k) for k in range(3)) for r in got)
+    assert html_text.extract_text(pages.limit(0)).count() == 0
+
+
+def test_tags_that_may_stay_open_end_at_the_next_one():
+    paths = lambda page: [(p, t) for p, t, _ in html_text.leaf_blocks(page)]
+    assert paths("<ul><li>a<ul><li>b<li>c</ul><li>d</ul>e") == [
+        (("ul", "li"), "a"), (("ul", "li", "ul", "li"), "b"), (("ul", "li", "ul", "li"), "c"), (("ul", "li"), "d"), ((), "e")]
+    assert paths("<table><tr><td>a<td>b<tr><th>c</table><dl><dt>d<dd>e</dl>") == [
+        (("table", "tr", "td"), "a"), (("table", "tr", "td"), "b"), (("table", "tr", "th"), "c"), (("dl", "dt"), "d"), (("dl", "dd"), "e")]
+
+
+@pytest.mark.parametrize("tag", ["li", "div"])
+def test_very_long_pages_take_little_time_and_memory(tag):
+    code = f"""
+import resource, time
+import pyarrow as pa
+from tidewatch.llm import html_text
+start = time.process_time()
+page = "<ul>" + "".join(f"<{tag}>item {{i}}" for i in range(100_000))
+batch = pa.RecordBatch.from_pydict({{"page_id": [1, 2], "url": ["u", "u"], "html": [page, "<p>short"]}})
+assert sum(b.num_rows for b in html_text._text_batches(html_text.Labeller())([batch])) == 2
+print(time.process_time() - start, resource.getrusage(resource.RUSAGE_SELF).ru_maxrss)
+"""
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    done = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True, cwd=root, env={**os.environ, "OMP_NUM_THREADS": "1"})
+    seconds, kilobytes = map(float, done.stdout.split())
+    assert seconds < 60 and kilobytes < 1_000_000, done.stdout
+
+
 def test_license_notices_are_found_where_they_stand(docs, spark, none):
     text = "Some words first.\nReleased under the MIT licence, as is. " + "More text. " * 30 + "Licensed under CC BY-NC 4.0."
     got = licenses.license_notices(spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")).collect()

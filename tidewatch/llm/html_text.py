@@ -10,6 +10,8 @@ The network learns from pages whose markup names its parts (``article``,
 ``nav``, ``footer``, a class ``ad`` and the like). During training, names are
 swapped for others of the same kind or hidden, and further notices, menus and
 comments are put in between, so that it also reads pages laid out otherwise.
+Where no page of a table names its parts, it learns from the shape of the blocks:
+sentences with few links, and what stands between them, are the article.
 """
 
 from __future__ import annotations
@@ -38,12 +40,20 @@ _TAG = re.compile(r"<(/?)([a-zA-Z][\w:-]*)")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: Tags that may stay open: a new one ends the open ones of the first group, unless one of the second lies in between.
+LEFT_OPEN = {"li": ({"li"}, {"ul", "ol", "menu"}), "tr": ({"tr"}, {"table"}), "option": ({"option"}, {"datalist"}),
+             **dict.fromkeys(("td", "th"), ({"td", "th"}, {"tr", "table"})), **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl"})),
+             **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot"}, {"table"}))}
+#: Deeper tags count as neighbours, as in browsers.
+DEEPEST = 512
+#: Characters of html read at once, unless one page is longer, and blocks that the network reads at once, likewise.
+CHARACTERS_AT_ONCE, BLOCKS_AT_ONCE = 1 << 21, 1 << 14
 #: Names under which pages keep their article, and everything else.
 ARTICLE_NAMES = (("article",), ("main",), ("div", "content"), ("div", "post"), ("div", "entry"), ("div", "article", "body"), ("section", "story"))
 OTHER_NAMES = (("nav",), ("nav", "menu"), ("header",), ("footer",), ("aside",), ("div", "sidebar"), ("div", "ad"), ("div", "ads"), ("div", "advert"),
                ("div", "banner"), ("div", "promo"), ("div", "cookie", "notice"), ("div", "notice"), ("form",), ("div", "comments"), ("section", "comments"),
                ("div", "comment"), ("div", "newsletter"), ("div", "related"), ("div", "share"), ("head", "title"), ("div", "breadcrumb"), ("div", "login"))
-_INSIDE = {n[-1] for n in ARTICLE_NAMES} | {"post", "article"}
+_INSIDE = {n[-1] for n in ARTICLE_NAMES} - {"body"} | {"post", "article"}  # every page has a body
 _OUTSIDE = {n[-1] for n in OTHER_NAMES} | {"cookie", "head"}
 
 Path = tuple[str, ...]
@@ -85,6 +95,11 @@ def leaf_blocks(page: str) -> list[tuple[Path, str, float]]:
                 at = next((i for i, tag in enumerate(stack) if tag[0] == "p"), None)
                 if at is not None:
                     del stack[at:]
+            ends, within = LEFT_OPEN.get(name, ((), ()))
+            at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] in ends or stack[i][0] in within), None) if ends else None
+            if at is not None and stack[at][0] in ends:
+                del stack[at:]
+            del stack[DEEPEST - 1:]
             names = " ".join("".join(m) for m in _NAMES.findall(t)).lower()
             stack.append((name, *re.findall(r"[a-z]+", names)))
     flush()
@@ -98,6 +113,14 @@ def named_part(path: Path) -> int | None:
     return 1 if any(n in _INSIDE for n in path) else None
 
 
+def shaped_part(page: list[tuple[Path, str, float]]) -> list[int]:
+    """1 for each block that looks like a part of an article, or stands between two of them; 0 for the others."""
+    prose = [len(t) >= 50 and links < 0.3 and t[-1] in ".!?:\"”…。" for _, t, links in page]
+    near = [False, *prose, False]
+    return [int(p or page[i][2] < 0.3 and near[i + 2] and (near[i] or page[i][0][-1:] in [(f"h{k}",) for k in range(1, 7)]))
+            for i, p in enumerate(prose)]
+
+
 def _path_vector(path: Path, known: dict) -> np.ndarray:
     if path not in known:
         v = np.zeros(PATH_SIZE, np.float32)
@@ -141,8 +164,8 @@ class Labeller:
         self.p = {"xf": normal(size, 4 * HIDDEN), "xb": normal(size, 4 * HIDDEN), "hf": normal(HIDDEN, 4 * HIDDEN),
                   "hb": normal(HIDDEN, 4 * HIDDEN), "out": normal(2 * HIDDEN, 1), "bias": np.zeros(1, np.float32)}
 
-    def _read(self, x: np.ndarray, way: str) -> tuple[np.ndarray, list]:
-        """States after each step of ``x`` (steps, pages, features), and what the way back needs."""
+    def _read(self, x: np.ndarray, way: str, learning: bool) -> tuple[np.ndarray, list]:
+        """States after each step of ``x`` (steps, pages, features), and what learning needs."""
         z, states = x @ self.p["x" + way], []
         h = c = np.zeros((x.shape[1], HIDDEN), np.float32)
         out = np.zeros((*x.shape[:2], HIDDEN), np.float32)
@@ -150,7 +173,8 @@ class Labeller:
             gates = z[t] + h @ self.p["h" + way]
             i, f, o = np.split(_sigmoid(gates[:, :3 * HIDDEN] + np.repeat([0, 1, 0], HIDDEN).astype(np.float32)), 3, axis=1)
             g = np.tanh(gates[:, 3 * HIDDEN:])
-            states.append((h, c, i, f, o, g))
+            if learning:
+                states.append((h, c, i, f, o, g))
             c = f * c + i * g
             h = out[t] = o * np.tanh(c)
         return out, states
@@ -179,9 +203,9 @@ class Labeller:
         back = np.where(steps < lengths, lengths - 1 - steps, steps)
         return x, np.take_along_axis(x, back[..., None], 0), back
 
-    def _forward(self, pages: list[np.ndarray]):
+    def _forward(self, pages: list[np.ndarray], learning: bool = False):
         x, turned, back = self._arrange(pages)
-        (ahead, s1), (behind, s2) = self._read(x, "f"), self._read(turned, "b")
+        (ahead, s1), (behind, s2) = self._read(x, "f", learning), self._read(turned, "b", learning)
         both = np.concatenate([ahead, np.take_along_axis(behind, back[..., None], 0)], axis=2)
         return _sigmoid((both @ self.p["out"])[..., 0] + self.p["bias"]), (x, turned, back, both, s1, s2)
 
@@ -189,20 +213,22 @@ class Labeller:
         """Probability of each block to belong to the article; pages of like length are read together."""
         out: list = [np.zeros(0, np.float32)] * len(pages)
         order = [i for i in np.argsort([len(p) for p in pages], kind="stable") if len(pages[i])]
-        for at in range(0, len(order), 64):
-            part = order[at:at + 64]
+        while order:  # the longest first, which all others of a batch are padded to
+            part = order[-max(1, min(64, BLOCKS_AT_ONCE // len(pages[order[-1]]))):]
+            del order[-len(part):]
             y, _ = self._forward([pages[i] for i in part])
             for k, i in enumerate(part):
                 out[i] = y[:len(pages[i]), k]
         return out
 
-    def fit(self, pages: list[list[tuple[Path, str, float]]], seed: int = 0) -> "Labeller":
+    def fit(self, pages: list[tuple[list[tuple[Path, str, float]], list[int | None]]], seed: int = 0) -> "Labeller":
+        """Learn from pages and the labels of their blocks: 1 for the article, 0 for the rest, None for unknown."""
         rng = np.random.default_rng(seed)
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.p.items()}
         for step in range(1, STEPS + 1 if pages else 1):
-            chosen = [_varied(pages[i], rng) for i in rng.integers(len(pages), size=BATCH)]
+            chosen = [_varied(*pages[i], rng) for i in rng.integers(len(pages), size=BATCH)]
             vectors, labels = [block_vectors(b) for b, _ in chosen], [y for _, y in chosen]
-            y, (x, turned, back, both, s1, s2) = self._forward(vectors)
+            y, (x, turned, back, both, s1, s2) = self._forward(vectors, learning=True)
             d = np.zeros_like(y)
             for i, known in enumerate(labels):
                 d[:len(known), i] = (y[:len(known), i] - known) / sum(map(len, labels))
@@ -219,13 +245,12 @@ class Labeller:
         return self
 
 
-def _varied(page: list[tuple[Path, str, float]], rng: np.random.Generator) -> tuple[list[tuple[Path, str, float]], np.ndarray]:
+def _varied(page: list[tuple[Path, str, float]], known: list[int | None], rng: np.random.Generator) -> tuple[list[tuple[Path, str, float]], np.ndarray]:
     """A page with other names for its parts and further blocks outside the article, and its labels."""
     out, labels = [], []
     own, hidden = ARTICLE_NAMES[rng.integers(len(ARTICLE_NAMES))], rng.random() < 0.15
     renamed = rng.random() < 0.6
-    for path, text, links in page:
-        inside = named_part(path)
+    for (path, text, links), inside in zip(page, known):
         if inside is None:
             continue
         if rng.random() < 0.15:
@@ -234,29 +259,44 @@ def _varied(page: list[tuple[Path, str, float]], rng: np.random.Generator) -> tu
                         " ".join(page[rng.integers(len(page))][1].split()[:rng.integers(1, 40)]) or "-", float(rng.random() < 0.3)))
             labels.append(0)
         if inside and renamed:
-            path = ("html", "body", *(() if hidden else own), path[-1])
+            path = ("html", "body", *(() if hidden else own), *path[-1:])
         out.append((path, text, links))
         labels.append(inside)
     return out or [(("p",), "-", 0.0)], np.array(labels or [0], np.float32)
 
 
 def fit(pages: DataFrame, most: int = TRAINING_PAGES) -> Labeller:
-    """Learn from at most ``most`` pages of a table that name their parts."""
+    """Learn from at most ``most`` pages of a table, those that name their parts if there are any."""
     keyed = pages.where("html is not null").select(F.xxhash64("page_id", "html").alias("key"), "html")
     # The keys are chosen first, so that every task does not send its own choice of whole pages.
     keys = [r.key for r in keyed.select("key").orderBy("key").limit(most).collect()]
     chosen = keyed.where(F.col("key") <= keys[-1]).dropDuplicates(["key"]) if keys else keyed.limit(0)
     rows = sorted(chosen.collect(), key=lambda r: r.key)
-    named = [b for b in (leaf_blocks(r.html) for r in rows) if any(named_part(p) == 1 for p, _, _ in b)]
-    return Labeller().fit(named)
+    read = [b for b in (leaf_blocks(r.html) for r in rows) if b]
+    named = [(b, [named_part(p) for p, _, _ in b]) for b in read]
+    named = [(b, known) for b, known in named if 1 in known]
+    return Labeller().fit(named or [(b, shaped_part(b)) for b in read])
+
+
+def _page_groups(htmls: list[str]) -> Iterator[tuple[int, int]]:
+    """Ranges of pages to read at once."""
+    start = size = 0
+    for i, page in enumerate(htmls):
+        if i > start and (size + len(page) > CHARACTERS_AT_ONCE or i - start == 256):
+            yield start, i
+            start, size = i, 0
+        size += len(page)
+    if htmls:
+        yield start, len(htmls)
 
 
 def _text_batches(model: Labeller):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                pages = [leaf_blocks(h or "") for h in part.column("html").to_pylist()]
+            htmls = [h or "" for h in batch.column("html").to_pylist()]
+            for start, end in _page_groups(htmls):
+                part = batch.slice(start, end - start)
+                pages = [leaf_blocks(h) for h in htmls[start:end]]
                 chosen = model.predict([block_vectors(p) for p in pages])
                 texts = ["\n\n".join(t for (_, t, _), y in zip(p, c) if y >= 0.5) for p, c in zip(pages, chosen)]
                 yield pa.RecordBatch.from_arrays([part.column("page_id"), part.column("url"), pa.array(texts, pa.string()),

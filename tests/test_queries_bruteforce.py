@@ -436,7 +436,7 @@ def brute_force_near_duplicates(folder):
     return want
 
 
-@pytest.mark.parametrize("method", ["lsh", "prefix"])
+@pytest.mark.parametrize("method", ["parts", "lsh", "prefix"])
 def test_near_duplicate_posts(spark, folder, method):
     from tidewatch.plans import near_duplicates as nd
 

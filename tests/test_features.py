@@ -97,3 +97,16 @@ def test_dense_matches_sparse(spark):
     df = spark.createDataFrame([([(3, 1.5), (7, 2.0)],)], "f array<struct<bucket:int,weight:double>>")
     dense = df.select(ft.dense_from_sparse("f", 10)).first()[0]
     assert dense == [0.0, 0.0, 0.0, 1.5, 0.0, 0.0, 0.0, 2.0, 0.0, 0.0]
+
+
+def test_dense_vectors_cost_little_more_with_many_buckets(spark):
+    import time
+
+    n = 1 << 20
+    rows = [([(b + i, 1.0 + b) for b in range(0, n - 20, n // 500)],) for i in range(20)]
+    df = spark.createDataFrame(rows, "f array<struct<bucket:int,weight:double>>")
+    dense = df.select(ft.dense_from_sparse("f", n).alias("v"))
+    start = time.monotonic()
+    got = dense.select(F.array_position("v", 1.0).alias("first"), F.array_max("v").alias("most"), F.size("v").alias("n")).collect()
+    assert time.monotonic() - start < 30
+    assert [tuple(r) for r in got] == [(i + 1, rows[i][0][-1][1], n) for i in range(20)]

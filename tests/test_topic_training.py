@@ -57,3 +57,14 @@ def test_few_different_documents_are_their_own_centres(spark):
     assert {tuple(c) for c in centers} == {(1, 0, 0, 0, 0, 0, 0, 0), (0, 0, 0, 2, 0, 0, 0, 1.5), (0,) * 8}
     assert np.array_equal(centers, topic_training.seeded_centers(points.orderBy(F.desc("id")), 5, 0, "id", dim=8))
     assert topic_training.seeded_centers(points.limit(0), 5, 0, "id", dim=8) is None
+
+
+def test_features_list_each_used_bucket_once_in_order(spark):
+    from tidewatch.operators.feature_model import feature_pipeline, with_features
+
+    # Two texts share the first word, so its weight is zero, and it is still listed.
+    docs = spark.createDataFrame([(0, "patch patch server"), (1, "patch  leak")], "id long, processed_text string")
+    rows = with_features(feature_pipeline().fit(docs).transform(docs)).orderBy("id").collect()
+    assert [len(r.features) for r in rows] == [2, 3]
+    assert all([e.bucket for e in r.features] == sorted({e.bucket for e in r.features}) for r in rows)
+    assert all([e.weight for e in r.features].count(0.0) == 1 for r in rows)

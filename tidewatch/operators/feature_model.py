@@ -28,7 +28,8 @@ def feature_pipeline(text_col: str = "processed_text", num_features: int = NUM_F
 
 def with_features(applied: DataFrame) -> DataFrame:
     """The pipeline's output with sparse ``features`` as the k-means steps read them."""
-    counts = vector_to_array("counts")
-    entries = F.transform(vector_to_array("tfidf"), lambda w, i: F.struct(i.alias("bucket"), w.alias("weight")))
-    used = F.filter(entries, lambda e: F.element_at("_counts", e["bucket"] + 1) > 0)
-    return applied.withColumn("_counts", counts).withColumn("features", used).drop("_counts", "buckets", "counts", "tfidf")
+    used = F.array_sort(F.array_distinct(F.col("buckets").cast("array<int>")))
+    return (applied.withColumn("_used", used).withColumn("_weights", vector_to_array("tfidf"))
+            .withColumn("features", F.transform("_used", lambda b: F.struct(
+                b.alias("bucket"), F.element_at("_weights", b + 1).alias("weight"))))
+            .drop("_used", "_weights", "buckets", "counts", "tfidf"))

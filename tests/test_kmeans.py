@@ -172,6 +172,11 @@ def test_units_hold_a_bounded_number_of_rows(spark):
     assert list(fd.plan_units(staged, 0)) == [(True, e, e) for e in range(1, len(sizes) + 1)]
 
 
+def test_units_use_the_rows_they_may_hold(spark):
+    staged = spark.createDataFrame([(e,) for e in range(1, 13)], "end_us long")
+    assert list(fd.plan_units(staged, 6)) == [(False, 1, 5), (False, 6, 10), (False, 11, 12)]
+
+
 def test_model_after_any_window_is_read_back(spark, sf001, scratch):
     """A replay that stops after some window leaves the model that the log of a full replay has for it."""
     from tidewatch.plans import replay

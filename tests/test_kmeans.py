@@ -1,5 +1,7 @@
 """Online k-means: the update rule, its distributed form and the window fold."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -177,6 +179,24 @@ def test_units_use_the_rows_they_may_hold(spark):
     assert list(fd.plan_units(staged, 6)) == [(False, 1, 5), (False, 6, 10), (False, 11, 12)]
 
 
+def test_training_rounds_cost_less_than_an_assignment_by_expressions(spark):
+    from tidewatch.plans import model_reuse as mr
+
+    points = spark.range(20_000, numPartitions=8).select(F.transform(F.sequence(F.lit(0), F.lit(39)), lambda i: F.struct(
+        (i * 5).cast("int").alias("bucket"), F.rand(3).alias("weight"))).alias("features")).cache()
+    model = km.random_centers(spark, 20, 500)
+
+    def seconds(run):
+        run()
+        start = time.perf_counter()
+        run()
+        return time.perf_counter() - start
+
+    once = seconds(lambda: km.with_assignment(points, model).write.format("noop").mode("overwrite").save())
+    assert seconds(lambda: mr.lloyd(points, model, 4)) < 4 * max(once, 0.5)
+    points.unpersist()
+
+
 def test_model_after_any_window_is_read_back(spark, sf001, scratch):
     """A replay that stops after some window leaves the model that the log of a full replay has for it."""
     from tidewatch.plans import replay

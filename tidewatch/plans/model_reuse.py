@@ -11,8 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark import StorageLevel
 from pyspark.sql import functions as F
@@ -24,7 +27,7 @@ from tidewatch.operators import kmeans as km
 from tidewatch.operators.materialize import materialize
 from tidewatch.plans.digest import DECAY, DIGEST_MODEL, counted_posts, filtered_posts
 from tidewatch.plans.timeline import latest_statuses
-from tidewatch.session import work_dir
+from tidewatch.session import ship_package, work_dir
 from tidewatch.sources.lexicon import Lexicons
 from tidewatch.sources.tables import read_table
 
@@ -123,6 +126,39 @@ def kmeans_model_reuse(spark: SparkSession, tables_dir: str, out_dir: str | None
 # Offline Lloyd training
 # --------------------------------------------------------------------------
 
+def _round_in_task(centres: km.KMeansModel, previous: km.KMeansModel | None):
+    """Assign the points of a task; yields the sums of each cluster per bucket, its
+    members as bucket -1 and those that ``previous`` assigned elsewhere as bucket -2."""
+    def run(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        k, d = centres.k, centres.dim
+        totals = np.zeros((k, d + 2))
+        for part in parts:
+            features = part.column("features")
+            n, entries = len(features), pc.list_flatten(features)
+            buckets, weights = (pc.struct_field(entries, i).to_numpy() for i in (0, 1))
+            point = np.repeat(np.arange(n), pc.list_value_length(features).to_numpy())
+            best, _ = fd.nearest(centres, n, point, buckets, weights, None)
+            totals[:, :d] += np.bincount(best[point] * d + buckets, weights, k * d).reshape(k, d)
+            totals[:, d + 1] += np.bincount(best, minlength=k)
+            if previous is not None:
+                changed = best != fd.nearest(previous, n, point, buckets, weights, None)[0]
+                totals[:, d] += np.bincount(best, changed, k)
+        j, bucket = np.nonzero(totals)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(j), pa.array(np.where(bucket < d, bucket, bucket - d - 2)), pa.array(totals[j, bucket])],
+            names=["cluster", "bucket", "value"])
+    return run
+
+
+def _round(points: DataFrame, centres: km.KMeansModel, previous: km.KMeansModel | None) -> tuple[np.ndarray, np.ndarray, int]:
+    """Members and sums of each cluster, and how many points changed theirs; at most K x (d + 2) rows leave a task."""
+    rows = points.select("features").mapInArrow(_round_in_task(centres, previous), "cluster long, bucket long, value double")
+    totals = np.zeros((centres.k, centres.dim + 2))
+    for r in rows.groupBy("cluster", "bucket").agg(F.sum("value").alias("value")).collect():
+        totals[r.cluster, r.bucket] = r.value
+    return totals[:, -1], totals[:, :-2], int(totals[:, -2].sum())
+
+
 def lloyd(points: DataFrame, init: km.KMeansModel, max_rounds: int = LLOYD_MAX_ROUNDS):
     """Lloyd's algorithm over sparse ``features``; one Spark job per round.
 
@@ -136,19 +172,14 @@ def lloyd(points: DataFrame, init: km.KMeansModel, max_rounds: int = LLOYD_MAX_R
     Returns the centres the final assignment was made with, and the final
     (moved) centres.
     """
+    ship_package(points.sparkSession)
     centres = init.copy()
     previous = None
     final_assign_model = centres
     for _ in range(max_rounds):
-        assigned = km.with_assignment(points, centres)
-        if previous is None:
-            counts, sums = km.cluster_sums(assigned, centres)
-        else:
-            prev = km.assign("features", previous).getField("cluster_id")
-            assigned = assigned.withColumn("_changed", prev != F.col("cluster_id"))
-            counts, sums, changed = km.cluster_sums(assigned, centres, flag="_changed")
-            if changed == 0:
-                break
+        counts, sums, changed = _round(points, centres, previous)
+        if previous is not None and changed == 0:
+            break
         moved = centres.copy()
         for j in range(moved.k):
             if counts[j] > 0:

@@ -2,6 +2,7 @@
 
 import math
 import struct
+import time
 
 from pyspark.sql import functions as F
 
@@ -100,8 +101,6 @@ def test_dense_matches_sparse(spark):
 
 
 def test_dense_vectors_cost_little_more_with_many_buckets(spark):
-    import time
-
     n = 1 << 20
     rows = [([(b + i, 1.0 + b) for b in range(0, n - 20, n // 500)],) for i in range(20)]
     df = spark.createDataFrame(rows, "f array<struct<bucket:int,weight:double>>")
@@ -110,3 +109,25 @@ def test_dense_vectors_cost_little_more_with_many_buckets(spark):
     got = dense.select(F.array_position("v", 1.0).alias("first"), F.array_max("v").alias("most"), F.size("v").alias("n")).collect()
     assert time.monotonic() - start < 30
     assert [tuple(r) for r in got] == [(i + 1, rows[i][0][-1][1], n) for i in range(20)]
+
+
+def test_long_texts_cost_as_much_as_their_tokens(spark):
+    """Counting a text of many different tokens takes about as long as counting the same tokens in short texts."""
+    def seconds(docs, tokens):
+        df = spark.range(docs, numPartitions=1).select(F.transform(F.sequence(F.lit(1), F.lit(tokens)), lambda i: F.concat(
+            F.lit("t"), (i + F.col("id") * tokens).cast("string"))).alias("tokens"))
+        counted = ft.with_term_frequencies(df, num_features=100_000).select("tf_entries")
+        times = []
+        for _ in range(2):
+            start = time.perf_counter()
+            counted.write.format("noop").mode("overwrite").save()
+            times.append(time.perf_counter() - start)
+        return min(times)
+
+    assert seconds(20, 4_000) < 5 * max(seconds(8_000, 10), 0.2)
+
+
+def test_empty_and_missing_token_lists(spark):
+    docs = spark.createDataFrame([(1, []), (2, None), (3, ["b", "a", "b"])], "id int, tokens array<string>")
+    got = {r.id: r.tf_entries for r in ft.with_term_frequencies(docs).select("id", "tf_entries").collect()}
+    assert got[1] == [] and got[2] is None and sorted(e.tf for e in got[3]) == [1.0, 2.0]

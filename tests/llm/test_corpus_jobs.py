@@ -173,6 +173,17 @@ def test_pieces_hold_the_ids_and_fill_sequences(docs, rows, none):
     assert packing.pack_documents(none, path).count() == 0
 
 
+def test_words_are_encoded_once_whatever_their_case():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["Tide TIDE tide\nTide", "J\u030cA j\u030ca H\u0331 I\u0307 \u0130. \u0130 \u039f\u03a3 \u00c9t\u00e9, E\u0301te\u0301", "", "  It's  3rd... A1? x\u00b2 '\u017f s!?", "a\tb \u00a0C"]
+    whole = [np.array(Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    packing._known.clear()
+    assert packing.token_ids(texts[:1], path) == whole[:1] and set(packing._known[path]) == {"tide"}
+    assert packing.token_ids(texts, path) == whole and [packing.token_ids([t], path)[0] for t in texts] == whole
+
+
 def test_fingerprints_follow_edits(docs, rows, none):
     got = fingerprints.edit_report(docs).collect()
     order = sorted(((r[0] is None, r[0] or 0, r[1] or "") for r in rows))

@@ -16,6 +16,9 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
+from string import ascii_lowercase, ascii_uppercase
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +34,50 @@ RANK_GROUPS = 512
 #: Pieces of text whose ids a Python worker remembers at most.
 MOST_KNOWN = 600_000
 _TEXTS_AT_ONCE = 128
+_WORDS_A_LINE = 400
+_MARKS = ".,;:!?"
 _known: dict[str, dict[str, bytes]] = {}
 
 
-def _apart(word: str) -> tuple[str, str]:
-    """A word that ends with a letter, and the marks behind it; the word as it is if there are none."""
-    stem = word.rstrip(".,;:!?")
-    return (stem, word[len(stem):]) if stem and len(stem) < len(word) and stem[-1].isascii() and stem[-1].isalpha() else (word, "")
+def _loaded(tokenizer_path: str) -> tuple:
+    """The tokenizer, whether it reads A-Z as a-z, and for each id whether it ends a word (None if the vocabulary does not tell)."""
+    if tokenizer_path not in _tokenizers:
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(tokenizer_path)
+        suffix, last = getattr(tokenizer.model, "end_of_word_suffix", None), None
+        if suffix:
+            vocabulary = tokenizer.get_vocab()
+            last = np.zeros(max(vocabulary.values()) + 1, bool)
+            last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        upper, lower = (tokenizer.encode(" ".join(s), add_special_tokens=False).ids for s in (ascii_uppercase, ascii_lowercase))
+        _tokenizers[tokenizer_path] = tokenizer, upper == lower, last
+    return _tokenizers[tokenizer_path]
+
+
+def _lowered(text: str) -> str:
+    """The text with a-z for A-Z, unless an accent then joins a small letter that it does not join to a capital."""
+    lowered = text.encode().lower().decode()
+    return lowered if is_normalized("NFC", lowered) else text
+
+
+def _encoded(words: list[str], tokenizer_path: str) -> Iterator[bytes]:
+    tokenizer, _, _ = _loaded(tokenizer_path)
+    return (array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False))
+
+
+def _encoded_letters(words: list[str], tokenizer_path: str) -> Iterator[bytes]:
+    """Ids of words of letters alone: many are encoded as one line and told apart by the ids that end a word."""
+    tokenizer, _, last = _loaded(tokenizer_path)
+    if last is not None and words:
+        lines = [" ".join(words[i:i + _WORDS_A_LINE]) for i in range(0, len(words), _WORDS_A_LINE)]
+        ids = np.concatenate([np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(lines, add_special_tokens=False)])
+        ends = np.flatnonzero(last[ids]) + 1
+        # Each word has at least one such id, so with equal numbers each has exactly one.
+        if len(ends) == len(words):
+            packed = ids.tobytes()
+            return (packed[a:b] for a, b in pairwise([0, *(4 * ends).tolist()]))
+    return _encoded(words, tokenizer_path)
 
 
 def token_ids(texts: list[str], tokenizer_path: str) -> list[bytes]:
@@ -48,22 +88,23 @@ def token_ids(texts: list[str], tokenizer_path: str) -> list[bytes]:
     encoded once without such marks, and remembered.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
     known = _known.setdefault(tokenizer_path, {})
+    if _loaded(tokenizer_path)[1]:
+        texts = map(_lowered, texts)
     runs = [t.replace("\n", " ").split(" ") for t in texts]
-    new = set().union(*runs).difference(known)
+    every = set().union(*runs)
+    new = every.difference(known)
     if len(known) + len(new) > MOST_KNOWN:
         known.clear()
-        new = set().union(*runs)
+        new = every
     if new:
-        if tokenizer_path not in _tokenizers:
-            _tokenizers[tokenizer_path] = Tokenizer.from_file(tokenizer_path)
-        parts = {w: _apart(w) for w in new}
-        encode = list({p for pair in parts.values() for p in pair}.difference(known))
-        encoded = _tokenizers[tokenizer_path].encode_batch_fast(encode, add_special_tokens=False)
-        known.update((w, array("I", e.ids).tobytes()) for w, e in zip(encode, encoded))
-        known.update((w, known[stem] + known[marks]) for w, (stem, marks) in parts.items() if marks)
+        stems = {w: stem for w in new if w[-1:] in _MARKS and (stem := w.rstrip(_MARKS))[-1:].isalpha() and stem[-1].isascii()}
+        encode = new.difference(stems).union(stems.values(), {w[len(stem):] for w, stem in stems.items()}).difference(known)
+        letters = [w for w in encode if w.isalpha()]
+        others = [w for w in encode if not w.isalpha()]
+        known.update(zip(letters, _encoded_letters(letters, tokenizer_path)))
+        known.update(zip(others, _encoded(others, tokenizer_path)))
+        known.update([(w, known[stem] + known[w[len(stem):]]) for w, stem in stems.items()])
     return [b"".join(map(known.__getitem__, r)) for r in runs]
 
 

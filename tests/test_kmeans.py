@@ -219,6 +219,23 @@ def test_model_after_any_window_is_read_back(spark, sf001, scratch):
     assert np.array_equal(np.array([r.center for r in saved[5:]]), last[1].centers)
 
 
+def test_points_of_overlapping_windows_are_stored_once(spark, sf001, scratch):
+    from tidewatch.plans import replay
+    from tidewatch.plans.digest import counted_posts
+
+    posts = counted_posts(spark, sf001)
+    start = km.load_saved_model(spark, sf001, replay.REPLAY_MODEL)
+    apart = sorted(fd.fold(spark, replay.window_batches(posts), start, scratch + "/apart").collect(), key=str)
+    once = fd.fold(spark, replay.first_windows(posts), start, scratch + "/once", overlap=replay.OVERLAP, max_rows_per_task=150)
+    assert sorted(once.collect(), key=str) == apart
+    assert 0 < spark.read.parquet(scratch + "/once/staged/*").count() <= posts.count()
+    # A replay that stops after some window and then goes on.
+    middle = apart[len(apart) // 2].batch_end.timestamp()
+    for until in (int(middle) * 1_000_000, None):
+        resumed = fd.fold(spark, replay.first_windows(posts), start, scratch + "/resumed", overlap=replay.OVERLAP, until=until)
+    assert sorted(resumed.collect(), key=str) == apart
+
+
 def test_lloyd_matches_dense_numpy(spark, sf001, scratch):
     from tidewatch.operators import features as ft
     from tidewatch.plans import model_reuse as mr

@@ -313,9 +313,8 @@ def close_windows(spark: SparkSession, archive_dir: str, digest_dir: str, model:
         posts = posts.where((F.col("publish_hour") >= F.date_trunc("hour", first)) & (F.col("publish_ts") >= first))
     counted = replay.with_term_frequencies(clean_filter_posts(posts.select("message_id", "publish_ts", "text"), lex))
     counted = materialize(counted.select("message_id", "publish_ts", "tf_entries"), "digest_counts")
-    batches = replay.window_batches(counted, WINDOW_SECONDS, SLIDE_SECONDS).where(F.col("batch_end") <= _at(until))
-    fd.fold(spark, batches, model, digest_dir, decay=replay.DECAY, decimals=decimals, since=since,
-            max_rows_per_task=max_rows_per_task)
+    fd.fold(spark, replay.first_windows(counted), model, digest_dir, decay=replay.DECAY, decimals=decimals, since=since,
+            max_rows_per_task=max_rows_per_task, overlap=replay.OVERLAP, until=until)
 
 
 def digest_result(spark: SparkSession, out: str, after: int | None = None) -> DataFrame:

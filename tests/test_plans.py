@@ -1,6 +1,7 @@
 """Physical-plan properties the jobs rely on at scale."""
 
-from tidewatch.plans import digest, stream_text, timeline, windowed
+from tidewatch.operators.materialize import materialize
+from tidewatch.plans import digest, replay, stream_text, timeline, windowed
 
 
 def plan(df) -> str:
@@ -31,3 +32,15 @@ def test_idf_reaches_rows_without_a_join(spark, sf001):
     p = plan(digest.filtered_features(spark, sf001))
     assert "Subquery" in p
     assert "SortMergeJoin" not in p and "BroadcastNestedLoopJoin" not in p
+
+
+def test_posts_are_searched_for_keywords_once(spark, sf001):
+    assert plan(digest.filtered_posts(spark, sf001)).count("RLIKE") == plan(stream_text.stream_clean_filter(spark, sf001)).count("RLIKE")
+
+
+def test_window_replays_store_no_text_they_do_not_read(spark, sf001, monkeypatch):
+    stored = []
+    monkeypatch.setattr(digest, "materialize", lambda df, name: stored.append(df.columns) or materialize(df, name))
+    replay.cluster_volume_per_window(spark, sf001)
+    replay.windowed_clusters(spark, sf001)
+    assert stored == [["message_id", "publish_ts", "tf_entries"], ["message_id", "publish_ts", "text", "tf_entries"]]
